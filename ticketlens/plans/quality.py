@@ -244,14 +244,27 @@ def dataset_validation_report(tables: dict[str, DataFrame]) -> DataFrame:
                                      tables["subcategories"]).select(F.col("failures").alias("r"))
     lookups = lookup_reference_failures(tables["agents"], tables["teams"], tables["subcategories"],
                                         tables["categories"])
-    scalars = value.crossJoin(events).crossJoin(path).crossJoin(lifecycle).crossJoin(time).crossJoin(refs)
+    metrics = _union([
+        value.select(F.lit("v").alias("m"), F.col("v").alias("x")),
+        events.select(F.lit("orphan").alias("m"), F.col("orphan_events").alias("x")),
+        events.select(F.lit("invalid").alias("m"), F.col("invalid_events").alias("x")),
+        path.select(F.lit("p").alias("m"), F.col("p").alias("x")),
+        lifecycle.select(F.lit("l").alias("m"), F.col("l").alias("x")),
+        time.select(F.lit("ht").alias("m"), F.col("ht").alias("x")),
+        refs.select(F.lit("r").alias("m"), F.col("r").alias("x")),
+    ])
+
+    def metric(name: str) -> F.Column:
+        return F.sum(F.when(F.col("m") == name, F.col("x")))
+
+    scalars = metrics.agg(*[metric(n).alias(n) for n in ("v", "orphan", "invalid", "p", "l", "ht", "r")])
     counters = scalars.select(
         F.lit("tickets").alias("table_name"), F.col("v").alias("invalid_value_count"),
         F.col("l").alias("timestamp_failure_count"), F.col("r").alias("referential_failure_count")
     ).unionByName(scalars.select(
         F.lit("ticket_status_history").alias("table_name"),
-        (F.col("invalid_events") + F.col("p")).alias("invalid_value_count"),
-        F.col("ht").alias("timestamp_failure_count"), F.col("orphan_events").alias("referential_failure_count")))
+        (F.col("invalid") + F.col("p")).alias("invalid_value_count"),
+        F.col("ht").alias("timestamp_failure_count"), F.col("orphan").alias("referential_failure_count")))
     lookup_counters = lookups.select("table_name", F.lit(0).cast("long").alias("invalid_value_count"),
                                      F.lit(0).cast("long").alias("timestamp_failure_count"),
                                      F.col("failures").alias("referential_failure_count"))
@@ -307,11 +320,16 @@ def history_checks(tickets: DataFrame, history: DataFrame) -> DataFrame:
         F.count_if(F.col("_has_events") & F.coalesce(F.col("status") != F.col("_last_status"), F.lit(False)))
         .alias("history_final_status_mismatch"),
         F.count_if(F.col("_has_events").isNull()).alias("missing_ticket_history"))
-    both = event_counts.crossJoin(ticket_counts)
-    names = ["invalid_history", "invalid_history_transitions", "history_final_status_mismatch",
-             "missing_ticket_history"]
-    return both.selectExpr(
-        "stack(4, " + ", ".join(f"'{n}', {n}" for n in names) + ") AS (check_name, violations)")
+    return _stack(event_counts, ["invalid_history", "invalid_history_transitions"]).unionByName(
+        _stack(ticket_counts, ["history_final_status_mismatch", "missing_ticket_history"]))
+
+
+def _stack(one_row: DataFrame, names: list[str], name_col: str = "check_name",
+           value_col: str = "violations") -> DataFrame:
+    """Turn a one-row frame of counters into (name, value) rows."""
+    return one_row.selectExpr(
+        f"stack({len(names)}, " + ", ".join(f"'{n}', CAST({n} AS BIGINT)" for n in names)
+        + f") AS ({name_col}, {value_col})")
 
 
 def warehouse_checks(tables: dict[str, DataFrame]) -> DataFrame:
@@ -353,14 +371,13 @@ def warehouse_checks(tables: dict[str, DataFrame]) -> DataFrame:
     missing_sla = (t.select("priority").join(F.broadcast(tables["sla_rules"].select("priority").distinct()),
                                              "priority", "left_anti")
                    .agg(F.count(F.lit(1)).alias("missing_sla_mapping")))
-    scalars = reduce(DataFrame.crossJoin, [row_checks, duplicate_ids, orphan_agents, orphan_subs,
-                                           orphan_tickets, mismatch, missing_sla])
-    order = ["duplicate_ticket_ids", "orphan_agents", "orphan_subcategories", "orphan_tickets",
-             "invalid_priority", "invalid_status", "invalid_timestamps", "negative_durations",
-             "invalid_satisfaction", "agent_team_mismatch", "missing_sla_mapping", "invalid_unresolved"]
-    first_twelve = scalars.selectExpr(
-        f"stack({len(order)}, " + ", ".join(f"'{n}', CAST({n} AS BIGINT)" for n in order)
-        + ") AS (check_name, violations)")
+    row_names = ["invalid_priority", "invalid_status", "invalid_timestamps", "negative_durations",
+                 "invalid_satisfaction", "invalid_unresolved"]
+    first_twelve = _union([
+        _stack(duplicate_ids, ["duplicate_ticket_ids"]), _stack(orphan_agents, ["orphan_agents"]),
+        _stack(orphan_subs, ["orphan_subcategories"]), _stack(orphan_tickets, ["orphan_tickets"]),
+        _stack(row_checks, row_names), _stack(mismatch, ["agent_team_mismatch"]),
+        _stack(missing_sla, ["missing_sla_mapping"])])
     allc = first_twelve.unionByName(history_checks(t, h))
     return allc.withColumn("passed", F.bool_and(c("violations") == 0).over(Window.partitionBy(F.lit(1))))
 
@@ -403,24 +420,20 @@ def model_tests_from_models(fct: DataFrame, events: DataFrame, daily: DataFrame)
            .join(fct.select("ticket_id").distinct(), "ticket_id", "left_anti")
            .agg(F.count(F.lit(1)).alias("e_rel")))
     daily_rows = daily.agg(F.count_if(c("activity_date").isNull()).alias("d_null"))
-    scalars = reduce(DataFrame.crossJoin, [
-        fct_rows, repeated_rows(fct, "ticket_id", "t_unique"), ev_rows,
-        repeated_rows(events, "status_event_id", "e_unique"), rel, daily_rows,
-        repeated_rows(daily, "activity_date", "d_unique")])
     tests = [
-        ("fct_tickets.ticket_id not_null", "t_id_null"),
-        ("fct_tickets.ticket_id unique", "t_unique"),
-        ("fct_tickets.priority accepted_values", "t_priority"),
-        ("fct_ticket_status_events.status_event_id not_null", "e_id_null"),
-        ("fct_ticket_status_events.status_event_id unique", "e_unique"),
-        ("fct_ticket_status_events.ticket_id relationships", "e_rel"),
-        ("daily_operations.activity_date not_null", "d_null"),
-        ("daily_operations.activity_date unique", "d_unique"),
-        ("assert_nonnegative_resolution", "t_negative"),
+        (fct_rows, "t_id_null", "fct_tickets.ticket_id not_null"),
+        (repeated_rows(fct, "ticket_id", "t_unique"), "t_unique", "fct_tickets.ticket_id unique"),
+        (fct_rows, "t_priority", "fct_tickets.priority accepted_values"),
+        (ev_rows, "e_id_null", "fct_ticket_status_events.status_event_id not_null"),
+        (repeated_rows(events, "status_event_id", "e_unique"), "e_unique",
+         "fct_ticket_status_events.status_event_id unique"),
+        (rel, "e_rel", "fct_ticket_status_events.ticket_id relationships"),
+        (daily_rows, "d_null", "daily_operations.activity_date not_null"),
+        (repeated_rows(daily, "activity_date", "d_unique"), "d_unique", "daily_operations.activity_date unique"),
+        (fct_rows, "t_negative", "assert_nonnegative_resolution"),
     ]
-    return scalars.selectExpr(
-        f"stack({len(tests)}, " + ", ".join(f"'{n}', CAST({col} AS BIGINT)" for n, col in tests)
-        + ") AS (test_name, failures)").withColumn("passed", c("failures") == 0)
+    return _union([df.select(F.lit(name).alias("test_name"), F.col(col).cast("long").alias("failures"))
+                   for df, col, name in tests]).withColumn("passed", c("failures") == 0)
 
 
 def model_tests_run(tickets: DataFrame, history: DataFrame) -> DataFrame:

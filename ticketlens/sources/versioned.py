@@ -92,3 +92,30 @@ def latest_commit_time(spark: SparkSession, root: str):
     if log is None:
         return None
     return log.agg(F.max("committed_at")).first()[0]
+
+
+def append_partitions(spark: SparkSession, df: DataFrame, root: str, partition_col: str) -> str:
+    """Add ``df`` partitioned by ``partition_col``; each value written replaces its earlier rows.
+
+    Readers (``read_latest_partitions``) take, per partition value, the
+    newest committed part that holds it. Earlier parts stay on disk untouched.
+    """
+    version = _new_version()
+    path = f"{root}/part={version}"
+    df.write.mode("errorifexists").partitionBy(partition_col).parquet(path)
+    _commit(spark, root, version, path, "partitions")
+    return path
+
+
+def read_latest_partitions(spark: SparkSession, root: str, partition_col: str) -> DataFrame | None:
+    """Rows of the newest committed part for every value of ``partition_col``."""
+    log = commits(spark, root)
+    if log is None:
+        return None
+    paths = [r["path"] for r in log.filter(F.col("kind") == "partitions").select("path").collect()]
+    if not paths:
+        return None
+    rows = (spark.read.option("basePath", root).parquet(*paths)
+            .withColumn("_part", F.regexp_extract(F.col("_metadata.file_path"), r"/part=([^/]+)/", 1)))
+    newest = rows.groupBy(partition_col).agg(F.max("_part").alias("_part"))
+    return rows.join(newest, [partition_col, "_part"], "left_semi").drop("_part", "part")

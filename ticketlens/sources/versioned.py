@@ -24,8 +24,8 @@ COMMITS = "_commits"
 COMMIT_SCHEMA = "version string, path string, kind string, committed_at timestamp"
 
 
-def _new_version() -> str:
-    return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
+def _new_version(prefix: str = "") -> str:
+    return prefix + datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
 
 
 def _commit(spark: SparkSession, root: str, version: str, path: str, kind: str) -> None:
@@ -40,9 +40,14 @@ def commits(spark: SparkSession, root: str) -> DataFrame | None:
         return None
 
 
-def write_version(spark: SparkSession, df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as the new current version of the table at ``root``; return its folder."""
-    version = _new_version()
+def write_version(spark: SparkSession, df: DataFrame, root: str, partition_by: list[str] | None = None,
+                  tag: str = "") -> str:
+    """Write ``df`` as the new current version of the table at ``root``; return its folder.
+
+    ``tag`` prefixes the version name (for instance a stream's batch id), so
+    a caller can tell from the commit log whether a piece of work is done.
+    """
+    version = _new_version(tag)
     path = f"{root}/v={version}"
     writer = df.write.mode("errorifexists")
     if partition_by:
@@ -52,9 +57,9 @@ def write_version(spark: SparkSession, df: DataFrame, root: str, partition_by: l
     return path
 
 
-def append_part(spark: SparkSession, df: DataFrame, root: str) -> str:
+def append_part(spark: SparkSession, df: DataFrame, root: str, tag: str = "") -> str:
     """Add ``df`` as one more committed part of the table at ``root``."""
-    version = _new_version()
+    version = _new_version(tag)
     path = f"{root}/part={version}"
     df.write.mode("errorifexists").parquet(path)
     _commit(spark, root, version, path, "append")
@@ -119,3 +124,11 @@ def read_latest_partitions(spark: SparkSession, root: str, partition_col: str) -
             .withColumn("_part", F.regexp_extract(F.col("_metadata.file_path"), r"/part=([^/]+)/", 1)))
     newest = rows.groupBy(partition_col).agg(F.max("_part").alias("_part"))
     return rows.join(newest, [partition_col, "_part"], "left_semi").drop("_part", "part")
+
+
+def committed_tags(spark: SparkSession, root: str, prefix: str) -> set[str]:
+    """Versions at ``root`` whose name starts with ``prefix``."""
+    log = commits(spark, root)
+    if log is None:
+        return set()
+    return {r["version"] for r in log.filter(F.col("version").startswith(prefix)).select("version").collect()}

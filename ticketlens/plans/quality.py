@@ -600,3 +600,137 @@ def model_tests_run_job(spark, folder):
 def constraint_violation_rows_job(spark, folder):
     return constraint_violation_rows(read_extract(spark, folder))
 
+
+
+# --------------------------------------------------------------------------
+# Reference SQL, over tables named as the inputs
+# --------------------------------------------------------------------------
+
+def _duplicate_sql(name: str) -> str:
+    key = PRIMARY_KEYS[name]
+    return (f"SELECT '{name}' AS table_name, count(*) AS record_count, "
+            f"(count(*) - count(DISTINCT {key}) - CASE WHEN count(*) FILTER (WHERE {key} IS NULL) > 0 "
+            f"THEN 1 ELSE 0 END)::BIGINT AS duplicate_count FROM {name}")
+
+
+KEY_DUPLICATE_PROFILE_SQL = "\nUNION ALL\n".join(_duplicate_sql(n) for n in EXTRACT_TABLES)
+
+NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE \"{c}\" IS NULL) AS null_count, "
+    f"count(*) AS row_count FROM {n}"
+    for n in EXTRACT_TABLES for c in SCHEMAS[n].fieldNames())
+
+TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS table_name, count(*) AS row_count FROM {n}" for n in EXTRACT_TABLES)
+
+LOOKUP_REFERENCE_FAILURES_SQL = """
+SELECT 'agents' AS table_name, count(*) AS failures FROM agents a
+WHERE a.team_id IS NULL OR a.team_id NOT IN (SELECT team_id FROM teams WHERE team_id IS NOT NULL)
+UNION ALL
+SELECT 'subcategories', count(*) FROM subcategories s
+WHERE s.category_id IS NULL OR s.category_id NOT IN (SELECT category_id FROM categories WHERE category_id IS NOT NULL)
+"""
+
+TICKET_LIFECYCLE_FAILURES_SQL = """
+SELECT count(*) FILTER (WHERE NOT coalesce(
+    created_at IS NOT NULL AND first_response_at IS NOT NULL AND in_progress_at IS NOT NULL AND updated_at IS NOT NULL
+    AND created_at <= first_response_at AND first_response_at <= in_progress_at
+    AND (resolved_at IS NULL OR in_progress_at <= resolved_at)
+    AND (closed_at IS NULL OR (resolved_at IS NOT NULL AND resolved_at <= closed_at))
+    AND updated_at >= coalesce(closed_at, resolved_at, in_progress_at)
+    AND (resolved_at IS NOT NULL OR (closed_at IS NULL AND resolution_minutes IS NULL AND satisfaction_score IS NULL))
+    AND (resolution_minutes IS NULL OR resolution_minutes >= 0), false)) AS failures
+FROM tickets
+"""
+
+EVENT_FAILURES_SQL = """
+SELECT count(*) FILTER (WHERE h.ticket_id IS NULL
+                        OR h.ticket_id NOT IN (SELECT ticket_id FROM tickets WHERE ticket_id IS NOT NULL)) AS orphan_events,
+       count(*) FILTER (WHERE h.status IS NULL OR h.status NOT IN ('new', 'assigned', 'in_progress', 'resolved', 'closed')
+                        OR h.changed_at IS NULL) AS invalid_events
+FROM ticket_status_history h
+"""
+
+_HISTORY_EVENTS_SQL = """
+e AS (
+  SELECT ticket_id, status, sequence, changed_at,
+         row_number() OVER w AS pos, lag(sequence) OVER w AS prev_seq,
+         lag(changed_at) OVER w AS prev_changed, lag(status) OVER w AS prev_status
+  FROM ticket_status_history
+  WINDOW w AS (PARTITION BY ticket_id ORDER BY sequence NULLS FIRST, changed_at NULLS FIRST, status_event_id NULLS FIRST)),
+last_event AS (SELECT ticket_id, arg_max(status, pos) AS last_status FROM e GROUP BY ticket_id)
+"""
+
+_HISTORY_CHECK_ROWS_SQL = """
+SELECT 'invalid_history' AS check_name,
+       count(*) FILTER (WHERE coalesce(CASE WHEN pos = 1 THEN sequence <> 1 ELSE sequence <> prev_seq + 1 END, false)
+                        OR coalesce(changed_at < prev_changed, false)) AS violations FROM e
+UNION ALL
+SELECT 'invalid_history_transitions',
+       count(*) FILTER (WHERE coalesce(CASE WHEN pos = 1 THEN status <> 'new'
+                                            WHEN prev_status = 'closed' THEN true
+                                            WHEN prev_status = 'new' THEN status <> 'assigned'
+                                            WHEN prev_status = 'assigned' THEN status <> 'in_progress'
+                                            WHEN prev_status = 'in_progress' THEN status <> 'resolved'
+                                            WHEN prev_status = 'resolved' THEN status <> 'closed'
+                                            ELSE false END, false)) FROM e
+UNION ALL
+SELECT 'history_final_status_mismatch', count(*) FROM tickets t JOIN last_event l ON t.ticket_id = l.ticket_id
+WHERE t.status <> l.last_status
+UNION ALL
+SELECT 'missing_ticket_history', count(*) FROM tickets t
+WHERE NOT EXISTS (SELECT 1 FROM ticket_status_history h WHERE h.ticket_id = t.ticket_id)
+"""
+
+HISTORY_CHECKS_SQL = "WITH " + _HISTORY_EVENTS_SQL + _HISTORY_CHECK_ROWS_SQL
+
+WAREHOUSE_CHECKS_RUN_SQL = "WITH " + _HISTORY_EVENTS_SQL + """,
+checks AS (
+  SELECT 'duplicate_ticket_ids' AS check_name,
+         (SELECT count(*) FROM (SELECT ticket_id FROM tickets WHERE ticket_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)) AS violations
+  UNION ALL SELECT 'orphan_agents', count(*) FROM agents a WHERE NOT EXISTS (SELECT 1 FROM teams t WHERE t.team_id = a.team_id)
+  UNION ALL SELECT 'orphan_subcategories', count(*) FROM subcategories s
+            WHERE NOT EXISTS (SELECT 1 FROM categories c WHERE c.category_id = s.category_id)
+  UNION ALL SELECT 'orphan_tickets', count(*) FROM tickets t
+            WHERE NOT EXISTS (SELECT 1 FROM customers c WHERE c.customer_id = t.customer_id)
+  UNION ALL SELECT 'invalid_priority', count(*) FILTER (WHERE priority NOT IN ('P1', 'P2', 'P3', 'P4')) FROM tickets
+  UNION ALL SELECT 'invalid_status', count(*) FILTER (WHERE status NOT IN ('new', 'assigned', 'in_progress', 'resolved', 'closed')) FROM tickets
+  UNION ALL SELECT 'invalid_timestamps', count(*) FILTER (WHERE created_at > first_response_at OR first_response_at > in_progress_at
+            OR resolved_at < in_progress_at OR closed_at < resolved_at
+            OR updated_at < coalesce(closed_at, resolved_at, in_progress_at)) FROM tickets
+  UNION ALL SELECT 'negative_durations', count(*) FILTER (WHERE resolution_minutes < 0 OR reopened_count < 0 OR escalation_count < 0) FROM tickets
+  UNION ALL SELECT 'invalid_satisfaction', count(*) FILTER (WHERE satisfaction_score NOT BETWEEN 1 AND 5) FROM tickets
+  UNION ALL SELECT 'agent_team_mismatch', count(*) FROM tickets t JOIN agents a ON t.assigned_agent_id = a.agent_id
+            WHERE t.assigned_team_id <> a.team_id
+  UNION ALL SELECT 'missing_sla_mapping', count(*) FROM tickets t
+            WHERE NOT EXISTS (SELECT 1 FROM sla_rules r WHERE r.priority = t.priority)
+  UNION ALL SELECT 'invalid_unresolved', count(*) FILTER (WHERE resolved_at IS NULL AND (closed_at IS NOT NULL
+            OR resolution_minutes IS NOT NULL OR satisfaction_score IS NOT NULL)) FROM tickets
+  UNION ALL """ + _HISTORY_CHECK_ROWS_SQL.strip() + """)
+SELECT check_name, violations::BIGINT AS violations, bool_and(violations = 0) OVER () AS passed FROM checks
+"""
+
+MODEL_TESTS_RUN_SQL = """
+WITH daily AS (
+  SELECT activity_date FROM (
+    SELECT CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS activity_date, assigned_team_id FROM tickets GROUP BY 1, 2)
+  GROUP BY activity_date),
+t AS (
+  SELECT 'fct_tickets.ticket_id not_null' AS test_name, count(*) FILTER (WHERE ticket_id IS NULL) AS failures FROM tickets
+  UNION ALL SELECT 'fct_tickets.ticket_id unique', coalesce(sum(n), 0) FROM (
+    SELECT count(*) AS n FROM tickets WHERE ticket_id IS NOT NULL GROUP BY ticket_id HAVING count(*) > 1)
+  UNION ALL SELECT 'fct_tickets.priority accepted_values',
+    count(*) FILTER (WHERE priority IS NOT NULL AND priority NOT IN ('P1', 'P2', 'P3', 'P4')) FROM tickets
+  UNION ALL SELECT 'fct_ticket_status_events.status_event_id not_null',
+    count(*) FILTER (WHERE status_event_id IS NULL) FROM ticket_status_history
+  UNION ALL SELECT 'fct_ticket_status_events.status_event_id unique', coalesce(sum(n), 0) FROM (
+    SELECT count(*) AS n FROM ticket_status_history WHERE status_event_id IS NOT NULL GROUP BY status_event_id
+    HAVING count(*) > 1)
+  UNION ALL SELECT 'fct_ticket_status_events.ticket_id relationships', count(*) FROM ticket_status_history h
+    WHERE h.ticket_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM tickets t WHERE t.ticket_id = h.ticket_id)
+  UNION ALL SELECT 'daily_operations.activity_date not_null', count(*) FILTER (WHERE activity_date IS NULL) FROM daily
+  UNION ALL SELECT 'daily_operations.activity_date unique', coalesce(sum(n), 0) FROM (
+    SELECT count(*) AS n FROM daily WHERE activity_date IS NOT NULL GROUP BY activity_date HAVING count(*) > 1)
+  UNION ALL SELECT 'assert_nonnegative_resolution', count(*) FILTER (WHERE resolution_minutes < 0) FROM tickets)
+SELECT test_name, failures::BIGINT AS failures, failures = 0 AS passed FROM t
+"""

@@ -7,8 +7,8 @@ microseconds. Text without a zone, impossible dates (30 February), other
 layouts and empty or blank strings are invalid.
 
 Spark's lenient parsers accept zone-less and partial text, so each value is
-first matched against the accepted shapes, rebuilt into one canonical layout
-and only then parsed with ``try_to_timestamp``. Everything stays a built-in
+first matched against the accepted shapes and only then parsed with
+``try_to_timestamp`` and a fixed layout. Everything stays a built-in
 expression.
 """
 
@@ -22,40 +22,36 @@ BASIC = r"^(\d{4})(\d{2})(\d{2})T(\d{2})(\d{2})(\d{2})(Z|[+-]\d{4})$"
 # The same shapes without a zone: readable times that only lack the offset.
 EXTENDED_NO_ZONE = r"^(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d+))?)?)?$"
 BASIC_NO_ZONE = r"^(\d{4})(\d{2})(\d{2})(?:T(\d{2})(\d{2})(\d{2})?)?$"
-CANONICAL = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"
-CANONICAL_LOCAL = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+# Parse layouts once the text has passed the shape check: the extended form
+# (after a space separator becomes 'T', 'Z' becomes +00:00 and fractions are
+# cut to microseconds) and the basic form.
+EXTENDED_LAYOUT = "yyyy-MM-dd'T'HH:mm[:ss[.SSSSSS]]XXX"
+BASIC_LAYOUT = "yyyyMMdd'T'HHmmssXX"
+EXTENDED_LOCAL_LAYOUT = "yyyy-MM-dd['T'HH:mm[:ss[.SSSSSS]]]"
+BASIC_LOCAL_LAYOUT = "yyyyMMdd['T'HHmm[ss]]"
 
 
-def _or(value: Column, default: str) -> Column:
-    return F.when(value == "", F.lit(default)).otherwise(value)
-
-
-def _canonical(text: Column, pattern: str, fraction_group: int | None, zone_group: int | None) -> Column:
-    def g(i: int) -> Column:
-        return F.regexp_extract(text, pattern, i)
-
-    fraction = F.rpad(F.substring(g(fraction_group), 1, 6), 6, "0") if fraction_group else F.lit("000000")
-    parts = [g(1), F.lit("-"), g(2), F.lit("-"), g(3), F.lit(" "), _or(g(4), "00"), F.lit(":"),
-             _or(g(5), "00"), F.lit(":"), _or(g(6), "00"), F.lit("."), fraction]
-    if zone_group:
-        zone = g(zone_group)
-        parts.append(F.when(zone == "Z", F.lit("+00:00"))
-                     .when(F.length(zone) == 5, F.concat(F.substring(zone, 1, 3), F.lit(":"), F.substring(zone, 4, 2)))
-                     .otherwise(zone))
-    return F.concat(*parts)
+def _extended_text(text: Column) -> Column:
+    t = F.regexp_replace(text, r"^(\d{4}-\d{2}-\d{2}) ", "$1T")
+    t = F.regexp_replace(t, r"Z$", "+00:00")
+    return F.regexp_replace(t, r"(\.\d{6})\d+", "$1")
 
 
 def parse_iso_instant(text: Column) -> Column:
-    """The UTC instant of an accepted ISO-8601 text, else null."""
-    extended = F.try_to_timestamp(_canonical(text, EXTENDED, 7, 8), F.lit(CANONICAL))
-    basic = F.try_to_timestamp(_canonical(text, BASIC, None, 7), F.lit(CANONICAL))
+    """The UTC instant of an accepted ISO-8601 text, else null.
+
+    A strict shape check guards each layout, so Spark's parser only sees
+    text of the accepted forms; it still rejects impossible dates.
+    """
+    extended = F.try_to_timestamp(_extended_text(text), F.lit(EXTENDED_LAYOUT))
+    basic = F.try_to_timestamp(text, F.lit(BASIC_LAYOUT))
     return (F.when(text.rlike(EXTENDED), extended)
             .when(text.rlike(BASIC), basic))
 
 
 def _zone_less_readable(text: Column) -> Column:
-    extended = F.try_to_timestamp(_canonical(text, EXTENDED_NO_ZONE, 7, None), F.lit(CANONICAL_LOCAL))
-    basic = F.try_to_timestamp(_canonical(text, BASIC_NO_ZONE, None, None), F.lit(CANONICAL_LOCAL))
+    extended = F.try_to_timestamp(_extended_text(text), F.lit(EXTENDED_LOCAL_LAYOUT))
+    basic = F.try_to_timestamp(text, F.lit(BASIC_LOCAL_LAYOUT))
     return F.coalesce(
         F.when(text.rlike(EXTENDED_NO_ZONE), extended.isNotNull()),
         F.when(text.rlike(BASIC_NO_ZONE), basic.isNotNull()),

@@ -20,6 +20,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -235,7 +236,7 @@ def late_feed_rows(feed: DataFrame) -> DataFrame:
         .cast("long").alias("lateness_seconds"))
 
 
-def replay_in_order(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+def replay_in_order(feed: DataFrame, classified: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Every batch through the incremental ingest in delivery order, as one plan.
 
     Returns (run results per batch, final staging rows). Starting from no
@@ -243,7 +244,7 @@ def replay_in_order(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     uncounted, quarantined rows never move the mark, and a re-sent row in a
     later batch is a new key because the key includes the batch.
     """
-    c = classify(feed)
+    c = classified if classified is not None else classify(feed)
     marks = _batch_marks(c)
     valid = c.filter(F.col("rule_name").isNull())
     accepted = (valid.select("batch_id", "line_no", *typed_ticket_columns(valid))
@@ -277,7 +278,10 @@ def ingest_batches_in_order(spark: SparkSession, feed: DataFrame, state_dir: str
     watermark each batch sees comes from the feed itself and is therefore
     the same on a rerun. The audit rows are committed last.
     """
-    runs, staging = replay_in_order(feed)
+    # The classified feed feeds the batch marks, the staged rows and the counts:
+    # keep it for the length of the job instead of parsing the feed three times.
+    classified = classify(feed).drop("_problems").persist(StorageLevel.MEMORY_AND_DISK)
+    runs, staging = replay_in_order(feed, classified)
     done = read_current(spark, f"{state_dir}/runs", RUN_COLUMNS)
     if done is not None:
         finished = done.filter(F.col("status").isin("succeeded", "partial")).select("batch_id").distinct()
@@ -294,6 +298,7 @@ def ingest_batches_in_order(spark: SparkSession, feed: DataFrame, state_dir: str
         "watermark_after", instant_lit(now).alias("started_at"), F.current_timestamp().alias("finished_at"),
         F.lit(staging_path).alias("staging_path"), F.lit(None).cast("string").alias("error_message"))
     append_part(spark, audit, f"{state_dir}/runs")
+    classified.unpersist()
     result = read_current(spark, f"{state_dir}/runs", RUN_COLUMNS)
     return (result.filter(F.col("status").isin("succeeded", "partial"))
             .select("batch_id", "status", "inserted_count", "updated_count", "quarantined_count",

@@ -18,6 +18,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,7 +51,7 @@ def pipeline() -> Pipeline:
         StringIndexer(inputCols=CATEGORICAL, outputCols=indexed, handleInvalid="keep"),
         OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
         VectorAssembler(inputCols=encoded + NUMERIC, outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.01, tol=1e-5),
     ])
 
 
@@ -58,9 +59,12 @@ def fit_breach_model(tickets: DataFrame, cutoff: str = CUTOFF) -> tuple[Pipeline
     """Fit on resolved tickets created before ``cutoff``; return the model and the held-out AUC."""
     data = features(tickets).filter(F.col("resolution_minutes").isNotNull())
     at = instant_lit(cutoff)
-    train = data.filter(F.col("created_at") < at)
+    # The optimizer passes over the training rows many times: keep them in
+    # executor memory (spilling to disk) instead of recomputing the merge each pass.
+    train = data.filter(F.col("created_at") < at).persist(StorageLevel.MEMORY_AND_DISK)
     held_out = data.filter(F.col("created_at") >= at)
     model = pipeline().fit(train)
+    train.unpersist()
     auc = None
     if held_out.limit(1).count():
         scored = model.transform(held_out)

@@ -107,7 +107,8 @@ def append_partitions(spark: SparkSession, df: DataFrame, root: str, partition_c
     """
     version = _new_version()
     path = f"{root}/part={version}"
-    df.write.mode("errorifexists").partitionBy(partition_col).parquet(path)
+    # One task per partition value: each value becomes one file, written in parallel.
+    (df.repartition(partition_col).write.mode("errorifexists").partitionBy(partition_col).parquet(path))
     _commit(spark, root, version, path, "partitions")
     return path
 

@@ -150,3 +150,13 @@ def test_medallion_refresh_twice_changes_nothing(spark, sample_dir, work_dir):
     assert [c for c in refine.read_bronze(spark, f"{work_dir}/bronze").columns if c in TICKET_COLUMNS] == \
         TICKET_COLUMNS
     assert refine.read_bronze(spark, f"{work_dir}/bronze").count() == feed.count()
+
+
+def test_medallion_refresh_in_two_deliveries_equals_one(spark, sample_dir, work_dir):
+    tickets = read_table(spark, sample_dir, "tickets", file_order=True)
+    feed = read_table(spark, sample_dir, "ticket_feed")
+    cut = sorted(r[0] for r in feed.select("batch_id").distinct().collect())[len(feed.columns)]
+    refine.ticket_medallion_refresh(spark, tickets, feed.filter(F.col("batch_id") <= cut), f"{work_dir}/two")
+    split = refine.ticket_medallion_refresh(spark, tickets, feed.filter(F.col("batch_id") > cut), f"{work_dir}/two")
+    whole = refine.ticket_medallion_refresh(spark, tickets, feed, f"{work_dir}/one")
+    assert sorted(split.collect()) == sorted(whole.collect())

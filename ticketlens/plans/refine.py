@@ -15,6 +15,7 @@ All reductions "one row per key" use map-side partial aggregation
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +28,7 @@ from ticketlens.session import new_work_dir
 from ticketlens.sources.tables import FILE_ORDER, read_table
 from ticketlens.sources.versioned import (
     append_partitions,
+    committed_partition_values,
     read_current,
     read_latest_partitions,
     write_version,
@@ -45,7 +47,7 @@ def bronze_tag_batches(feed: DataFrame, source_format: str = SOURCE_FORMAT) -> D
     return feed.withColumn("_batch_id", F.col("batch_id")).withColumn("_source_format", F.lit(source_format))
 
 
-def write_bronze(spark: SparkSession, bronze: DataFrame, root: str) -> str:
+def write_bronze(spark: SparkSession, bronze: DataFrame, root: str) -> tuple[str, list[str]]:
     """Append bronze rows partitioned by batch; a batch written again replaces its earlier rows."""
     return append_partitions(spark, bronze, root, "_batch_id")
 
@@ -143,12 +145,19 @@ def ticket_medallion_refresh(spark: SparkSession, tickets: DataFrame, feed: Data
     committed as new versions. The same input always yields the same
     layers, so a rerun changes nothing readers can see.
     """
-    write_bronze(spark, bronze_tag_batches(feed), f"{lake}/bronze")
-    bronze = read_bronze(spark, f"{lake}/bronze").drop("_batch_id", "_source_format")
-    split = silver_split(bronze)
+    tagged = bronze_tag_batches(feed)
+    earlier = committed_partition_values(spark, f"{lake}/bronze")
+    _, written = write_bronze(spark, tagged, f"{lake}/bronze")
+    if earlier <= set(written):
+        # This write replaced every batch bronze holds: its rows are the whole layer.
+        bronze = tagged.drop("_batch_id", "_source_format")
+    else:
+        bronze = read_bronze(spark, f"{lake}/bronze").drop("_batch_id", "_source_format")
+    split = silver_split(bronze).persist(StorageLevel.MEMORY_AND_DISK)
     write_version(spark, split.filter(F.col("_rule").isNotNull()).withColumnRenamed("_rule", "rule_name"),
                   f"{lake}/silver_rejects")
     write_version(spark, split.filter(F.col("_rule").isNull()).drop("_rule"), f"{lake}/silver")
+    split.unpersist()
     silver = read_current(spark, f"{lake}/silver")
     current_path = write_version(spark, merge_current(tickets, silver), f"{lake}/current")
     current = spark.read.parquet(current_path)

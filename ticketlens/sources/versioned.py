@@ -21,15 +21,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 COMMITS = "_commits"
-COMMIT_SCHEMA = "version string, path string, kind string, committed_at timestamp"
+COMMIT_SCHEMA = "version string, path string, kind string, committed_at timestamp, partitions array<string>"
 
 
 def _new_version(prefix: str = "") -> str:
     return prefix + datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
 
 
-def _commit(spark: SparkSession, root: str, version: str, path: str, kind: str) -> None:
-    row = [(version, path, kind, datetime.now(timezone.utc))]
+def _commit(spark: SparkSession, root: str, version: str, path: str, kind: str,
+            partitions: list[str] | None = None) -> None:
+    row = [(version, path, kind, datetime.now(timezone.utc), partitions)]
     spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/{COMMITS}")
 
 
@@ -99,18 +100,30 @@ def latest_commit_time(spark: SparkSession, root: str):
     return log.agg(F.max("committed_at")).first()[0]
 
 
-def append_partitions(spark: SparkSession, df: DataFrame, root: str, partition_col: str) -> str:
+def append_partitions(spark: SparkSession, df: DataFrame, root: str, partition_col: str) -> tuple[str, list[str]]:
     """Add ``df`` partitioned by ``partition_col``; each value written replaces its earlier rows.
 
     Readers (``read_latest_partitions``) take, per partition value, the
     newest committed part that holds it. Earlier parts stay on disk untouched.
+    The commit row lists the values written (one per batch: metadata, not
+    data). Returns the part's folder and those values.
     """
     version = _new_version()
     path = f"{root}/part={version}"
     # One task per partition value: each value becomes one file, written in parallel.
-    (df.repartition(partition_col).write.mode("errorifexists").partitionBy(partition_col).parquet(path))
-    _commit(spark, root, version, path, "partitions")
-    return path
+    df.repartition(partition_col).write.mode("errorifexists").partitionBy(partition_col).parquet(path)
+    values = sorted(r[0] for r in df.select(partition_col).distinct().collect())
+    _commit(spark, root, version, path, "partitions", [str(v) for v in values])
+    return path, values
+
+
+def committed_partition_values(spark: SparkSession, root: str) -> set[str]:
+    """Every partition value held by a committed part of the table at ``root``."""
+    log = commits(spark, root)
+    if log is None:
+        return set()
+    rows = log.filter(F.col("kind") == "partitions").select(F.explode("partitions")).distinct().collect()
+    return {r[0] for r in rows}
 
 
 def read_latest_partitions(spark: SparkSession, root: str, partition_col: str) -> DataFrame | None:

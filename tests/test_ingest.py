@@ -170,3 +170,19 @@ def test_insert_missing_first_incoming_row_wins(spark, sample_dir):
     assert {r["ticket_id"]: (r["batch_id"], r["line_no"]) for r in got} == winners
     assert all(r["inserted_total"] == len(winners) and r["existing_total"] == len(incoming) - len(winners)
                for r in got)
+
+
+def test_staging_upsert_keeps_first_stage_time_and_skips_unchanged(spark):
+    from ticketlens.functions.rules import parse_instant
+    t0, t1 = parse_instant("2024-01-01T00:00:00Z"), parse_instant("2024-01-02T00:00:00Z")
+    schema = "batch_id string, ticket_id string, line_no bigint, updated_at timestamp, record_checksum string, payload string"
+    first = spark.createDataFrame([("b1", "t1", 1, t0.replace(tzinfo=None), "c1", "{}"),
+                                   ("b1", "t2", 2, t0.replace(tzinfo=None), "c2", "{}")], schema)
+    staged = ingest.upsert_staged_versions(None, first, t0)
+    second = spark.createDataFrame([("b1", "t1", 3, t1.replace(tzinfo=None), "c9", "{}"),
+                                    ("b1", "t2", 4, t1.replace(tzinfo=None), "c2", "{}"),
+                                    ("b2", "t1", 1, t1.replace(tzinfo=None), "c1", "{}")], schema)
+    after = {(r["batch_id"], r["ticket_id"]): r for r in ingest.upsert_staged_versions(staged, second, t1).collect()}
+    assert after[("b1", "t1")]["record_checksum"] == "c9" and after[("b1", "t1")]["ingested_at"] == datetime(2024, 1, 1)
+    assert after[("b1", "t2")]["source_updated_at"] == datetime(2024, 1, 1)
+    assert after[("b2", "t1")]["ingested_at"] == datetime(2024, 1, 2)

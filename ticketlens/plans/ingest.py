@@ -30,7 +30,7 @@ from ticketlens.functions.timestamps import iso_utc_text, parse_iso_instant, tim
 from ticketlens.schemas import REQUIRED_TIMESTAMPS, TICKET_COLUMNS, TIMESTAMP_COLUMNS
 from ticketlens.session import new_work_dir
 from ticketlens.sources.tables import read_table
-from ticketlens.sources.versioned import append_part, read_current
+from ticketlens.sources.versioned import append_part, read_current, write_version
 
 SOURCE_NAME = "ticket_feed"
 DEFAULT_WATERMARK = "2024-06-01T00:00:00Z"
@@ -181,6 +181,47 @@ def stage_ticket_versions(feed: DataFrame, watermark=None, ingested_at=None) ->
                        when.alias("ingested_at"))
 
 
+STAGING_COLUMNS = ["batch_id", "ticket_id", "source_updated_at", "record_checksum", "payload", "ingested_at"]
+
+
+def upsert_staged_versions(staged: DataFrame | None, changes: DataFrame, now) -> DataFrame:
+    """Staging after applying ``changes`` (accepted rows with checksums) on key (batch_id, ticket_id).
+
+    A new key is inserted with ``ingested_at`` = ``now``; a key whose last
+    incoming row (highest line_no) carries a different checksum is rewritten
+    but keeps its first ``ingested_at``; an unchanged checksum leaves the
+    staged row untouched. Only keys of the incoming batches are joined; the
+    rest of staging passes through unchanged.
+    """
+    last = changes.groupBy("batch_id", "ticket_id").agg(
+        F.max_by(F.struct(F.col("updated_at").alias("source_updated_at"), "record_checksum", "payload"),
+                 "line_no").alias("_n"))
+    when = instant_lit(now)
+    if staged is None:
+        return last.select("batch_id", "ticket_id", "_n.*", when.alias("ingested_at"))
+    batches = last.select("batch_id").distinct()
+    touched = staged.join(batches, "batch_id", "left_semi")
+    untouched = staged.join(batches, "batch_id", "left_anti")
+    joined = touched.join(last, ["batch_id", "ticket_id"], "full_outer")
+    rewrite = F.col("_n").isNotNull() & (F.col("record_checksum").isNull()
+                                         | (F.col("record_checksum") != F.col("_n.record_checksum")))
+    merged = joined.select(
+        "batch_id", "ticket_id",
+        F.when(rewrite, F.col("_n.source_updated_at")).otherwise(F.col("source_updated_at")).alias("source_updated_at"),
+        F.when(rewrite, F.col("_n.record_checksum")).otherwise(F.col("record_checksum")).alias("record_checksum"),
+        F.when(rewrite, F.col("_n.payload")).otherwise(F.col("payload")).alias("payload"),
+        F.coalesce(F.col("ingested_at"), when).alias("ingested_at"))
+    return untouched.select(*STAGING_COLUMNS).unionByName(merged)
+
+
+def stage_into(spark: SparkSession, feed: DataFrame, staging_root: str, watermark=None) -> DataFrame:
+    """Upsert the feed's accepted rows into the staging table at ``staging_root`` and return it."""
+    now = datetime.now(timezone.utc)
+    current = read_current(spark, staging_root)
+    merged = upsert_staged_versions(current, _accepted(feed, watermark), now)
+    return spark.read.parquet(write_version(spark, merged, staging_root))
+
+
 def staging_change_counts(feed: DataFrame, watermark=None) -> DataFrame:
     """Per batch: new staged keys and rows that change the key's previous version."""
     flags = _change_flags(_accepted(feed, watermark))
@@ -438,8 +479,11 @@ def classify_feed_rows_job(spark, folder):
     return classify_feed_rows(_feed(spark, folder))
 
 
-def quarantine_feed_rows_job(spark, folder, source_name=SOURCE_NAME):
-    return quarantine_feed_rows(_feed(spark, folder), source_name=source_name)
+def quarantine_feed_rows_job(spark, folder, source_name=SOURCE_NAME, work_dir=None):
+    """Quarantine the feed's rejected rows into a fresh quarantine table and return its records."""
+    root = f"{work_dir or new_work_dir(spark, 'quarantine')}/quarantine"
+    return spark.read.parquet(append_part(spark, quarantine_feed_rows(_feed(spark, folder), source_name=source_name),
+                                          root))
 
 
 def ticket_row_checksum_job(spark, folder):
@@ -450,8 +494,10 @@ def rows_after_watermark_job(spark, folder, watermark=DEFAULT_WATERMARK):
     return rows_after_watermark(_feed(spark, folder), watermark)
 
 
-def stage_ticket_versions_job(spark, folder, watermark=None):
-    return stage_ticket_versions(_feed(spark, folder), watermark)
+def stage_ticket_versions_job(spark, folder, watermark=None, work_dir=None):
+    """Stage the whole feed into a fresh (empty) staging table and return the staged rows."""
+    root = f"{work_dir or new_work_dir(spark, 'staging')}/staging"
+    return stage_into(spark, _feed(spark, folder), root, watermark)
 
 
 def staging_change_counts_job(spark, folder, watermark=None):

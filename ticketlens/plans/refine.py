@@ -27,6 +27,7 @@ from ticketlens.schemas import INTEGER_COLUMNS, TICKET_COLUMNS, TIMESTAMP_COLUMN
 from ticketlens.session import new_work_dir
 from ticketlens.sources.tables import FILE_ORDER, read_table
 from ticketlens.sources.versioned import (
+    append_part,
     append_partitions,
     committed_partition_values,
     read_current,
@@ -243,7 +244,6 @@ def insert_missing_tickets(tickets: DataFrame, silver: DataFrame) -> DataFrame:
 
 def append_inserted_tickets(spark: SparkSession, silver: DataFrame, inserted: DataFrame, root: str) -> str:
     """Append the winning rows (29 columns) to the ticket table at ``root`` as one committed part."""
-    from ticketlens.sources.versioned import append_part
     rows = silver.join(inserted.select("ticket_id", "batch_id", "line_no"), ["ticket_id", "batch_id", "line_no"],
                        "left_semi")
     rows = pick_per_key(rows, ["ticket_id"], [F.col("line_no")]).select(*TICKET_COLUMNS)
@@ -259,12 +259,19 @@ def _feed(spark, folder):
     return read_table(spark, folder, "ticket_feed")
 
 
-def bronze_tag_batches_job(spark, folder):
-    return bronze_tag_batches(_feed(spark, folder))
+def bronze_tag_batches_job(spark, folder, work_dir=None):
+    """Write the tagged feed as a fresh bronze table (one partition per batch) and return its rows."""
+    tagged = bronze_tag_batches(_feed(spark, folder))
+    write_bronze(spark, tagged, f"{work_dir or new_work_dir(spark, 'bronze')}/bronze")
+    return tagged
 
 
-def silver_tickets_job(spark, folder):
-    return silver_tickets(_feed(spark, folder))
+def silver_tickets_job(spark, folder, work_dir=None):
+    """Write the silver rejects (with their rule) to a fresh table and return the clean rows."""
+    split = silver_split(_feed(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
+    rejects = split.filter(F.col("_rule").isNotNull()).withColumnRenamed("_rule", "rule_name")
+    append_part(spark, rejects, f"{work_dir or new_work_dir(spark, 'silver')}/silver_rejects")
+    return split.filter(F.col("_rule").isNull()).drop("_rule")
 
 
 def latest_ticket_versions_job(spark, folder):
@@ -275,8 +282,10 @@ def distinct_ticket_versions_job(spark, folder):
     return distinct_ticket_versions(silver_tickets(_feed(spark, folder)))
 
 
-def merge_current_tickets_job(spark, folder):
-    return merge_current_tickets(read_table(spark, folder, "tickets", file_order=True), _feed(spark, folder))
+def merge_current_tickets_job(spark, folder, work_dir=None):
+    """Merge the feed's latest versions into the ticket table; commit it as a new version and return it."""
+    merged = merge_current_tickets(read_table(spark, folder, "tickets", file_order=True), _feed(spark, folder))
+    return spark.read.parquet(write_version(spark, merged, f"{work_dir or new_work_dir(spark, 'current')}/current"))
 
 
 def ticket_medallion_refresh_job(spark, folder, lake=None):
@@ -284,13 +293,27 @@ def ticket_medallion_refresh_job(spark, folder, lake=None):
                                     _feed(spark, folder), lake or new_work_dir(spark, "lake"))
 
 
-def ticket_scd2_snapshot_job(spark, folder):
-    return ticket_scd2_snapshot(read_table(spark, folder, "tickets", file_order=True), _feed(spark, folder))
+def ticket_scd2_snapshot_job(spark, folder, work_dir=None):
+    """Build the versioned history, commit it as a table and return its rows."""
+    return write_scd2_history(spark, read_table(spark, folder, "tickets", file_order=True), _feed(spark, folder),
+                              f"{work_dir or new_work_dir(spark, 'history')}/ticket_history")
 
 
 def tickets_as_of_job(spark, folder, ts="2024-06-30T00:00:00Z"):
-    return tickets_as_of(ticket_scd2_snapshot_job(spark, folder), ts)
+    return tickets_as_of(ticket_scd2_snapshot(read_table(spark, folder, "tickets", file_order=True),
+                                              _feed(spark, folder)), ts)
 
 
-def insert_missing_tickets_job(spark, folder):
-    return insert_missing_tickets(read_table(spark, folder, "tickets"), silver_tickets(_feed(spark, folder)))
+def insert_missing_tickets_into(spark: SparkSession, table_root: str, silver: DataFrame) -> DataFrame:
+    """Append new feed tickets to the ticket table at ``table_root``; report the inserted ids."""
+    target = read_current(spark, table_root)
+    report = insert_missing_tickets(target, silver)
+    append_inserted_tickets(spark, silver, report, table_root)
+    return report
+
+
+def insert_missing_tickets_job(spark, folder, work_dir=None):
+    """Copy the ticket table into a fresh warehouse table, then insert the feed's new tickets."""
+    root = f"{work_dir or new_work_dir(spark, 'tickets')}/tickets"
+    append_part(spark, read_table(spark, folder, "tickets"), root)
+    return insert_missing_tickets_into(spark, root, silver_tickets(_feed(spark, folder)))

@@ -85,6 +85,14 @@ def breach_risk_model(tickets: DataFrame, cutoff: str = CUTOFF) -> tuple[DataFra
     return score_open_tickets(model, tickets), auc
 
 
-def breach_risk_model_job(spark, folder):
+def breach_risk_model_job(spark, folder, work_dir=None):
+    """Fit on the current tickets, record the held-out AUC in a metrics table, return the open-ticket scores."""
+    from datetime import datetime, timezone
+
+    from ticketlens.session import new_work_dir
+    from ticketlens.sources.versioned import append_part
     scores, auc = breach_risk_model(current_tickets(spark, folder))
+    metrics = spark.createDataFrame([("held_out_auc", auc, CUTOFF, datetime.now(timezone.utc))],
+                                    "metric string, value double, cutoff string, measured_at timestamp")
+    append_part(spark, metrics, f"{work_dir or new_work_dir(spark, 'breach-model')}/metrics")
     return scores

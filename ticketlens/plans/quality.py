@@ -201,10 +201,11 @@ def _history_by_ticket_file_order(history: DataFrame) -> DataFrame:
     )
 
 
-def history_path_failures(tickets: DataFrame, history: DataFrame) -> DataFrame:
-    """Per ticket row, up to three: misnumbered events, wrong status path, missing or wrong last status.
+def _history_counters(tickets: DataFrame, history: DataFrame) -> DataFrame:
+    """One row: ``path`` (history path failures) and ``time`` (history time failures).
 
-    ``history`` needs ``_file_order`` (equal sequences keep file order).
+    Both come from one window pass over the history and one join to the
+    ticket rows. ``history`` needs ``_file_order`` (equal sequences keep file order).
     """
     per_ticket = _history_by_ticket_file_order(history)
     t = tickets.select("ticket_id", "status", "resolved_at", "closed_at").join(per_ticket, "ticket_id", "left")
@@ -218,14 +219,21 @@ def history_path_failures(tickets: DataFrame, history: DataFrame) -> DataFrame:
     wrong_path = ~F.coalesce(path_ok, F.lit(False))
     wrong_last = ~has_events | ~F.coalesce(F.col("_last_status") == F.col("status"), F.lit(False))
     score = misnumbered.cast("long") + wrong_path.cast("long") + wrong_last.cast("long")
-    return t.agg(F.coalesce(F.sum(score), F.lit(0)).cast("long").alias("failures"))
+    return t.agg(F.coalesce(F.sum(score), F.lit(0)).cast("long").alias("path"),
+                 F.count_if(F.coalesce(F.col("_time_broken"), F.lit(False))).alias("time"))
+
+
+def history_path_failures(tickets: DataFrame, history: DataFrame) -> DataFrame:
+    """Per ticket row, up to three: misnumbered events, wrong status path, missing or wrong last status.
+
+    ``history`` needs ``_file_order`` (equal sequences keep file order).
+    """
+    return _history_counters(tickets, history).select(F.col("path").alias("failures"))
 
 
 def history_time_failures(tickets: DataFrame, history: DataFrame) -> DataFrame:
     """Ticket rows whose events have a missing time or go back in time (no events: no failure)."""
-    per_ticket = _history_by_ticket_file_order(history).select("ticket_id", "_time_broken")
-    t = tickets.select("ticket_id").join(per_ticket, "ticket_id", "left")
-    return t.agg(F.count_if(F.coalesce(F.col("_time_broken"), F.lit(False))).alias("failures"))
+    return _history_counters(tickets, history).select(F.col("time").alias("failures"))
 
 
 def dataset_validation_report(tables: dict[str, DataFrame]) -> DataFrame:
@@ -237,9 +245,10 @@ def dataset_validation_report(tables: dict[str, DataFrame]) -> DataFrame:
     profile = key_duplicate_profile(tables)
     value = ticket_value_failures(t, tables["sla_rules"]).select(F.col("failures").alias("v"))
     events = event_failures(h, t)
-    path = history_path_failures(t, h).select(F.col("failures").alias("p"))
+    history_counts = _history_counters(t, h)
+    path = history_counts.select(F.col("path").alias("p"))
     lifecycle = ticket_lifecycle_failures(t).select(F.col("failures").alias("l"))
-    time = history_time_failures(t, h).select(F.col("failures").alias("ht"))
+    time = history_counts.select(F.col("time").alias("ht"))
     refs = ticket_reference_failures(t, tables["teams"], tables["agents"], tables["customers"],
                                      tables["subcategories"]).select(F.col("failures").alias("r"))
     lookups = lookup_reference_failures(tables["agents"], tables["teams"], tables["subcategories"],

@@ -28,6 +28,10 @@ CASES = [
     (analytics.breach_risk_open_tickets_job, analytics.BREACH_RISK_OPEN_TICKETS_SQL),
     (analytics.resolution_by_priority_job, analytics.RESOLUTION_BY_PRIORITY_SQL),
     (analytics.channel_risk_job, analytics.CHANNEL_RISK_SQL),
+    (analytics.first_response_by_channel_job, analytics.FIRST_RESPONSE_BY_CHANNEL_SQL),
+    (analytics.sla_breach_by_hour_job, analytics.SLA_BREACH_BY_HOUR_SQL),
+    (analytics.agent_workload_job, analytics.AGENT_WORKLOAD_SQL),
+    (analytics.reopen_drivers_job, analytics.REOPEN_DRIVERS_SQL),
     (quality.key_duplicate_profile_job, quality.KEY_DUPLICATE_PROFILE_SQL),
     (quality.null_profile_job, quality.NULL_PROFILE_SQL),
     (quality.lookup_reference_failures_job, quality.LOOKUP_REFERENCE_FAILURES_SQL),

@@ -544,3 +544,97 @@ def time_in_status_job(spark, folder, as_of=DEFAULT_AS_OF):
 def description_keywords_job(spark, folder):
     return description_keywords(_tickets(spark, folder))
 
+
+
+# --------------------------------------------------------------------------
+# Operational drill-downs
+# --------------------------------------------------------------------------
+
+def first_response_by_channel(tickets: DataFrame) -> DataFrame:
+    """Per channel and priority: tickets with a first response, mean, exact median and 90th percentile minutes."""
+    return (tickets.filter(F.col("first_response_minutes").isNotNull()).groupBy("channel", "priority").agg(
+        F.count(F.lit(1)).alias("responded_tickets"),
+        F.avg("first_response_minutes").cast("double").alias("average_minutes"),
+        F.percentile("first_response_minutes", 0.5).cast("double").alias("median_minutes"),
+        F.percentile("first_response_minutes", 0.9).cast("double").alias("p90_minutes"),
+    ))
+
+
+FIRST_RESPONSE_BY_CHANNEL_SQL = """
+SELECT channel, priority, count(*) AS responded_tickets, avg(first_response_minutes)::DOUBLE AS average_minutes,
+       quantile_cont(first_response_minutes, 0.5)::DOUBLE AS median_minutes,
+       quantile_cont(first_response_minutes, 0.9)::DOUBLE AS p90_minutes
+FROM tickets WHERE first_response_minutes IS NOT NULL GROUP BY channel, priority
+"""
+
+
+def sla_breach_by_hour(tickets: DataFrame) -> DataFrame:
+    """Per ISO weekday (1 = Monday) and hour of creation: tickets, resolved, breached and breach rate."""
+    weekday = ((F.dayofweek("created_at") + 5) % 7 + 1).cast("int")
+    breached = F.count_if(is_breached())
+    return tickets.groupBy(weekday.alias("weekday"), F.hour("created_at").alias("hour")).agg(
+        F.count(F.lit(1)).alias("ticket_count"),
+        F.count("resolution_minutes").alias("resolved_tickets"),
+        breached.alias("breached_tickets"),
+        rate(breached, F.count("resolution_minutes")).alias("breach_rate"))
+
+
+SLA_BREACH_BY_HOUR_SQL = """
+SELECT isodow(created_at AT TIME ZONE 'UTC')::INTEGER AS weekday, hour(created_at AT TIME ZONE 'UTC')::INTEGER AS hour,
+       count(*) AS ticket_count, count(resolution_minutes) AS resolved_tickets,
+       count(*) FILTER (WHERE resolution_minutes > sla_target_hours * 60) AS breached_tickets,
+       (count(*) FILTER (WHERE resolution_minutes > sla_target_hours * 60))::DOUBLE
+           / nullif(count(resolution_minutes), 0) AS breach_rate
+FROM tickets GROUP BY 1, 2
+"""
+
+
+def agent_workload(tickets: DataFrame) -> DataFrame:
+    """Per agent and creation week (Monday start): tickets assigned, resolved, breached and still open."""
+    return tickets.groupBy("assigned_agent_id", F.date_trunc("week", "created_at").alias("week_start")).agg(
+        F.count(F.lit(1)).alias("assigned_tickets"),
+        F.count_if(F.col("resolved_at").isNotNull()).alias("resolved_tickets"),
+        F.count_if(is_breached()).alias("breached_tickets"),
+        F.count_if(is_open()).alias("open_tickets"))
+
+
+AGENT_WORKLOAD_SQL = """
+SELECT assigned_agent_id, date_trunc('week', created_at AT TIME ZONE 'UTC') AS week_start,
+       count(*) AS assigned_tickets, count(*) FILTER (WHERE resolved_at IS NOT NULL) AS resolved_tickets,
+       count(*) FILTER (WHERE resolution_minutes > sla_target_hours * 60) AS breached_tickets,
+       count(*) FILTER (WHERE status IS NOT NULL AND status NOT IN ('resolved', 'closed')) AS open_tickets
+FROM tickets GROUP BY 1, 2
+"""
+
+
+def reopen_drivers(tickets: DataFrame) -> DataFrame:
+    """Per category, team and priority: resolved tickets, reopened ones and their share."""
+    resolved = tickets.filter(F.col("resolved_at").isNotNull())
+    reopened = F.count_if(F.col("reopened_count") > 0)
+    return resolved.groupBy("category_id", "assigned_team_id", "priority").agg(
+        F.count(F.lit(1)).alias("resolved_tickets"), reopened.alias("reopened_tickets"),
+        rate(reopened, F.count(F.lit(1))).alias("reopen_share"))
+
+
+REOPEN_DRIVERS_SQL = """
+SELECT category_id, assigned_team_id, priority, count(*) AS resolved_tickets,
+       count(*) FILTER (WHERE reopened_count > 0) AS reopened_tickets,
+       (count(*) FILTER (WHERE reopened_count > 0))::DOUBLE / count(*) AS reopen_share
+FROM tickets WHERE resolved_at IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+
+def first_response_by_channel_job(spark, folder):
+    return first_response_by_channel(_tickets(spark, folder))
+
+
+def sla_breach_by_hour_job(spark, folder):
+    return sla_breach_by_hour(_tickets(spark, folder))
+
+
+def agent_workload_job(spark, folder):
+    return agent_workload(_tickets(spark, folder))
+
+
+def reopen_drivers_job(spark, folder):
+    return reopen_drivers(_tickets(spark, folder))

@@ -186,3 +186,17 @@ def test_staging_upsert_keeps_first_stage_time_and_skips_unchanged(spark):
     assert after[("b1", "t1")]["record_checksum"] == "c9" and after[("b1", "t1")]["ingested_at"] == datetime(2024, 1, 1)
     assert after[("b1", "t2")]["source_updated_at"] == datetime(2024, 1, 1)
     assert after[("b2", "t1")]["ingested_at"] == datetime(2024, 1, 2)
+
+
+def test_chained_single_batch_runs_match_sequential_ingest(spark, odd_dir, work_dir):
+    rows = bf.rows(table_path(odd_dir, "ticket_feed"))
+    expected, _ = bf.replay(rows)
+    order = sorted(expected, key=bf.batch_key)[:6]
+    feed = read_table(spark, odd_dir, "ticket_feed")
+    for b in order:
+        got = ingest.incremental_ticket_ingest(spark, feed, b, work_dir).first()
+        status, ins, upd, q, before, after = expected[b]
+        assert (got["status"], got["inserted_count"], got["updated_count"], got["quarantined_count"]) == \
+            (status, ins, upd, q), b
+        assert got["watermark_before"] == (before.replace(tzinfo=None) if before else None)
+        assert got["watermark_after"] == (after.replace(tzinfo=None) if after else None)

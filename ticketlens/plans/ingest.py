@@ -366,17 +366,26 @@ def current_watermark(spark: SparkSession, state_dir: str, source_name: str = SO
     return row[0] if row else None
 
 
-def current_staging(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    """Staged rows of each batch's latest finished run."""
+def current_staging(spark: SparkSession, state_dir: str, batch_id: str | None = None) -> DataFrame | None:
+    """Staged rows of each batch's latest finished run (only batch ``batch_id`` when given).
+
+    Each finished run names the folder holding its batch's staged keys, so a
+    run that touches one batch reads one folder, whatever the number of
+    batches staged before.
+    """
     runs = read_current(spark, f"{state_dir}/runs", RUN_COLUMNS)
     if runs is None:
         return None
-    latest = (runs.filter(F.col("status").isin("succeeded", "partial") & F.col("staging_path").isNotNull())
-              .groupBy("batch_id").agg(F.max_by("staging_path", "finished_at").alias("p")))
-    paths = [r["p"] for r in latest.collect()]
+    finished = runs.filter(F.col("status").isin("succeeded", "partial") & F.col("staging_path").isNotNull())
+    if batch_id is not None:
+        finished = finished.filter(F.col("batch_id") == batch_id)
+    latest = finished.groupBy("batch_id").agg(F.max_by("staging_path", "finished_at").alias("p"))
+    paths = sorted({r["p"] for r in latest.collect()})
     if not paths:
         return None
-    staged = spark.read.parquet(*sorted(set(paths)))
+    staged = spark.read.parquet(*paths)
+    if batch_id is not None:
+        return staged.filter(F.col("batch_id") == batch_id)
     return staged.join(latest.select("batch_id", F.col("p").alias("_path")), "batch_id") \
         .filter(F.col("_source_path") == F.col("_path")).drop("_path")
 
@@ -407,9 +416,10 @@ def incremental_ticket_ingest(spark: SparkSession, batch_rows: DataFrame, batch_
         if before is not None:
             accepted = accepted.filter(F.col("updated_at") > instant_lit(before))
         accepted = with_checksum(accepted)
-        stored = current_staging(spark, state_dir)
+        previous = current_staging(spark, state_dir, batch_id)
+        stored = previous
         if stored is not None:
-            stored = stored.filter(F.col("batch_id") == batch_id).select(
+            stored = stored.select(
                 "ticket_id", F.col("record_checksum").alias("_stored"), F.col("ingested_at").alias("_first"))
         else:
             stored = spark.createDataFrame([], "ticket_id string, _stored string, _first timestamp")
@@ -428,10 +438,8 @@ def incremental_ticket_ingest(spark: SparkSession, batch_rows: DataFrame, batch_
         changed = latest.select(F.lit(batch_id).alias("batch_id"), "ticket_id", "_v.source_updated_at",
                                 "_v.record_checksum", "_v.payload",
                                 F.coalesce("_v._first", instant_lit(started)).alias("ingested_at"))
-        previous = current_staging(spark, state_dir)
         if previous is not None:
-            kept = previous.filter(F.col("batch_id") == batch_id).join(changed.select("ticket_id"), "ticket_id",
-                                                                       "left_anti")
+            kept = previous.join(changed.select("ticket_id"), "ticket_id", "left_anti")
             changed = changed.unionByName(kept.select(*changed.columns))
         path = f"{state_dir}/staging/run={run_id}"
         changed.withColumn("_source_path", F.lit(path)).write.mode("errorifexists").parquet(path)

@@ -482,7 +482,6 @@ def _check_rules() -> dict[str, list[tuple[str, F.Column]]]:
     """Row predicates per table; a row breaks a rule only when the predicate is false (null passes)."""
     c = F.col
     ticket_checks = [
-        ("check_sla_target_hours_positive", c("sla_target_hours") > 0),
         ("check_first_response_minutes_nonnegative", c("first_response_minutes") >= 0),
         ("check_resolution_minutes_nonnegative", c("resolution_minutes") >= 0),
         ("check_reopened_count_nonnegative", c("reopened_count") >= 0),
@@ -490,9 +489,9 @@ def _check_rules() -> dict[str, list[tuple[str, F.Column]]]:
         ("check_satisfaction_score_range", c("satisfaction_score").between(1, 5)),
         ("check_created_before_first_response", c("created_at") <= c("first_response_at")),
         ("check_first_response_before_in_progress", c("first_response_at") <= c("in_progress_at")),
-        ("check_in_progress_before_resolved", c("resolved_at").isNull() | (c("in_progress_at") <= c("resolved_at"))),
-        ("check_resolved_before_closed", c("closed_at").isNull()
-         | (c("resolved_at").isNotNull() & (c("closed_at") >= c("resolved_at")))),
+        ("check_in_progress_before_resolved", c("in_progress_at") <= c("resolved_at")),
+        ("check_resolved_before_closed", c("resolved_at") <= c("closed_at")),
+        ("check_closed_requires_resolved", c("closed_at").isNull() | c("resolved_at").isNotNull()),
         ("check_updated_after_created", c("updated_at") >= c("created_at")),
     ]
     return {

@@ -23,7 +23,7 @@ from ticketlens.functions.rules import instant_lit
 from ticketlens.operators.dedup import pick_per_key
 from ticketlens.plans.quality import dataset_validation_report
 from ticketlens.schemas import EXTRACT_TABLES, PRIMARY_KEYS, SCHEMAS
-from ticketlens.session import new_work_dir
+from ticketlens.session import new_work_dir, run_concurrently
 from ticketlens.sources.formats import read_format, write_format
 from ticketlens.sources.tables import FILE_ORDER, read_extract, read_table
 from ticketlens.sources.versioned import append_part, read_current
@@ -83,10 +83,15 @@ def dataset_export(spark: SparkSession, tables: dict[str, DataFrame], out_dir: s
     fingerprint = {r["table_name"]: (r["row_count"], r["digest"]) for r in dataset_fingerprint(tables).collect()}
     files: dict[str, str] = {}
     written = []
+    writes = []
+
+    def writer(df: DataFrame, path: str, fmt: str):
+        return lambda: write_format(df, path, fmt)
+
     for name in EXTRACT_TABLES:
         for fmt in formats:
             path = f"{out_dir}/{name}.{fmt}"
-            write_format(tables[name].select(*SCHEMAS[name].fieldNames()), path, fmt)
+            writes.append(writer(tables[name].select(*SCHEMAS[name].fieldNames()), path, fmt))
             files[f"{name}.{fmt}"] = path
             written.append((name, fmt, fingerprint[name][0]))
     invalid_count = 0
@@ -94,9 +99,11 @@ def dataset_export(spark: SparkSession, tables: dict[str, DataFrame], out_dir: s
         invalid_count = invalid.count()
         for fmt in formats:
             path = f"{out_dir}/invalid_tickets.{fmt}"
-            write_format(invalid, path, fmt)
+            writes.append(writer(invalid, path, fmt))
             files[f"invalid_tickets.{fmt}"] = path
             written.append(("invalid_tickets", fmt, invalid_count))
+    # Independent files: written side by side; the manifest follows only when all are done.
+    run_concurrently(writes)
     t = tables["tickets"]
     bounds = t.agg(F.min(F.to_date("created_at")).alias("lo"), F.max(F.to_date("created_at")).alias("hi"),
                    F.min("generated_batch_id").alias("batch")).first()

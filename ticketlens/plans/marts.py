@@ -180,17 +180,24 @@ def star_schema_build(spark: SparkSession, tables: dict[str, DataFrame], warehou
     After the build the model tests run over the written facts and mart and
     the build fails if any test fails to execute.
     """
-    counts = []
-    for name, frame in star_models(tables).items():
-        path = write_version(spark, frame, f"{warehouse}/{name}")
-        counts.append((name, spark.read.parquet(path).count()))
     from ticketlens.plans.quality import model_tests_from_models
-    from ticketlens.sources.versioned import read_current
-    model_tests_from_models(
+    from ticketlens.session import run_concurrently
+    from ticketlens.sources.versioned import append_part, read_current
+
+    def build(name: str, frame: DataFrame):
+        def write():
+            path = write_version(spark, frame, f"{warehouse}/{name}")
+            return name, spark.read.parquet(path).count()
+        return write
+
+    # The models are independent once their inputs are read: write them side by side.
+    counts = run_concurrently([build(n, f) for n, f in star_models(tables).items()])
+    tests = model_tests_from_models(
         read_current(spark, f"{warehouse}/fct_tickets"),
         read_current(spark, f"{warehouse}/fct_ticket_status_events"),
         read_current(spark, f"{warehouse}/daily_operations"),
-    ).collect()
+    )
+    append_part(spark, tests.withColumn("tested_at", F.current_timestamp()), f"{warehouse}/_model_tests")
     return spark.createDataFrame(counts, "model_name string, row_count bigint")
 
 

@@ -48,3 +48,17 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder under the shared folder for one run."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def run_concurrently(tasks, workers: int = 8) -> list:
+    """Run independent Spark actions from several driver threads; results in task order.
+
+    Writing many small, independent tables one after another leaves most
+    executors idle between jobs; submitted together, Spark schedules their
+    tasks side by side. Any failure is raised after the others finish.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tasks)))) as pool:
+        futures = [pool.submit(task) for task in tasks]
+        return [f.result() for f in futures]

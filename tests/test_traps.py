@@ -85,3 +85,25 @@ def test_team_rank_puts_null_means_last(tickets):
     ranks = {r["assigned_team_id"]: (r["average_satisfaction"], r["team_rank"]) for r in
              analytics.team_satisfaction_rank(tickets).collect()}
     assert ranks["tm2"] == (4.0, 1) and ranks["tm1"] == (None, 2)
+
+
+def test_time_in_status_splits_a_hot_ticket(spark):
+    from pyspark.sql import functions as F
+    from ticketlens.operators.neighbours import with_next
+    # Made-up history: one ticket holds most events, spread over many range partitions.
+    hot = spark.range(0, 5000).select(
+        F.concat(F.lit("e"), F.col("id").cast("string")).alias("status_event_id"), F.lit("hot").alias("ticket_id"),
+        F.lit("in_progress").alias("status"),
+        F.timestamp_seconds(F.lit(1_700_000_000) + F.col("id") * 60).alias("changed_at"),
+        (F.col("id") + 1).cast("int").alias("sequence"))
+    cold = spark.createDataFrame([("c1", "cold", "new", datetime(2023, 9, 1), 1)], TICKET_STATUS_HISTORY)
+    events = hot.unionByName(cold)
+    got = with_next(events, "ticket_id", ["sequence", "changed_at", "status_event_id"], "changed_at",
+                    partitions=16).collect()
+    by_seq = {(r["ticket_id"], r["sequence"]): r for r in got}
+    assert len(got) == 5001
+    assert all(by_seq[("hot", s)]["_next"] == by_seq[("hot", s + 1)]["changed_at"] for s in range(1, 5000))
+    assert by_seq[("hot", 5000)]["_next_exists"] is False and by_seq[("cold", 1)]["_next_exists"] is False
+    seconds = {r["sequence"]: r["time_in_status_seconds"] for r in analytics.time_in_status(events).collect()
+               if r["ticket_id"] == "hot"}
+    assert all(seconds[s] == 60.0 for s in range(1, 5000))

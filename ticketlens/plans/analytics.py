@@ -25,8 +25,9 @@ from ticketlens.functions.rules import (
     rate,
     seconds_between,
 )
-from ticketlens.sources.tables import read_table
+from ticketlens.operators.neighbours import with_next
 from ticketlens.plans.marts import dim_category
+from ticketlens.sources.tables import read_table
 
 
 def _share(cond) -> F.Column:
@@ -402,14 +403,16 @@ FROM tickets
 
 
 def time_in_status(history: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """How long each event's status lasted: to the next event of the ticket, or to ``as_of``."""
-    w = (Window.partitionBy("ticket_id")
-         .orderBy(F.col("sequence").asc_nulls_first(), F.col("changed_at").asc_nulls_first(),
-                  F.col("status_event_id").asc_nulls_first()))
-    nxt = F.lead("changed_at").over(w)
-    is_last = F.row_number().over(w) == F.count(F.lit(1)).over(Window.partitionBy("ticket_id"))
-    end = F.when(is_last, instant_lit(as_of)).otherwise(nxt)
-    return history.select(
+    """How long each event's status lasted: to the next event of the ticket, or to ``as_of``.
+
+    Events are ordered per ticket by sequence, changed_at and event id. The
+    successor comes from ``operators.neighbours.with_next``, which splits a
+    ticket with very many events across tasks instead of one window per ticket.
+    """
+    e = history.select("ticket_id", "status", "changed_at", "sequence", "status_event_id")
+    nxt = with_next(e, "ticket_id", ["sequence", "changed_at", "status_event_id"], "changed_at", "_next")
+    end = F.when(F.col("_next_exists"), F.col("_next")).otherwise(instant_lit(as_of))
+    return nxt.select(
         "ticket_id", "status", "changed_at", "sequence",
         seconds_between(end, "changed_at").alias("time_in_status_seconds"))
 

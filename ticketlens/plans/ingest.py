@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from ticketlens.functions.canonical_json import canonical_json, sha256_hex
 from ticketlens.functions.rules import instant_lit, parse_instant
 from ticketlens.functions.timestamps import iso_utc_text, parse_iso_instant, timestamp_problem
+from ticketlens.operators.neighbours import with_previous
 from ticketlens.schemas import REQUIRED_TIMESTAMPS, TICKET_COLUMNS, TIMESTAMP_COLUMNS
 from ticketlens.session import new_work_dir
 from ticketlens.sources.tables import read_table
@@ -158,11 +159,9 @@ def _accepted(feed: DataFrame, watermark) -> DataFrame:
 
 def _change_flags(accepted: DataFrame) -> DataFrame:
     """Per staged row: is it the first of its (batch, ticket) key, and does it change the previous version?"""
-    w = Window.partitionBy("batch_id", "ticket_id").orderBy("line_no")
-    prev = F.lag("record_checksum").over(w)
-    return accepted.withColumn("_prev", prev) \
-        .withColumn("_insert", F.col("_prev").isNull()) \
-        .withColumn("_update", F.col("_prev").isNotNull() & (F.col("_prev") != F.col("record_checksum")))
+    scanned = with_previous(accepted, ["batch_id", "ticket_id"], ["line_no"], ["record_checksum"])
+    return scanned.withColumn("_insert", F.col("_pos") == 1) \
+        .withColumn("_update", (F.col("_pos") > 1) & (F.col("_prev_record_checksum") != F.col("record_checksum")))
 
 
 def stage_ticket_versions(feed: DataFrame, watermark=None, ingested_at=None) -> DataFrame:

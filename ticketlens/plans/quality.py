@@ -10,10 +10,12 @@ Three suites count differently on purpose, because they serve different gates:
 Plus ``constraint_violation_rows``, which lists each row breaking a declared
 constraint so a load can be gated and the rows inspected.
 
-History rules need events in ticket order. One window pass per ordering
-numbers the events of each ticket and looks one event back; everything else
-is map-side aggregation and joins against de-duplicated key sets, so no
-group of events is ever collected into a single value.
+History rules need events in ticket order. One ordered scan per ordering
+(``operators.neighbours.with_previous``) numbers the events of each ticket
+and looks one event back, splitting a ticket with very many events across
+tasks; everything else is map-side aggregation and joins against
+de-duplicated key sets, so no group of events is ever collected into a
+single value or a single task.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticketlens.operators.neighbours import with_previous
 from ticketlens.plans.marts import daily_operations, fct_ticket_status_events, fct_tickets
 from ticketlens.schemas import (
     EXTRACT_TABLES,
@@ -173,11 +176,9 @@ def _history_by_ticket_file_order(history: DataFrame) -> DataFrame:
     resolved, 4 with closed, 5 events), whether the events follow it, so the
     path check needs no collected list.
     """
-    w = Window.partitionBy("ticket_id").orderBy(F.col("sequence").asc_nulls_first(), F.col(FILE_ORDER))
-    e = history.select(
-        "ticket_id", "status", "sequence", "changed_at", FILE_ORDER,
-        F.row_number().over(w).alias("_pos"),
-        F.lag("changed_at").over(w).alias("_prev_changed"))
+    e = with_previous(history.select("ticket_id", "status", "sequence", "changed_at", FILE_ORDER),
+                      ["ticket_id"], ["sequence", FILE_ORDER], ["changed_at"]) \
+        .withColumnRenamed("_prev_changed_at", "_prev_changed")
     path_3 = LIFECYCLE_PATH[:3]
     paths = {
         "p3": path_3,
@@ -296,15 +297,12 @@ TRANSITIONS = {"new": "assigned", "assigned": "in_progress", "in_progress": "res
 
 def _history_in_check_order(history: DataFrame) -> DataFrame:
     """Events numbered per ticket by (sequence, changed_at nulls first, status_event_id), with the previous event."""
-    w = Window.partitionBy("ticket_id").orderBy(
-        F.col("sequence").asc_nulls_first(), F.col("changed_at").asc_nulls_first(),
-        F.col("status_event_id").asc_nulls_first())
-    return history.select(
-        "ticket_id", "status", "sequence", "changed_at",
-        F.row_number().over(w).alias("_pos"),
-        F.lag("sequence").over(w).alias("_prev_seq"),
-        F.lag("changed_at").over(w).alias("_prev_changed"),
-        F.lag("status").over(w).alias("_prev_status"))
+    e = with_previous(history.select("ticket_id", "status", "sequence", "changed_at", "status_event_id"),
+                      ["ticket_id"], ["sequence", "changed_at", "status_event_id"],
+                      ["sequence", "changed_at", "status"])
+    return e.select("ticket_id", "status", "sequence", "changed_at", "_pos",
+                    F.col("_prev_sequence").alias("_prev_seq"), F.col("_prev_changed_at").alias("_prev_changed"),
+                    "_prev_status")
 
 
 def history_checks(tickets: DataFrame, history: DataFrame) -> DataFrame:

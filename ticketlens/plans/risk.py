@@ -81,8 +81,18 @@ def score_open_tickets(model: PipelineModel, tickets: DataFrame) -> DataFrame:
 
 
 def breach_risk_model(tickets: DataFrame, cutoff: str = CUTOFF) -> tuple[DataFrame, float | None]:
-    model, auc = fit_breach_model(tickets, cutoff)
-    return score_open_tickets(model, tickets), auc
+    """Fit, evaluate on held-out tickets and score open ones.
+
+    The current tickets feed training, evaluation and scoring: they are
+    kept in executor memory (spilling to disk) for the length of the job
+    instead of re-merging the ticket table and the feed for each pass.
+    """
+    kept = tickets.persist(StorageLevel.MEMORY_AND_DISK)
+    model, auc = fit_breach_model(kept, cutoff)
+    scores = score_open_tickets(model, kept).persist(StorageLevel.MEMORY_AND_DISK)
+    scores.count()
+    kept.unpersist()
+    return scores, auc
 
 
 def breach_risk_model_job(spark, folder, work_dir=None):

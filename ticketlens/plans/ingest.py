@@ -159,7 +159,9 @@ def _accepted(feed: DataFrame, watermark) -> DataFrame:
 
 def _change_flags(accepted: DataFrame) -> DataFrame:
     """Per staged row: is it the first of its (batch, ticket) key, and does it change the previous version?"""
-    scanned = with_previous(accepted, ["batch_id", "ticket_id"], ["line_no"], ["record_checksum"])
+    # Only the key, line, time and checksum take part in the ordered scan; payloads stay out of it.
+    slim = accepted.select("batch_id", "ticket_id", "line_no", "updated_at", "record_checksum")
+    scanned = with_previous(slim, ["batch_id", "ticket_id"], ["line_no"], ["record_checksum"])
     return scanned.withColumn("_insert", F.col("_pos") == 1) \
         .withColumn("_update", (F.col("_pos") > 1) & (F.col("_prev_record_checksum") != F.col("record_checksum")))
 
@@ -290,7 +292,8 @@ def replay_in_order(feed: DataFrame, classified: DataFrame | None = None) -> tup
     accepted = (valid.select("batch_id", "line_no", *typed_ticket_columns(valid))
                 .join(marks.select("batch_id", "watermark_before"), "batch_id")
                 .filter(F.col("watermark_before").isNull() | (F.col("updated_at") > F.col("watermark_before"))))
-    flags = _change_flags(with_checksum(accepted))
+    accepted = with_checksum(accepted)
+    flags = _change_flags(accepted)
     counts = flags.groupBy("batch_id").agg(
         F.count_if("_insert").alias("_ins"), F.count_if("_update").alias("_upd"),
         F.max("updated_at").alias("_accepted_newest"))
@@ -302,7 +305,7 @@ def replay_in_order(feed: DataFrame, classified: DataFrame | None = None) -> tup
         F.col("quarantined_count").cast("int").alias("quarantined_count"),
         "watermark_before",
         F.greatest("watermark_before", "_accepted_newest").alias("watermark_after")))
-    staging = flags.groupBy("batch_id", "ticket_id").agg(
+    staging = accepted.groupBy("batch_id", "ticket_id").agg(
         F.max_by(F.struct(F.col("updated_at").alias("source_updated_at"), "record_checksum", "payload"),
                  "line_no").alias("_v")) \
         .select("batch_id", "ticket_id", "_v.source_updated_at", "_v.record_checksum", "_v.payload")

@@ -93,3 +93,21 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], previous: li
         (F.col("_offset") + F.col("_local_pos")).alias("_pos"),
         *[F.when(at_edge, F.col("_prev_last")[c]).otherwise(F.col(f"_local_prev_{c}")).alias(f"_prev_{c}")
           for c in previous])
+
+
+def with_max_before(df: DataFrame, keys: list[str], order: list[str], value: str, alias: str = "_max_before",
+                    partitions: int | None = None) -> DataFrame:
+    """``df`` plus ``alias``: the greatest ``value`` over the earlier rows of the same key (null for the first).
+
+    Rows are ordered by ``order`` ascending with nulls first; rows equal in
+    keys and order must not be relied on to see each other.
+    """
+    ranged = _ranged(df, keys, order, partitions)
+    local = (Window.partitionBy("_seg", *keys).orderBy(*_sorted(order))
+             .rowsBetween(Window.unboundedPreceding, -1))
+    rows = ranged.withColumn("_local_max", F.max(value).over(local))
+    segments = ranged.groupBy("_seg", *keys).agg(F.max(value).alias("_seg_max"))
+    by_key = Window.partitionBy(*keys).orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)
+    segments = segments.select("_seg", *keys, F.max("_seg_max").over(by_key).alias("_earlier_max"))
+    joined = _join_segments(rows, segments, keys)
+    return joined.select(*df.columns, F.greatest("_earlier_max", "_local_max").alias(alias))

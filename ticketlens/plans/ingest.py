@@ -425,10 +425,11 @@ def incremental_ticket_ingest(spark: SparkSession, batch_rows: DataFrame, batch_
                 "ticket_id", F.col("record_checksum").alias("_stored"), F.col("ingested_at").alias("_first"))
         else:
             stored = spark.createDataFrame([], "ticket_id string, _stored string, _first timestamp")
-        w = Window.partitionBy("ticket_id").orderBy("line_no")
-        flags = (accepted.join(stored, "ticket_id", "left")
-                 .withColumn("_prev", F.coalesce(F.lag("record_checksum").over(w), F.col("_stored")))
-                 .withColumn("_is_new", F.col("_stored").isNull() & F.lag("record_checksum").over(w).isNull()))
+        scanned = with_previous(accepted, ["ticket_id"], ["line_no"], ["record_checksum"])
+        flags = (scanned.join(stored, "ticket_id", "left")
+                 .withColumn("_prev", F.when(F.col("_pos") == 1, F.col("_stored"))
+                             .otherwise(F.col("_prev_record_checksum")))
+                 .withColumn("_is_new", F.col("_stored").isNull() & (F.col("_pos") == 1)))
         counts = flags.agg(
             F.count_if("_is_new").alias("ins"),
             F.count_if(F.col("_prev").isNotNull() & (F.col("_prev") != F.col("record_checksum"))).alias("upd"),

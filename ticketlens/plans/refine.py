@@ -16,11 +16,12 @@ All reductions "one row per key" use map-side partial aggregation
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlens.functions.rules import instant_lit
 from ticketlens.operators.dedup import newest_first, pick_per_key
+from ticketlens.operators.neighbours import with_max_before, with_next
 from ticketlens.plans.ingest import batch_hour, with_parsed_times
 from ticketlens.plans.marts import gold_priority_metrics
 from ticketlens.schemas import INTEGER_COLUMNS, TICKET_COLUMNS, TIMESTAMP_COLUMNS
@@ -194,13 +195,13 @@ def scd2_versions(snapshots: DataFrame) -> DataFrame:
     earlier snapshots of the ticket"; ``valid_to`` is the next version's
     ``valid_from``.
     """
-    order = Window.partitionBy("ticket_id").orderBy("_snap", "_hour", "_batch")
-    before = F.max("updated_at").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    opened = snapshots.withColumn("_before", before) \
+    # Both per-ticket scans split a ticket with very many snapshots across tasks.
+    opened = with_max_before(snapshots, ["ticket_id"], ["_snap", "_hour", "_batch"], "updated_at", "_before") \
         .filter(F.col("_before").isNull() | (F.col("updated_at") > F.col("_before")))
-    nxt = Window.partitionBy("ticket_id").orderBy("updated_at")
-    return opened.select("ticket_id", F.col("updated_at").alias("valid_from"),
-                         F.lead("updated_at").over(nxt).alias("valid_to"), *SCD2_COLUMNS)
+    versions = with_next(opened.select("ticket_id", "updated_at", *SCD2_COLUMNS), "ticket_id", ["updated_at"],
+                         "updated_at", "_valid_to")
+    return versions.select("ticket_id", F.col("updated_at").alias("valid_from"),
+                           F.when(F.col("_valid_to_exists"), F.col("_valid_to")).alias("valid_to"), *SCD2_COLUMNS)
 
 
 def ticket_scd2_snapshot(tickets: DataFrame, feed: DataFrame) -> DataFrame:

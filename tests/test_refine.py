@@ -160,3 +160,20 @@ def test_medallion_refresh_in_two_deliveries_equals_one(spark, sample_dir, work_
     split = refine.ticket_medallion_refresh(spark, tickets, feed.filter(F.col("batch_id") > cut), f"{work_dir}/two")
     whole = refine.ticket_medallion_refresh(spark, tickets, feed, f"{work_dir}/one")
     assert sorted(split.collect()) == sorted(whole.collect())
+
+
+def test_rewritten_partition_replaces_its_rows(spark, work_dir):
+    from ticketlens.sources.versioned import append_partitions, read_latest_partitions
+    # Made-up rows; batch names hold characters that are escaped in folder names, and one is null.
+    schema = "batch string, line_no bigint, note string"
+    first = spark.createDataFrame([("a:1/x", 1, "old"), ("a:1/x", 2, "old"), ("b %2", 1, "kept"),
+                                   (None, 1, "old null")], schema)
+    _, values = append_partitions(spark, first, work_dir, "batch")
+    assert values == sorted(["a:1/x", "b %2", "__HIVE_DEFAULT_PARTITION__"])
+    again = spark.createDataFrame([("a:1/x", 7, "new"), (None, 3, "new null")], schema)
+    _, values = append_partitions(spark, again, work_dir, "batch")
+    assert values == sorted(["a:1/x", "__HIVE_DEFAULT_PARTITION__"])
+    got = {(r["batch"], r["line_no"], r["note"]) for r in read_latest_partitions(spark, work_dir, "batch").collect()}
+    assert got == {("a:1/x", 7, "new"), ("b %2", 1, "kept"), (None, 3, "new null")}
+    empty = spark.createDataFrame([], schema)
+    assert append_partitions(spark, empty, f"{work_dir}/empty", "batch")[1] == []

@@ -76,3 +76,22 @@ def test_latest_status_stream_matches_python(spark, sample_dir, work_dir):
     assert rows == {t: (s, q, c, counts[t]) for t, (_, s, q, c) in best.items()}
     again = status.stream_latest_ticket_status(spark, f"{work_dir}/in/*", f"{work_dir}/out", f"{work_dir}/ckpt")
     assert sorted(again.collect()) == sorted(got.collect())
+
+
+def test_silver_merge_rewrites_only_touched_buckets(spark, sample_dir, work_dir):
+    from ticketlens.sources.versioned import commits
+    feed = read_table(spark, sample_dir, "ticket_feed")
+    lake = f"{work_dir}/lake"
+    silver.merge_batch(spark, feed, 0, lake, buckets=16)
+    first = {r["ticket_id"]: r for r in silver.read_current_tickets(spark, lake).collect()}
+    # A made-up newer version of one ticket, delivered alone in the next micro-batch.
+    one = sorted(first)[0]
+    newer = feed.filter(F.col("ticket_id") == one).limit(1) \
+        .withColumn("updated_at", F.lit("2030-01-01T00:00:00Z")).withColumn("status", F.lit("Closed"))
+    silver.merge_batch(spark, newer, 1, lake, buckets=16)
+    log = commits(spark, lake + "/current").orderBy("version").collect()
+    assert len(log[0]["partitions"]) > 1 and len(log[1]["partitions"]) == 1
+    second = {r["ticket_id"]: r for r in silver.read_current_tickets(spark, lake).collect()}
+    assert second.keys() == first.keys()
+    assert second[one]["status"] == "Closed"
+    assert all(second[t] == first[t] for t in first if t != one)

@@ -15,12 +15,15 @@ from __future__ import annotations
 
 import uuid
 from datetime import datetime, timezone
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 COMMITS = "_commits"
+# Folder name Spark gives a null partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 COMMIT_SCHEMA = "version string, path string, kind string, committed_at timestamp, partitions array<string>"
 
 
@@ -100,23 +103,48 @@ def latest_commit_time(spark: SparkSession, root: str):
     return log.agg(F.max("committed_at")).first()[0]
 
 
-def append_partitions(spark: SparkSession, df: DataFrame, root: str, partition_col: str) -> tuple[str, list[str]]:
+def append_partitions(spark: SparkSession, df: DataFrame, root: str, partition_col: str,
+                      tag: str = "") -> tuple[str, list[str]]:
     """Add ``df`` partitioned by ``partition_col``; each value written replaces its earlier rows.
 
     Readers (``read_latest_partitions``) take, per partition value, the
     newest committed part that holds it. Earlier parts stay on disk untouched.
     The commit row lists the values written (one per batch: metadata, not
-    data). Returns the part's folder and those values.
+    data). ``tag`` prefixes the version name as in ``write_version``. Returns
+    the part's folder and those values.
     """
-    version = _new_version()
+    version = _new_version(tag)
     path = f"{root}/part={version}"
-    # One task per partition value: each value becomes one file, written in parallel.
-    df.repartition(partition_col).write.mode("errorifexists").partitionBy(partition_col).parquet(path)
-    values = sorted(r[0] for r in df.select(partition_col).distinct().collect())
-    _commit(spark, root, version, path, "partitions", [str(v) for v in values])
+    # Written straight from the input splits, without a shuffle: landed rows
+    # arrive grouped by partition value, so each task writes few files, and a
+    # value holding a large share of the rows is spread over many tasks.
+    df.write.mode("errorifexists").partitionBy(partition_col).parquet(path)
+    values = partition_values(spark, path, partition_col)
+    _commit(spark, root, version, path, "partitions", values)
     return path, values
 
 
+def partition_values(spark: SparkSession, path: str, partition_col: str) -> list[str]:
+    """Values of ``partition_col`` in the partitioned folder ``path``, read from its file listing.
+
+    Only folder names are listed; no data file is opened. A null value reads
+    as Hive's default partition name.
+    """
+    try:
+        files = spark.read.parquet(path).inputFiles()
+    except AnalysisException:
+        return []  # nothing but the success marker: no rows were written
+    marker = f"/{partition_col}="
+    values = set()
+    for file in files:
+        start = file.rfind(marker)
+        if start >= 0:
+            value = file[start + len(marker):].split("/", 1)[0]
+            # File names come as URIs over Spark's escaped folder names: undo both.
+            values.add(unquote(unquote(value)))
+    return sorted(values)
+
+
 def committed_partition_values(spark: SparkSession, root: str) -> set[str]:
     """Every partition value held by a committed part of the table at ``root``."""
     log = commits(spark, root)
@@ -131,13 +159,18 @@ def read_latest_partitions(spark: SparkSession, root: str, partition_col: str) -
     log = commits(spark, root)
     if log is None:
         return None
-    paths = [r["path"] for r in log.filter(F.col("kind") == "partitions").select("path").collect()]
+    parts = log.filter(F.col("kind") == "partitions")
+    paths = [r["path"] for r in parts.select("path").collect()]
     if not paths:
         return None
     rows = (spark.read.option("basePath", root).parquet(*paths)
             .withColumn("_part", F.regexp_extract(F.col("_metadata.file_path"), r"/part=([^/]+)/", 1)))
-    newest = rows.groupBy(partition_col).agg(F.max("_part").alias("_part"))
-    return rows.join(newest, [partition_col, "_part"], "left_semi").drop("_part", "part")
+    # The newest part per value comes from the commit rows (one per batch), not from the data.
+    newest = (parts.select(F.col("version").alias("_part"), F.explode("partitions").alias("_value"))
+              .groupBy("_value").agg(F.max("_part").alias("_newest")))
+    value = F.coalesce(F.col(partition_col).cast("string"), F.lit(NULL_PARTITION))
+    keep = (value == F.col("_value")) & (F.col("_part") == F.col("_newest"))
+    return rows.join(newest, keep, "left_semi").drop("_part", "part")
 
 
 def committed_tags(spark: SparkSession, root: str, prefix: str) -> set[str]:

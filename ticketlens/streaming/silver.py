@@ -2,10 +2,15 @@
 
 Each micro-batch is split by the silver rules: rejects go to quarantine with
 their rule, clean rows merge into the current table keyed by ticket_id
-(newest update wins; ties: earlier batch hour, then lower line number). The
-merge commits a new version of the table tagged with the micro-batch id, so
-a replayed micro-batch (after a crash between write and checkpoint) sees its
-tag and does nothing: the result is the same whatever the batch boundaries.
+(newest update wins; ties: earlier batch hour, then lower line number).
+
+The current table is split into a fixed number of buckets by a hash of
+ticket_id, one folder per bucket. A micro-batch reads and rewrites only the
+buckets its tickets fall in, so its cost follows the batch, not the table.
+The rewritten buckets are committed as one part tagged with the micro-batch
+id; readers take the newest committed part of every bucket. A replayed
+micro-batch (after a crash between write and checkpoint) sees its tag and
+does nothing: the result is the same whatever the batch boundaries.
 """
 
 from __future__ import annotations
@@ -17,15 +22,37 @@ from ticketlens.operators.dedup import newest_first, pick_per_key
 from ticketlens.plans.ingest import batch_hour
 from ticketlens.plans.refine import silver_split
 from ticketlens.schemas import TICKET_COLUMNS, TICKET_FEED
-from ticketlens.sources.versioned import append_part, committed_tags, read_current, write_version
+from ticketlens.sources.versioned import (
+    append_part,
+    append_partitions,
+    committed_tags,
+    read_current,
+    read_latest_partitions,
+)
+
+# Buckets of the current table. Fixed for the life of a table; choose about
+# one bucket per gigabyte of the table expected at full size.
+BUCKETS = 256
+BUCKET = "_bucket"
 
 
 def _tag(batch_id: int) -> str:
     return f"b{batch_id:012d}-"
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, lake: str) -> None:
-    """Apply one micro-batch: quarantine rejects, merge clean rows into ``lake``/current."""
+def _bucket_of(buckets: int):
+    # xxhash64 is stable across runs and Spark versions, so a ticket keeps its bucket.
+    return F.pmod(F.xxhash64("ticket_id"), F.lit(buckets)).cast("int")
+
+
+def read_current_tickets(spark: SparkSession, lake: str) -> DataFrame | None:
+    """The current ticket table at ``lake``: the newest committed rows of every bucket."""
+    current = read_latest_partitions(spark, f"{lake}/current", BUCKET)
+    return None if current is None else current.select(*TICKET_COLUMNS)
+
+
+def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, lake: str, buckets: int = BUCKETS) -> None:
+    """Apply one micro-batch: quarantine rejects, merge clean rows into the touched buckets of ``lake``/current."""
     tag = _tag(batch_id)
     if committed_tags(spark, f"{lake}/current", tag):
         return
@@ -33,17 +60,26 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, lake: str)
     rejects = split.filter(F.col("_rule").isNotNull()).withColumnRenamed("_rule", "rule_name") \
         .withColumn("stream_batch_id", F.lit(batch_id))
     append_part(spark, rejects, f"{lake}/quarantine", tag)
-    clean = split.filter(F.col("_rule").isNull()).drop("_rule")
-    previous = read_current(spark, f"{lake}/current")
-    rows = clean if previous is None else previous.select(*clean.columns).unionByName(clean)
-    merged = pick_per_key(rows, ["ticket_id"], [newest_first("updated_at"), batch_hour(), F.col("batch_id"),
-                                                 F.col("line_no")])
-    write_version(spark, merged, f"{lake}/current", tag=tag)
+    clean = split.filter(F.col("_rule").isNull()).drop("_rule").withColumn(BUCKET, _bucket_of(buckets))
+    # At most ``buckets`` small integers reach the driver.
+    touched = sorted(r[0] for r in clean.select(BUCKET).distinct().collect())
+    if touched:
+        previous = read_latest_partitions(spark, f"{lake}/current", BUCKET)
+        rows = clean
+        if previous is not None:
+            # A filter on the partition column: only the touched bucket folders are read.
+            kept = previous.filter(F.col(BUCKET).isin(touched)).withColumn(BUCKET, F.col(BUCKET).cast("int"))
+            rows = kept.select(*clean.columns).unionByName(clean)
+        merged = pick_per_key(rows, ["ticket_id"], [newest_first("updated_at"), batch_hour(), F.col("batch_id"),
+                                                     F.col("line_no")])
+        # Merged rows hold each ticket once, so buckets are even; one task writes each bucket's file.
+        append_partitions(spark, merged.repartition(BUCKET), f"{lake}/current", BUCKET, tag=tag)
     split.unpersist()
 
 
 def stream_silver_refine(spark: SparkSession, source: str, lake: str, checkpoint: str,
-                         max_files_per_trigger: int | None = None, file_glob: str | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None, file_glob: str | None = None,
+                         buckets: int = BUCKETS) -> DataFrame:
     """Run the refinement stream over everything available and return the current tickets."""
     reader = spark.readStream.schema(TICKET_FEED)
     if max_files_per_trigger:
@@ -51,10 +87,10 @@ def stream_silver_refine(spark: SparkSession, source: str, lake: str, checkpoint
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     query = (reader.parquet(source).writeStream
-             .foreachBatch(lambda df, batch_id: merge_batch(spark, df, batch_id, lake))
+             .foreachBatch(lambda df, batch_id: merge_batch(spark, df, batch_id, lake, buckets))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    return read_current(spark, f"{lake}/current").select(*TICKET_COLUMNS)
+    return read_current_tickets(spark, lake)
 
 
 def quarantined(spark: SparkSession, lake: str) -> DataFrame | None:

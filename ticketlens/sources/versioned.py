@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import uuid
 from datetime import datetime, timezone
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,48 +102,31 @@ def latest_commit_time(spark: SparkSession, root: str):
     return log.agg(F.max("committed_at")).first()[0]
 
 
-def append_partitions(spark: SparkSession, df: DataFrame, root: str, partition_col: str,
-                      tag: str = "") -> tuple[str, list[str]]:
+def append_partitions(spark: SparkSession, df: DataFrame, root: str, partition_col: str, tag: str = "",
+                      values: list[str] | None = None) -> tuple[str, list[str]]:
     """Add ``df`` partitioned by ``partition_col``; each value written replaces its earlier rows.
 
     Readers (``read_latest_partitions``) take, per partition value, the
     newest committed part that holds it. Earlier parts stay on disk untouched.
     The commit row lists the values written (one per batch: metadata, not
-    data). ``tag`` prefixes the version name as in ``write_version``. Returns
-    the part's folder and those values.
+    data); pass ``values`` when the caller knows them, otherwise they are
+    taken from the partition column alone. ``tag`` prefixes the version name
+    as in ``write_version``. Returns the part's folder and those values.
     """
     version = _new_version(tag)
     path = f"{root}/part={version}"
-    # Written straight from the input splits, without a shuffle: landed rows
-    # arrive grouped by partition value, so each task writes few files, and a
-    # value holding a large share of the rows is spread over many tasks.
-    df.write.mode("errorifexists").partitionBy(partition_col).parquet(path)
-    values = partition_values(spark, path, partition_col)
+    # Rebalance by the partition column: rows of a value meet in one task, so a
+    # typical value becomes one file, while adaptive execution splits a value
+    # holding a large share of the rows over several tasks and merges tiny ones.
+    df.hint("rebalance", partition_col).write.mode("errorifexists").partitionBy(partition_col).parquet(path)
+    if values is None:
+        values = [NULL_PARTITION if r[0] is None else str(r[0])
+                  for r in df.select(partition_col).distinct().collect()]
+    values = sorted(values)
     _commit(spark, root, version, path, "partitions", values)
     return path, values
 
 
-def partition_values(spark: SparkSession, path: str, partition_col: str) -> list[str]:
-    """Values of ``partition_col`` in the partitioned folder ``path``, read from its file listing.
-
-    Only folder names are listed; no data file is opened. A null value reads
-    as Hive's default partition name.
-    """
-    try:
-        files = spark.read.parquet(path).inputFiles()
-    except AnalysisException:
-        return []  # nothing but the success marker: no rows were written
-    marker = f"/{partition_col}="
-    values = set()
-    for file in files:
-        start = file.rfind(marker)
-        if start >= 0:
-            value = file[start + len(marker):].split("/", 1)[0]
-            # File names come as URIs over Spark's escaped folder names: undo both.
-            values.add(unquote(unquote(value)))
-    return sorted(values)
-
-
 def committed_partition_values(spark: SparkSession, root: str) -> set[str]:
     """Every partition value held by a committed part of the table at ``root``."""
     log = commits(spark, root)

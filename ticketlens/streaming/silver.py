@@ -72,8 +72,8 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, lake: str,
             rows = kept.select(*clean.columns).unionByName(clean)
         merged = pick_per_key(rows, ["ticket_id"], [newest_first("updated_at"), batch_hour(), F.col("batch_id"),
                                                      F.col("line_no")])
-        # Merged rows hold each ticket once, so buckets are even; one task writes each bucket's file.
-        append_partitions(spark, merged.repartition(BUCKET), f"{lake}/current", BUCKET, tag=tag)
+        # Merged rows hold each ticket once, so buckets are even: one file per touched bucket.
+        append_partitions(spark, merged, f"{lake}/current", BUCKET, tag=tag, values=[str(b) for b in touched])
     split.unpersist()
 
 

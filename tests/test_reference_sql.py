@@ -32,6 +32,7 @@ CASES = [
     (analytics.sla_breach_by_hour_job, analytics.SLA_BREACH_BY_HOUR_SQL),
     (analytics.agent_workload_job, analytics.AGENT_WORKLOAD_SQL),
     (analytics.reopen_drivers_job, analytics.REOPEN_DRIVERS_SQL),
+    (analytics.satisfaction_drivers_job, analytics.SATISFACTION_DRIVERS_SQL),
     (quality.key_duplicate_profile_job, quality.KEY_DUPLICATE_PROFILE_SQL),
     (quality.null_profile_job, quality.NULL_PROFILE_SQL),
     (quality.lookup_reference_failures_job, quality.LOOKUP_REFERENCE_FAILURES_SQL),

@@ -627,6 +627,51 @@ FROM tickets WHERE resolved_at IS NOT NULL GROUP BY 1, 2, 3
 """
 
 
+# Resolution-time bands: (label, upper bound in minutes, exclusive), shortest first.
+RESOLUTION_BANDS = [("under_4h", 240), ("4h_to_1d", 1440), ("1d_to_3d", 4320), ("3d_to_7d", 10080)]
+LONGEST_BAND = "over_7d"
+UNKNOWN_BAND = "unknown"
+
+
+def resolution_band(minutes: str = "resolution_minutes") -> F.Column:
+    """Band of a resolution time; a missing or negative time is ``unknown``."""
+    m = F.col(minutes)
+    band = F.when(m.isNull() | (m < 0), F.lit(UNKNOWN_BAND))
+    for label, upper in RESOLUTION_BANDS:
+        band = band.when(m < upper, F.lit(label))
+    return band.otherwise(F.lit(LONGEST_BAND))
+
+
+def satisfaction_drivers(tickets: DataFrame) -> DataFrame:
+    """Satisfaction of resolved tickets per resolution band, priority and reopen state.
+
+    Only valid scores (1 to 5) count. Low scores are 1 or 2. Shows whether
+    slow resolutions or reopened tickets are what lowers satisfaction.
+    """
+    rated = tickets.filter(F.col("resolved_at").isNotNull() & F.col("satisfaction_score").between(1, 5))
+    low = F.count_if(F.col("satisfaction_score") <= 2)
+    return (rated.groupBy(resolution_band().alias("resolution_band"), F.col("priority"),
+                          F.coalesce(F.col("reopened_count") > 0, F.lit(False)).alias("reopened"))
+            .agg(F.count(F.lit(1)).alias("rated_tickets"),
+                 F.avg("satisfaction_score").alias("mean_satisfaction"),
+                 low.alias("low_scores"), rate(low, F.count(F.lit(1))).alias("low_score_share")))
+
+
+SATISFACTION_DRIVERS_SQL = """
+SELECT CASE WHEN resolution_minutes IS NULL OR resolution_minutes < 0 THEN 'unknown'
+            WHEN resolution_minutes < 240 THEN 'under_4h'
+            WHEN resolution_minutes < 1440 THEN '4h_to_1d'
+            WHEN resolution_minutes < 4320 THEN '1d_to_3d'
+            WHEN resolution_minutes < 10080 THEN '3d_to_7d'
+            ELSE 'over_7d' END AS resolution_band,
+       priority, coalesce(reopened_count > 0, false) AS reopened,
+       count(*) AS rated_tickets, avg(satisfaction_score) AS mean_satisfaction,
+       count(*) FILTER (WHERE satisfaction_score <= 2) AS low_scores,
+       (count(*) FILTER (WHERE satisfaction_score <= 2))::DOUBLE / count(*) AS low_score_share
+FROM tickets WHERE resolved_at IS NOT NULL AND satisfaction_score BETWEEN 1 AND 5 GROUP BY 1, 2, 3
+"""
+
+
 def first_response_by_channel_job(spark, folder):
     return first_response_by_channel(_tickets(spark, folder))
 
@@ -641,3 +686,7 @@ def agent_workload_job(spark, folder):
 
 def reopen_drivers_job(spark, folder):
     return reopen_drivers(_tickets(spark, folder))
+
+
+def satisfaction_drivers_job(spark, folder):
+    return satisfaction_drivers(_tickets(spark, folder))

@@ -268,11 +268,20 @@ def bronze_tag_batches_job(spark, folder, work_dir=None):
 
 
 def silver_tickets_job(spark, folder, work_dir=None):
-    """Write the silver rejects (with their rule) to a fresh table and return the clean rows."""
+    """Write the silver rejects (with their rule) and the clean rows to fresh tables; return the clean rows.
+
+    The feed is parsed once; the parsed rows are released once both tables
+    are written, and the result is read back from the silver table.
+    """
+    root = work_dir or new_work_dir(spark, "silver")
     split = silver_split(_feed(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
-    rejects = split.filter(F.col("_rule").isNotNull()).withColumnRenamed("_rule", "rule_name")
-    append_part(spark, rejects, f"{work_dir or new_work_dir(spark, 'silver')}/silver_rejects")
-    return split.filter(F.col("_rule").isNull()).drop("_rule")
+    try:
+        rejects = split.filter(F.col("_rule").isNotNull()).withColumnRenamed("_rule", "rule_name")
+        append_part(spark, rejects, f"{root}/silver_rejects")
+        path = write_version(spark, split.filter(F.col("_rule").isNull()).drop("_rule"), f"{root}/silver")
+    finally:
+        split.unpersist()
+    return spark.read.parquet(path)
 
 
 def latest_ticket_versions_job(spark, folder):

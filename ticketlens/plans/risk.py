@@ -96,13 +96,19 @@ def breach_risk_model(tickets: DataFrame, cutoff: str = CUTOFF) -> tuple[DataFra
 
 
 def breach_risk_model_job(spark, folder, work_dir=None):
-    """Fit on the current tickets, record the held-out AUC in a metrics table, return the open-ticket scores."""
+    """Fit on the current tickets; record the held-out AUC in a metrics table and the open-ticket
+    scores in a scores table, and return the scores from it."""
     from datetime import datetime, timezone
 
     from ticketlens.session import new_work_dir
-    from ticketlens.sources.versioned import append_part
+    from ticketlens.sources.versioned import append_part, write_version
+    root = work_dir or new_work_dir(spark, "breach-model")
     scores, auc = breach_risk_model(current_tickets(spark, folder))
+    try:
+        path = write_version(spark, scores, f"{root}/scores")
+    finally:
+        scores.unpersist()
     metrics = spark.createDataFrame([("held_out_auc", auc, CUTOFF, datetime.now(timezone.utc))],
                                     "metric string, value double, cutoff string, measured_at timestamp")
-    append_part(spark, metrics, f"{work_dir or new_work_dir(spark, 'breach-model')}/metrics")
-    return scores
+    append_part(spark, metrics, f"{root}/metrics")
+    return spark.read.parquet(path)

@@ -95,3 +95,15 @@ def test_silver_merge_rewrites_only_touched_buckets(spark, sample_dir, work_dir)
     assert second.keys() == first.keys()
     assert second[one]["status"] == "Closed"
     assert all(second[t] == first[t] for t in first if t != one)
+
+
+def test_silver_stream_compaction_keeps_rows_and_bounds_parts(spark, sample_dir, work_dir):
+    feed = read_table(spark, sample_dir, "ticket_feed")
+    _split(spark, feed, f"{work_dir}/in", 5, "batch_id")
+    got = silver.stream_silver_refine(spark, f"{work_dir}/in/*", f"{work_dir}/lake", f"{work_dir}/ckpt",
+                                      max_files_per_trigger=1, buckets=16, compact_every=2)
+    expected = refine.latest_ticket_versions(refine.silver_tickets(feed)).select(*TICKET_COLUMNS)
+    assert sorted(got.collect()) == sorted(expected.collect())
+    # Five micro-batches, compacted after the second and fourth: the base and one later part are read.
+    parts = {f.split("/part=")[1].split("/")[0] for f in got.inputFiles() if "/part=" in f}
+    assert len(parts) == 2 and any("base-" in p for p in parts)

@@ -127,34 +127,70 @@ def append_partitions(spark: SparkSession, df: DataFrame, root: str, partition_c
     return path, values
 
 
-def committed_partition_values(spark: SparkSession, root: str) -> set[str]:
-    """Every partition value held by a committed part of the table at ``root``."""
+def _live_parts(spark: SparkSession, root: str) -> DataFrame | None:
+    """Commit rows of the partitioned table at ``root`` that readers need: the newest base and later parts.
+
+    A base (written by ``compact_partitions``) holds the newest rows of every
+    value, so parts committed before it are never read again. Only the
+    commit rows' times and kinds reach the driver.
+    """
     log = commits(spark, root)
     if log is None:
+        return None
+    parts = log.filter(F.col("kind").isin("partitions", "base"))
+    order = sorted((r["committed_at"], r["version"], r["kind"]) for r in
+                   parts.select("committed_at", "version", "kind").collect())
+    bases = [i for i, (_, _, kind) in enumerate(order) if kind == "base"]
+    if bases:
+        parts = parts.filter(F.col("version").isin([version for _, version, _ in order[bases[-1]:]]))
+    return parts
+
+
+def committed_partition_values(spark: SparkSession, root: str) -> set[str]:
+    """Every partition value held by a committed part of the table at ``root``."""
+    parts = _live_parts(spark, root)
+    if parts is None:
         return set()
-    rows = log.filter(F.col("kind") == "partitions").select(F.explode("partitions")).distinct().collect()
+    rows = parts.select(F.explode("partitions")).distinct().collect()
     return {r[0] for r in rows}
 
 
 def read_latest_partitions(spark: SparkSession, root: str, partition_col: str) -> DataFrame | None:
     """Rows of the newest committed part for every value of ``partition_col``."""
-    log = commits(spark, root)
-    if log is None:
+    parts = _live_parts(spark, root)
+    if parts is None:
         return None
-    parts = log.filter(F.col("kind") == "partitions")
     paths = [r["path"] for r in parts.select("path").collect()]
     if not paths:
         return None
     rows = (spark.read.option("basePath", root).parquet(*paths)
             .withColumn("_part", F.regexp_extract(F.col("_metadata.file_path"), r"/part=([^/]+)/", 1)))
     # The newest part per value comes from the commit rows (one per batch), not from the data.
-    newest = (parts.select(F.col("version").alias("_part"), F.explode("partitions").alias("_value"))
-              .groupBy("_value").agg(F.max("_part").alias("_newest")))
+    newest = (parts.select("version", "committed_at", F.explode("partitions").alias("_value"))
+              .groupBy("_value").agg(F.max_by("version", F.struct("committed_at", "version")).alias("_newest")))
     value = F.coalesce(F.col(partition_col).cast("string"), F.lit(NULL_PARTITION))
     keep = (value == F.col("_value")) & (F.col("_part") == F.col("_newest"))
     return rows.join(newest, keep, "left_semi").drop("_part", "part")
 
 
+def compact_partitions(spark: SparkSession, root: str, partition_col: str, tag: str = "") -> str | None:
+    """Rewrite the newest rows of every value of the table at ``root`` as one base part; return its folder.
+
+    Readers then list only the base and the parts committed after it, so the
+    cost of reading stays bounded however many parts were appended. Earlier
+    parts stay on disk untouched; a retention job may remove them.
+    """
+    current = read_latest_partitions(spark, root, partition_col)
+    if current is None:
+        return None
+    values = sorted(committed_partition_values(spark, root))
+    version = _new_version(tag)
+    path = f"{root}/part={version}"
+    current.hint("rebalance", partition_col).write.mode("errorifexists").partitionBy(partition_col).parquet(path)
+    _commit(spark, root, version, path, "base", values)
+    return path
+
+
 def committed_tags(spark: SparkSession, root: str, prefix: str) -> set[str]:
     """Versions at ``root`` whose name starts with ``prefix``."""
     log = commits(spark, root)

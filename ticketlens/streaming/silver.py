@@ -8,7 +8,9 @@ The current table is split into a fixed number of buckets by a hash of
 ticket_id, one folder per bucket. A micro-batch reads and rewrites only the
 buckets its tickets fall in, so its cost follows the batch, not the table.
 The rewritten buckets are committed as one part tagged with the micro-batch
-id; readers take the newest committed part of every bucket. A replayed
+id; readers take the newest committed part of every bucket. Every
+``compact_every`` micro-batches the table is rewritten as one base part, so
+readers never list more than that many parts. A replayed
 micro-batch (after a crash between write and checkpoint) sees its tag and
 does nothing: the result is the same whatever the batch boundaries.
 """
@@ -26,6 +28,7 @@ from ticketlens.sources.versioned import (
     append_part,
     append_partitions,
     committed_tags,
+    compact_partitions,
     read_current,
     read_latest_partitions,
 )
@@ -34,6 +37,9 @@ from ticketlens.sources.versioned import (
 # one bucket per gigabyte of the table expected at full size.
 BUCKETS = 256
 BUCKET = "_bucket"
+# Every this many micro-batches the current table is compacted into one base
+# part, so readers list a bounded number of parts however long the stream runs.
+COMPACT_EVERY = 100
 
 
 def _tag(batch_id: int) -> str:
@@ -51,7 +57,8 @@ def read_current_tickets(spark: SparkSession, lake: str) -> DataFrame | None:
     return None if current is None else current.select(*TICKET_COLUMNS)
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, lake: str, buckets: int = BUCKETS) -> None:
+def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, lake: str, buckets: int = BUCKETS,
+                compact_every: int = COMPACT_EVERY) -> None:
     """Apply one micro-batch: quarantine rejects, merge clean rows into the touched buckets of ``lake``/current."""
     tag = _tag(batch_id)
     if committed_tags(spark, f"{lake}/current", tag):
@@ -75,11 +82,13 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, lake: str,
         # Merged rows hold each ticket once, so buckets are even: one file per touched bucket.
         append_partitions(spark, merged, f"{lake}/current", BUCKET, tag=tag, values=[str(b) for b in touched])
     split.unpersist()
+    if (batch_id + 1) % compact_every == 0:
+        compact_partitions(spark, f"{lake}/current", BUCKET, tag=f"{tag}base-")
 
 
 def stream_silver_refine(spark: SparkSession, source: str, lake: str, checkpoint: str,
                          max_files_per_trigger: int | None = None, file_glob: str | None = None,
-                         buckets: int = BUCKETS) -> DataFrame:
+                         buckets: int = BUCKETS, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Run the refinement stream over everything available and return the current tickets."""
     reader = spark.readStream.schema(TICKET_FEED)
     if max_files_per_trigger:
@@ -87,7 +96,7 @@ def stream_silver_refine(spark: SparkSession, source: str, lake: str, checkpoint
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     query = (reader.parquet(source).writeStream
-             .foreachBatch(lambda df, batch_id: merge_batch(spark, df, batch_id, lake, buckets))
+             .foreachBatch(lambda df, batch_id: merge_batch(spark, df, batch_id, lake, buckets, compact_every))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     return read_current_tickets(spark, lake)

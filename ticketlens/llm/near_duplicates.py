@@ -125,19 +125,23 @@ def search(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
         for g in np.unique(group[asked[100 * shared >= percent * (sizes[i] + sizes[asked] - shared)]]):
             group[group == g] = group[i]
 
+    def counted(columns: np.ndarray, first: int, last: int) -> np.ndarray:
+        """In how many of the lists ``columns`` each document from ``first`` up to ``last`` occurs, by merging them."""
+        if not len(columns):
+            return np.zeros(last - first, np.int64)
+        merged = np.concatenate([lists[heads[c]:heads[c + 1]] - c * m for c in columns])
+        return np.bincount(merged[(merged >= first) & (merged < last)] - first, minlength=last - first)
+
     def merge(i: int, first: int, mine: np.ndarray, least: int) -> None:
         mine = mine[np.argsort(heads[mine + 1] - heads[mine], kind="stable")]
         apart = max(0, least - 1 - least // 20)
         short, long = mine[:len(mine) - apart], mine[len(mine) - apart:]
-        merged = np.concatenate([lists[heads[c]:heads[c + 1]] - c * m for c in short])
-        counts = np.bincount(merged[(merged >= first) & (merged < i)] - first, minlength=i - first)
+        counts = counted(short, first, i)
         left = np.flatnonzero((counts >= least - apart) & (group[first:i] != group[i]))
-        while len(left):
-            # The likeliest of every group is looked up; a hit settles its whole group.
-            left = left[np.argsort(-counts[left], kind="stable")]
-            asked = left[np.unique(group[left + first], return_index=True)[1]]
-            join(i, asked + first, counts[asked] + probe(asked + first, long))
-            left = left[~np.isin(left, asked) & (group[left + first] != group[i])]
+        if 8 * len(left) * len(long) < (heads[long + 1] - heads[long]).sum():
+            join(i, left + first, counts[left] + probe(left + first, long))
+        elif len(left):  # so many candidates that merging the long lists too is cheaper than looking each up
+            join(i, left + first, counts[left] + counted(long, first, i)[left])
 
     for i in range(m):
         mine = column[ends[i] - sizes[i]:ends[i]]

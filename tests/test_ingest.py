@@ -101,9 +101,8 @@ def test_incremental_run_replay_is_a_no_op(spark, sample_dir, work_dir):
     assert again["inserted_count"] == 0 and again["updated_count"] == 0
     assert again["watermark_after"] == one["watermark_after"]
     runs = ingest.recent_runs(read_current(spark, f"{work_dir}/runs", ingest.RUN_COLUMNS)).collect()
-    # Each run leaves a "running" row and a final row.
-    assert len(runs) == 4
-    assert sorted(r["status"] for r in runs if r["status"] != "running") == sorted([one["status"], again["status"]])
+    assert len(runs) == 2
+    assert sorted(r["status"] for r in runs) == sorted([one["status"], again["status"]])
 
 
 def test_incremental_run_quarantines_reversed_times(spark, work_dir):

@@ -32,7 +32,7 @@ from pyspark.sql.types import (
 from ticketlens.functions.timestamps import iso_utc_text
 
 # Printable ASCII except the quote and the backslash needs no escaping.
-PLAIN_TEXT = r'^[ !#-\[\]-~]*$'
+PLAIN_TEXT = r'\A[ !#-\[\]-~]*\z'
 # JSON short escapes, by UTF-16 code unit (upper-case hex).
 SHORT_ESCAPES = {
     "0022": '\\"', "005C": "\\\\", "000A": "\\n", "000D": "\\r", "0009": "\\t", "0008": "\\b", "000C": "\\f",

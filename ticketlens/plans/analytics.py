@@ -243,7 +243,8 @@ def category_recurrence(tickets: DataFrame, subcategories: DataFrame, categories
     # The category dimension is a fixed lookup (tens of rows): broadcasting it
     # keeps the ticket side unshuffled.
     return (tickets.select("subcategory_id").join(F.broadcast(dim), "subcategory_id")
-            .groupBy("category_name").agg(F.count(F.lit(1)).alias("ticket_count")))
+            .groupBy("category_name").agg(F.count(F.lit(1)).alias("ticket_count"))
+            .orderBy(F.desc("ticket_count"), "category_name"))
 
 
 CATEGORY_RECURRENCE_SQL = """

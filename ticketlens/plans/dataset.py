@@ -225,7 +225,8 @@ def full_dataset_load(spark: SparkSession, tables: dict[str, DataFrame], warehou
     0. Otherwise each table, parents first, inserts the rows whose unique
     keys are new (the first row in file order wins), stamped with
     ``loaded_at``, and the extract's batch is recorded once in a load
-    ledger: loading the same extract again inserts nothing.
+    ledger. Loading the same extract again inserts nothing; a later
+    delivery of a known batch inserts its new keys.
     """
     loaded_at = loaded_at or datetime.now(timezone.utc)
     report = dataset_validation_report(tables).collect()
@@ -236,14 +237,14 @@ def full_dataset_load(spark: SparkSession, tables: dict[str, DataFrame], warehou
         batch = tables["tickets"].agg(F.min("generated_batch_id")).first()[0]
         ledger = read_current(spark, f"{warehouse}/sample_loads")
         already = ledger is not None and ledger.filter(F.col("generated_batch_id") == batch).limit(1).count() > 0
+        for name in EXTRACT_TABLES:
+            target = read_current(spark, f"{warehouse}/{name}")
+            keys = [[PRIMARY_KEYS[name]]] + EXTRA_UNIQUE_KEYS.get(name, [])
+            rows = _insertable(tables[name], target, keys)
+            rows = rows.select(*SCHEMAS[name].fieldNames()).withColumn("loaded_at", instant_lit(loaded_at))
+            path = append_part(spark, rows, f"{warehouse}/{name}")
+            inserted[name] = spark.read.parquet(path).count()
         if not already:
-            for name in EXTRACT_TABLES:
-                target = read_current(spark, f"{warehouse}/{name}")
-                keys = [[PRIMARY_KEYS[name]]] + EXTRA_UNIQUE_KEYS.get(name, [])
-                rows = _insertable(tables[name], target, keys)
-                rows = rows.select(*SCHEMAS[name].fieldNames()).withColumn("loaded_at", instant_lit(loaded_at))
-                path = append_part(spark, rows, f"{warehouse}/{name}")
-                inserted[name] = spark.read.parquet(path).count()
             append_part(spark, spark.createDataFrame(
                 [(str(uuid.uuid4()), batch, loaded_at)],
                 "load_id string, generated_batch_id string, loaded_at timestamp"), f"{warehouse}/sample_loads")

@@ -359,12 +359,12 @@ def _audit_row(spark, **values) -> DataFrame:
 
 
 def current_watermark(spark: SparkSession, state_dir: str, source_name: str = SOURCE_NAME):
-    """Watermark left by the latest finished run of ``source_name`` (None before the first)."""
+    """The newest watermark a finished run of ``source_name`` left (None before the first)."""
     runs = read_current(spark, f"{state_dir}/runs", RUN_COLUMNS)
     if runs is None:
         return None
     row = (runs.filter((F.col("source_name") == source_name) & F.col("status").isin("succeeded", "partial"))
-           .agg(F.max_by("watermark_after", "finished_at")).first())
+           .agg(F.max("watermark_after")).first())
     return row[0] if row else None
 
 
@@ -456,7 +456,7 @@ def incremental_ticket_ingest(spark: SparkSession, batch_rows: DataFrame, batch_
     except Exception as error:
         append_part(spark, _audit_row(spark, run_id=run_id, source_name=source_name, batch_id=batch_id,
                                       status="failed", watermark_before=before, started_at=started,
-                                      finished_at=datetime.now(timezone.utc), error_message=str(error)[:2000]),
+                                      finished_at=datetime.now(timezone.utc), error_message=str(error)),
                     f"{state_dir}/runs")
         raise
     append_part(spark, _audit_row(spark, **final), f"{state_dir}/runs")
@@ -466,8 +466,14 @@ def incremental_ticket_ingest(spark: SparkSession, batch_rows: DataFrame, batch_
 
 
 def recent_runs(runs: DataFrame, n: int = 20) -> DataFrame:
-    """The ``n`` most recent runs by start time, with status, counts and watermarks."""
-    return (runs.orderBy(F.col("started_at").desc(), F.col("finished_at").desc_nulls_last())
+    """The ``n`` most recent runs by start time, with status, counts and watermarks.
+
+    A run logs a row when it starts and one when it ends; the latter counts. Runs of one replay start
+    together and follow the hour of their batch, newest first.
+    """
+    last = (runs.groupBy("run_id").agg(F.max_by(F.struct(*runs.columns), F.coalesce("finished_at", F.lit(0).cast("timestamp"))).alias("r"))
+            .select("r.*"))
+    return (last.orderBy(F.col("started_at").desc(), F.substring_index("batch_id", "-", -1).desc(), F.col("batch_id").desc())
             .limit(n)
             .select("run_id", "batch_id", "status", "inserted_count", "updated_count", "quarantined_count",
                     "watermark_before", "watermark_after", "started_at", "finished_at"))

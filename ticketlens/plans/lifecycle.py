@@ -54,7 +54,7 @@ def enrich_tickets(tickets: DataFrame, sla_rules: DataFrame, customers: DataFram
     """
     rules = pick_per_key(sla_rules.select("priority", "target_hours", FILE_ORDER), ["priority"], [F.col(FILE_ORDER)])
     cust = pick_per_key(customers.select("customer_id", "customer_name", "business_unit", "region", FILE_ORDER),
-                        ["customer_id"], [F.col(FILE_ORDER)])
+                        ["customer_id"], [F.col(FILE_ORDER)]).hint("rebalance")  # lets a skewed join split its largest customer
     subs = pick_per_key(subcategories.select("subcategory_id", "subcategory_name", FILE_ORDER),
                         ["subcategory_id"], [F.col(FILE_ORDER)])
     urgency = F.create_map(*[F.lit(x) for kv in URGENCY_BY_PRIORITY.items() for x in kv])[F.col("priority")]

@@ -131,7 +131,7 @@ def ticket_reference_failures(tickets: DataFrame, teams: DataFrame, agents: Data
     t = (tickets
          .join(F.broadcast(_keys(teams, "team_id", "assigned_team_id")), "assigned_team_id", "left")
          .join(agent_team, "assigned_agent_id", "left")
-         .join(_keys(customers, "customer_id", "customer_id"), "customer_id", "left")
+         .join(_keys(customers, "customer_id", "customer_id").hint("rebalance"), "customer_id", "left")
          .join(F.broadcast(sub_cat), "subcategory_id", "left"))
     ok = (F.coalesce(F.col("assigned_team_id_found"), F.lit(False))
           & F.coalesce(F.col("_agent_team") == F.col("assigned_team_id"), F.lit(False))
@@ -368,7 +368,7 @@ def warehouse_checks(tables: dict[str, DataFrame]) -> DataFrame:
     orphan_subs = tables["subcategories"].join(tables["categories"].select("category_id").distinct(),
                                                "category_id", "left_anti") \
         .agg(F.count(F.lit(1)).alias("orphan_subcategories"))
-    orphan_tickets = t.select("customer_id").join(tables["customers"].select("customer_id").distinct(),
+    orphan_tickets = t.select("customer_id").join(tables["customers"].select("customer_id").distinct().hint("rebalance"),
                                                   "customer_id", "left_anti") \
         .agg(F.count(F.lit(1)).alias("orphan_tickets"))
     a = agents.select(F.col("agent_id").alias("_agent_id"), F.col("team_id").alias("_agent_team"))
@@ -532,7 +532,7 @@ def constraint_violation_rows(tables: dict[str, DataFrame]) -> DataFrame:
         for child, col, parent, pcol in RELATIONSHIPS:
             if child != name:
                 continue
-            parents = tables[parent].select(F.col(pcol).alias(col)).distinct()
+            parents = tables[parent].select(F.col(pcol).alias(col)).distinct().hint("rebalance")  # splits a hot key
             orphans = df.filter(F.col(col).isNotNull()).join(parents, col, "left_anti")
             out.append(emit(name, orphans, F.lit(f"relationship_{col}")))
     return _union(out)

@@ -68,7 +68,7 @@ def daily_backlog_trend(current: DataFrame, start: str = "2023-01-01", end: str
     resolved_day = F.to_date("resolved_at")
     events = current.select(F.explode(F.array_compact(F.array(
         F.struct(created_day.alias("day"), F.lit(1).alias("delta"), F.lit(1).alias("c"), F.lit(0).alias("r")),
-        F.when(F.col("resolved_at").isNotNull(),
+        F.when(F.col("created_at").isNotNull() & F.col("resolved_at").isNotNull(),
                F.struct(F.greatest(created_day, resolved_day).alias("day"), F.lit(-1).alias("delta"),
                         F.lit(0).alias("c"), F.lit(0).alias("r"))),
         F.when(F.col("resolved_at").isNotNull(),

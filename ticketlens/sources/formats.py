@@ -50,7 +50,7 @@ def read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def _is_array_file(spark: SparkSession, path: str) -> bool:
-    first = spark.read.text(path).limit(1).collect()
+    first = spark.read.text(path).where(F.trim("value") != "").limit(1).collect()
     return bool(first) and first[0]["value"].lstrip().startswith("[")
 
 

@@ -34,3 +34,11 @@ def read_table(spark: SparkSession, folder: str, name: str, file_order: bool = F
 def read_extract(spark: SparkSession, folder: str, file_order: bool = False) -> dict[str, DataFrame]:
     """The eight extract tables as a name -> DataFrame mapping."""
     return {name: read_table(spark, folder, name, file_order) for name in EXTRACT_TABLES}
+
+
+def stream_source(folder: str, name: str) -> str:
+    """The path from which a stream reads table ``name``: one file or a folder of files.
+
+    A stream lists its source as a directory; the braces make a pattern of the path, which also matches a single file.
+    """
+    return f"{folder}/{{{name}.parquet}}"

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlens.schemas import EVENT_LANDING
+from ticketlens.sources.tables import stream_source
 
 
 def landed(messages: DataFrame) -> DataFrame:
@@ -39,8 +40,7 @@ def event_stream_landing(spark: SparkSession, source: str, sink: str, checkpoint
 def event_stream_landing_job(spark, folder, work_dir=None):
     from ticketlens.session import new_work_dir
     work = work_dir or new_work_dir(spark, "landing")
-    return event_stream_landing(spark, folder, f"{work}/landing", f"{work}/checkpoint",
-        file_glob="event_landing.parquet")
+    return event_stream_landing(spark, stream_source(folder, "event_landing"), f"{work}/landing", f"{work}/checkpoint")
 
 
 def append_with_new_columns_job(spark, folder, work_dir=None):

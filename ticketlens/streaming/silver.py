@@ -32,6 +32,7 @@ from ticketlens.sources.versioned import (
     read_current,
     read_latest_partitions,
 )
+from ticketlens.sources.tables import stream_source
 
 # Buckets of the current table. Fixed for the life of a table; choose about
 # one bucket per gigabyte of the table expected at full size.
@@ -117,5 +118,4 @@ def quarantined(spark: SparkSession, lake: str) -> DataFrame | None:
 def stream_silver_refine_job(spark, folder, work_dir=None):
     from ticketlens.session import new_work_dir
     work = work_dir or new_work_dir(spark, "silver-stream")
-    return stream_silver_refine(spark, folder, f"{work}/lake", f"{work}/checkpoint",
-        file_glob="ticket_feed.parquet")
+    return stream_silver_refine(spark, stream_source(folder, "ticket_feed"), f"{work}/lake", f"{work}/checkpoint")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ticketlens.functions.timestamps import parse_iso_instant
 from ticketlens.schemas import EVENT_LANDING
 from ticketlens.sources.versioned import committed_tags, read_current, write_version
+from ticketlens.sources.tables import stream_source
 
 INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
@@ -73,6 +74,4 @@ def stream_latest_ticket_status(spark: SparkSession, source: str, out: str, chec
 def stream_latest_ticket_status_job(spark, folder, work_dir=None):
     from ticketlens.session import new_work_dir
     work = work_dir or new_work_dir(spark, "status-stream")
-    return stream_latest_ticket_status(spark, folder, f"{work}/status",
-                                       f"{work}/checkpoint",
-        file_glob="event_landing.parquet")
+    return stream_latest_ticket_status(spark, stream_source(folder, "event_landing"), f"{work}/status", f"{work}/checkpoint")

@@ -93,7 +93,8 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
 
     anchors = texts.where(F.octet_length("text") >= length).mapInArrow(anchored, "row long, lead long, whole long, first int, last int")
     leads = (anchors.groupBy("lead").agg(F.count(F.lit(1)).alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high"))
-             .where("n > 1").select(F.col("lead").alias("_lead"), (F.col("low") == F.col("high")).alias("alike")))
+             .where("n > 1").select(F.col("lead").alias("_lead"), (F.col("low") == F.col("high")).alias("alike"))
+             .hint("rebalance"))  # lets the join split a lead that very many texts share
     shared = stored(anchors.join(leads, anchors["lead"] == leads["_lead"]).drop("_lead"), "shared-anchors")
     whole = shared.where("alike").select("row", F.col("first").alias("from"), (F.col("last") + length).alias("to"))
 

@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ["teams", "agents", "customers", "categories", "subcategories", "sla_rules", "tickets",
-          "ticket_status_history", "ticket_feed", "event_landing"]
+          "ticket_status_history", "ticket_feed", "event_landing", "ticket_routing"]
 
 
 def data_dir(scale: str) -> str:

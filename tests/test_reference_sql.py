@@ -4,7 +4,7 @@ the smallest sample and the odd copy (nulls, repeated rows, repeated keys)."""
 import pytest
 
 from helpers import assert_same
-from ticketlens.plans import analytics, lifecycle, marts, quality
+from ticketlens.plans import analytics, lifecycle, marts, movements, quality
 from ticketlens.sources import evolving
 from ticketlens.streaming import landing
 
@@ -54,6 +54,8 @@ CASES = [
     (marts.sla_analysis_mart_job, marts.SLA_ANALYSIS_MART_SQL),
     (marts.category_recurrence_mart_job, marts.CATEGORY_RECURRENCE_MART_SQL),
     (marts.gold_priority_metrics_job, marts.GOLD_PRIORITY_METRICS_SQL),
+    (movements.ticket_reassignments_job, movements.TICKET_REASSIGNMENTS_SQL),
+    (movements.backlog_flow_by_team_job, movements.BACKLOG_FLOW_BY_TEAM_SQL),
 ]
 
 

@@ -26,6 +26,7 @@ from ticketlens.functions.rules import (
     seconds_between,
 )
 from ticketlens.operators.neighbours import with_next
+from ticketlens.operators.numbering import number_rows
 from ticketlens.plans.marts import dim_category
 from ticketlens.sources.tables import read_table
 
@@ -370,29 +371,16 @@ FROM c
 def running_ticket_count(tickets: DataFrame) -> DataFrame:
     """Number every ticket in creation order and count the tickets created so far.
 
-    A single global window would put every row in one task. Instead rows are
-    numbered within their creation hour (ties: ticket_id, then updated_at),
-    and each hour adds the number of tickets created in earlier hours. The
-    hour table is bounded by the activity span (about 17,500 hours for two
-    years), so broadcasting it is safe whatever the row count. Rows created
-    at the same instant share one running count (RANGE frame).
+    Rows are numbered by ``operators.numbering.number_rows``, which deals them into ranges, so no task
+    grows with an hour's or a day's tickets. Rows created at the same instant share the highest of their
+    numbers as running count.
     """
-    t = tickets.select("ticket_id", "created_at", "updated_at",
-                       F.date_trunc("hour", "created_at").alias("_hour"))
-    hours = t.groupBy("_hour").agg(F.count(F.lit(1)).alias("_n"))
-    hours = hours.withColumn(
-        "_before",
-        F.sum("_n").over(Window.orderBy(F.col("_hour").asc_nulls_first())
-                         .rowsBetween(Window.unboundedPreceding, -1)))
-    hours = hours.select(F.col("_hour").alias("_h"), F.coalesce("_before", F.lit(0)).alias("_before"))
-    within = Window.partitionBy("_hour")
-    order_w = within.orderBy(F.col("created_at").asc_nulls_first(), "ticket_id", "updated_at")
-    range_w = within.orderBy(F.col("created_at").asc_nulls_first()).rangeBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    return (t.join(F.broadcast(hours), t["_hour"].eqNullSafe(hours["_h"]))
-            .select("ticket_id", "created_at",
-                    (F.col("_before") + F.row_number().over(order_w)).alias("ticket_order"),
-                    (F.col("_before") + F.count(F.lit(1)).over(range_w)).alias("running_tickets")))
+    order = [F.col("created_at").asc_nulls_first(), F.col("ticket_id").asc(), F.col("updated_at").asc()]
+    numbered = number_rows(tickets.select("ticket_id", "created_at", "updated_at"), order, "ticket_order")
+    instants = (numbered.groupBy(F.col("created_at").alias("_at")).agg(F.max("ticket_order").alias("running_tickets"))
+                .hint("rebalance"))  # lets a skewed join split an instant that very many rows share
+    return (numbered.join(instants, numbered["created_at"].eqNullSafe(instants["_at"]))
+            .select("ticket_id", "created_at", "ticket_order", "running_tickets"))
 
 
 RUNNING_TICKET_COUNT_SQL = """

@@ -314,7 +314,7 @@ def replay_in_order(feed: DataFrame, classified: DataFrame | None = None) -> tup
 
 def ingest_batches_in_order(spark: SparkSession, feed: DataFrame, state_dir: str,
                             source_name: str = SOURCE_NAME) -> DataFrame:
-    """Replay the feed in delivery order and persist the audit rows, final staging and watermark.
+    """Replay the feed in delivery order and persist quarantine records, final staging, audit rows and watermark.
 
     Batches that already have a final audit row in ``state_dir`` are skipped,
     so a restart after a stop resumes at the first unaudited batch; the
@@ -332,6 +332,10 @@ def ingest_batches_in_order(spark: SparkSession, feed: DataFrame, state_dir: str
         staging = staging.join(finished, "batch_id", "left_anti")
     now = datetime.now(timezone.utc)
     run_id = str(uuid.uuid4())
+    rejected = quarantine_records(classified, run_id, source_name, now)
+    if done is not None:
+        rejected = rejected.join(finished, "batch_id", "left_anti").select(*rejected.columns)
+    append_part(spark, rejected.withColumn("run_id", F.concat("run_id", F.lit("-"), "batch_id")), f"{state_dir}/quarantine")
     staging_path = f"{state_dir}/staging/run={run_id}"
     (staging.withColumn("ingested_at", instant_lit(now)).withColumn("_source_path", F.lit(staging_path))
      .write.mode("errorifexists").parquet(staging_path))

@@ -149,10 +149,10 @@ def ticket_medallion_refresh(spark: SparkSession, tickets: DataFrame, feed: Data
     """
     tagged = bronze_tag_batches(feed)
     earlier = committed_partition_values(spark, f"{lake}/bronze")
-    _, written = write_bronze(spark, tagged, f"{lake}/bronze")
+    part, written = write_bronze(spark, tagged, f"{lake}/bronze")
     if earlier <= set(written):
-        # This write replaced every batch bronze holds: its rows are the whole layer.
-        bronze = tagged.drop("_batch_id", "_source_format")
+        # This write replaced every batch bronze holds: its part is the whole layer.
+        bronze = spark.read.schema(feed.schema).parquet(part)
     else:
         bronze = read_bronze(spark, f"{lake}/bronze").drop("_batch_id", "_source_format")
     split = silver_split(bronze).persist(StorageLevel.MEMORY_AND_DISK)
@@ -187,21 +187,28 @@ def snapshot_rows(tickets: DataFrame, silver: DataFrame) -> DataFrame:
     return first.unionByName(per_batch)
 
 
-def scd2_versions(snapshots: DataFrame) -> DataFrame:
-    """Versions from ordered snapshots: a row opens a version when it is newer than every earlier one.
+def opened_versions(snapshots: DataFrame) -> DataFrame:
+    """Versions that ordered snapshots open: a row opens one when it is newer than every earlier row of its ticket.
 
     The open version's ``valid_from`` is always the running maximum of
     earlier updates, so "newer than the open version" is "newer than all
-    earlier snapshots of the ticket"; ``valid_to`` is the next version's
-    ``valid_from``.
+    earlier snapshots of the ticket".
     """
-    # Both per-ticket scans split a ticket with very many snapshots across tasks.
-    opened = with_max_before(snapshots, ["ticket_id"], ["_snap", "_hour", "_batch"], "updated_at", "_before") \
-        .filter(F.col("_before").isNull() | (F.col("updated_at") > F.col("_before")))
-    versions = with_next(opened.select("ticket_id", "updated_at", *SCD2_COLUMNS), "ticket_id", ["updated_at"],
-                         "updated_at", "_valid_to")
-    return versions.select("ticket_id", F.col("updated_at").alias("valid_from"),
-                           F.when(F.col("_valid_to_exists"), F.col("_valid_to")).alias("valid_to"), *SCD2_COLUMNS)
+    return (with_max_before(snapshots, ["ticket_id"], ["_snap", "_hour", "_batch"], "updated_at", "_before")
+            .filter(F.col("_before").isNull() | (F.col("updated_at") > F.col("_before")))
+            .select("ticket_id", F.col("updated_at").alias("valid_from"), *SCD2_COLUMNS))
+
+
+def with_validity(opened: DataFrame) -> DataFrame:
+    """Opened versions with ``valid_to``: when the ticket's next version opens, null for the current one."""
+    versions = with_next(opened, "ticket_id", ["valid_from"], "valid_from", "_valid_to")
+    return versions.select("ticket_id", "valid_from", F.when(F.col("_valid_to_exists"), F.col("_valid_to")).alias("valid_to"),
+                           *SCD2_COLUMNS)
+
+
+def scd2_versions(snapshots: DataFrame) -> DataFrame:
+    """Versioned history of ordered snapshots. Both per-ticket scans split a ticket with very many snapshots across tasks."""
+    return with_validity(opened_versions(snapshots))
 
 
 def ticket_scd2_snapshot(tickets: DataFrame, feed: DataFrame) -> DataFrame:
@@ -214,10 +221,43 @@ def tickets_as_of(versions: DataFrame, ts="2024-06-30T00:00:00Z") -> DataFrame:
     return versions.filter((F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (at < F.col("valid_to"))))
 
 
-def write_scd2_history(spark: SparkSession, tickets: DataFrame, feed: DataFrame, root: str) -> DataFrame:
-    """Commit the versioned history as a new version of the table at ``root``."""
-    path = write_version(spark, ticket_scd2_snapshot(tickets, feed), root)
-    return spark.read.parquet(path)
+def _against_history(rows: DataFrame, time: str, stored: DataFrame | None) -> DataFrame:
+    """``rows`` plus ``_open`` (when the ticket's open version began), ``_known`` and ``_opens`` (``time`` is newer)."""
+    if stored is None:
+        rows = rows.withColumn("_open", F.lit(None).cast("timestamp")).withColumn("_known", F.lit(False))
+    else:
+        last = (stored.groupBy(F.col("ticket_id").alias("_id")).agg(F.max("valid_from").alias("_open"), F.lit(True).alias("_found")))
+        rows = rows.join(last, rows["ticket_id"].eqNullSafe(last["_id"]), "left").drop("_id")
+        rows = rows.withColumn("_known", F.coalesce("_found", F.lit(False))).drop("_found")
+    newer = F.coalesce(F.col(time) > F.col("_open"), F.col("_open").isNull() & F.col(time).isNotNull())
+    return rows.withColumn("_opens", ~F.col("_known") | newer)
+
+
+def write_scd2_history(spark: SparkSession, snapshots: DataFrame, root: str) -> DataFrame:
+    """Add ordered snapshots to the history stored at ``root`` and return the whole history.
+
+    The table holds what each version was and when it opened; a version ends where the ticket's next one
+    opens. So a delivery only appends the versions it opens, in one commit, and rewrites nothing.
+    Snapshots applied before open none, so a repeated delivery changes nothing.
+    """
+    opened = _against_history(opened_versions(snapshots), "valid_from", read_current(spark, root))
+    append_part(spark, opened.where("_opens").select("ticket_id", "valid_from", *SCD2_COLUMNS), root)
+    return with_validity(read_current(spark, root))
+
+
+def apply_ticket_delivery(spark: SparkSession, silver: DataFrame, root: str) -> DataFrame:
+    """Apply clean ticket rows as one snapshot to the history at ``root``; report what happened to each ticket.
+
+    ``action`` is ``opened`` for a ticket without history, ``replaced`` when its open version was followed by
+    a newer one, else ``unchanged``. The report is stored before the history changes.
+    """
+    latest = latest_ticket_versions(silver).select("ticket_id", "updated_at", *SCD2_COLUMNS)
+    compared = _against_history(latest, "updated_at", read_current(spark, root))
+    action = F.when(~F.col("_known"), "opened").when(F.col("_opens"), "replaced").otherwise("unchanged")
+    report = spark.read.parquet(write_version(spark, compared.withColumn("action", action), f"{new_work_dir(spark, 'delivery')}/report"))
+    append_part(spark, report.where("_opens").select("ticket_id", F.col("updated_at").alias("valid_from"), *SCD2_COLUMNS), root)
+    return report.select("ticket_id", "action", F.col("_open").alias("previous_valid_from"),
+                         F.when(F.col("_opens"), F.col("updated_at")).otherwise(F.col("_open")).alias("valid_from"))
 
 
 # --------------------------------------------------------------------------
@@ -304,9 +344,18 @@ def ticket_medallion_refresh_job(spark, folder, lake=None):
 
 
 def ticket_scd2_snapshot_job(spark, folder, work_dir=None):
-    """Build the versioned history, commit it as a table and return its rows."""
-    return write_scd2_history(spark, read_table(spark, folder, "tickets", file_order=True), _feed(spark, folder),
-                              f"{work_dir or new_work_dir(spark, 'history')}/ticket_history")
+    """Add the ticket table and every feed batch to the stored history and return its rows."""
+    snapshots = snapshot_rows(read_table(spark, folder, "tickets", file_order=True), silver_tickets(_feed(spark, folder)))
+    return write_scd2_history(spark, snapshots, f"{work_dir or new_work_dir(spark, 'history')}/ticket_history")
+
+
+def ticket_delivery_apply_job(spark, folder, first_hour="20241201T00", work_dir=None):
+    """Store the history up to the feed batches of ``first_hour``, then apply those and later ones as one delivery."""
+    root = f"{work_dir or new_work_dir(spark, 'history')}/ticket_history"
+    silver = silver_tickets(_feed(spark, folder))
+    earlier = F.coalesce(batch_hour() < first_hour, F.lit(False))
+    write_scd2_history(spark, snapshot_rows(read_table(spark, folder, "tickets", file_order=True), silver.where(earlier)), root)
+    return apply_ticket_delivery(spark, silver.where(~earlier), root)
 
 
 def tickets_as_of_job(spark, folder, ts="2024-06-30T00:00:00Z"):

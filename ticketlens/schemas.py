@@ -67,6 +67,10 @@ TICKET_FEED = StructType(
     [StructField("batch_id", S), StructField("line_no", L)] + _ticket_fields(S, L)
 )
 EVENT_LANDING = StructType([StructField("payload", S), StructField("arrived_at", TS)])
+TICKET_ROUTING = StructType([
+    StructField("ticket_id", S), StructField("version_no", L), StructField("changed_at", TS), StructField("status", S),
+    StructField("assigned_team_id", S),
+])
 
 SCHEMAS: dict[str, StructType] = {
     "teams": TEAMS,
@@ -79,6 +83,7 @@ SCHEMAS: dict[str, StructType] = {
     "ticket_status_history": TICKET_STATUS_HISTORY,
     "ticket_feed": TICKET_FEED,
     "event_landing": EVENT_LANDING,
+    "ticket_routing": TICKET_ROUTING,
 }
 
 # The eight tables of an extract, parents before children.

@@ -51,7 +51,9 @@ def test_export_then_verify_and_tampering(spark, sample_dir, work_dir):
     written = dataset.dataset_export(spark, tables, out, invalid=inject_ticket_defects(tables["tickets"]))
     rows = {(r["table_name"], r["file_format"]): r["row_count"] for r in written.collect()}
     assert {f for _, f in rows} == {"json", "csv", "parquet"}
-    assert ("invalid_tickets", "parquet") in rows
+    assert {t for t, _ in rows} == set(EXTRACT_TABLES)
+    apart = [f for f in dataset.read_manifest(spark, out)["files"] if f["table"] == "invalid_tickets"]
+    assert len(apart) == 3 and spark.read.parquet(f"{out}/invalid_tickets.parquet").count() == apart[0]["rows"] > 0
     for fmt in ("parquet", "json", "csv"):
         result = dataset.dataset_verify(spark, out, fmt).collect()
         assert all(r["count_ok"] and r["digest_ok"] for r in result), fmt
@@ -59,14 +61,13 @@ def test_export_then_verify_and_tampering(spark, sample_dir, work_dir):
     tampered = f"{work_dir}/tampered"
     dataset.dataset_export(spark, dict(tables, teams=tables["teams"].withColumn(
         "team_name", F.concat(F.col("team_name"), F.lit("!")))), tampered, formats=("parquet",))
-    manifest = dataset.read_manifest(spark, out)
-    manifest_t = dataset.read_manifest(spark, tampered)
-    assert manifest_t["table_digests"]["teams"] != manifest["table_digests"]["teams"]
+    digests = [{f["digest"] for f in dataset.read_manifest(spark, d)["files"] if f["table"] == "teams"} for d in (out, tampered)]
+    assert len(digests[0]) == len(digests[1]) == 1 and digests[0] != digests[1]
     # A manifest count edited by hand makes the job fail.
     edited = f"{work_dir}/edited"
     dataset.dataset_export(spark, tables, edited, formats=("parquet",))
     manifest_e = dataset.read_manifest(spark, edited)
-    manifest_e["record_counts"]["agents"] += 1
+    next(f for f in manifest_e["files"] if f["table"] == "agents")["rows"] += 1
     path = [p for p in os.listdir(f"{edited}/manifest.json") if p.startswith("part-")][0]
     with open(f"{edited}/manifest.json/{path}", "w") as handle:
         handle.write(json.dumps(manifest_e) + "\n")

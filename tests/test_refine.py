@@ -177,3 +177,11 @@ def test_rewritten_partition_replaces_its_rows(spark, work_dir):
     assert got == {("a:1/x", 7, "new"), ("b %2", 1, "kept"), (None, 3, "new null")}
     empty = spark.createDataFrame([], schema)
     assert append_partitions(spark, empty, f"{work_dir}/empty", "batch")[1] == []
+
+
+def test_bronze_returns_the_feed_as_written(spark, sample_dir, work_dir):
+    feed = read_table(spark, sample_dir, "ticket_feed").where("batch_id LIKE '%-202412%'")
+    refine.write_bronze(spark, refine.bronze_tag_batches(feed), f"{work_dir}/bronze")
+    back = refine.read_bronze(spark, f"{work_dir}/bronze")
+    assert back.select(*feed.columns).exceptAll(feed).isEmpty() and back.count() == feed.count() > 0
+    assert back.where("_batch_id <> batch_id OR _source_format <> 'parquet'").isEmpty()

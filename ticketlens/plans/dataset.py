@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import uuid
 from datetime import datetime, timezone
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +28,9 @@ from ticketlens.sources.formats import read_format, write_format
 from ticketlens.sources.tables import FILE_ORDER, read_extract, read_table
 from ticketlens.sources.versioned import append_part, read_current
 
-SCHEMA_VERSION = "1.0"
+SCHEMA_VERSION = "2.0"
+#: File name of rows kept apart from the tickets.
+INVALID = "invalid_tickets"
 SLICES = 4
 SLICE_HEX = 15
 
@@ -78,51 +80,26 @@ def dataset_export(spark: SparkSession, tables: dict[str, DataFrame], out_dir: s
                    formats=FORMATS, invalid: DataFrame | None = None) -> DataFrame:
     """Write each table in each format, invalid rows apart, then the manifest (last).
 
-    Returns one row per (table, format) written with its row count.
+    The manifest has a short header and under ``files`` one record per file: table, format, file name, rows and
+    digest. Returns one row per (table, format) written with its row count.
     """
-    fingerprint = {r["table_name"]: (r["row_count"], r["digest"]) for r in dataset_fingerprint(tables).collect()}
-    files: dict[str, str] = {}
-    written = []
-    writes = []
-
-    def writer(df: DataFrame, path: str, fmt: str):
-        return lambda: write_format(df, path, fmt)
-
-    for name in EXTRACT_TABLES:
-        for fmt in formats:
-            path = f"{out_dir}/{name}.{fmt}"
-            writes.append(writer(tables[name].select(*SCHEMAS[name].fieldNames()), path, fmt))
-            files[f"{name}.{fmt}"] = path
-            written.append((name, fmt, fingerprint[name][0]))
-    invalid_count = 0
+    found = {r["table_name"]: r for r in dataset_fingerprint(tables).collect()}
+    contents = {name: (tables[name].select(*SCHEMAS[name].fieldNames()), found[name]["row_count"], found[name]["digest"])
+                for name in EXTRACT_TABLES}
     if invalid is not None:
-        invalid_count = invalid.count()
-        for fmt in formats:
-            path = f"{out_dir}/invalid_tickets.{fmt}"
-            writes.append(writer(invalid, path, fmt))
-            files[f"invalid_tickets.{fmt}"] = path
-            written.append(("invalid_tickets", fmt, invalid_count))
+        contents[INVALID] = (invalid, invalid.count(), None)
+    files = [{"table": name, "format": fmt, "file": f"{name}.{fmt}", "rows": rows, "digest": digest}
+             for name, (_, rows, digest) in contents.items() for fmt in formats]
     # Independent files: written side by side; the manifest follows only when all are done.
-    run_concurrently(writes)
-    t = tables["tickets"]
-    bounds = t.agg(F.min(F.to_date("created_at")).alias("lo"), F.max(F.to_date("created_at")).alias("hi"),
-                   F.min("generated_batch_id").alias("batch")).first()
-    manifest = {
-        "schema_version": SCHEMA_VERSION,
-        "generation_timestamp": datetime.now(timezone.utc).isoformat().replace("+00:00", "Z"),
-        "generated_batch_id": bounds["batch"],
-        "record_counts": {n: fingerprint[n][0] for n in EXTRACT_TABLES},
-        "invalid_record_count": invalid_count,
-        "date_range": {"start": str(bounds["lo"]) if bounds["lo"] else None,
-                       "end": str(bounds["hi"]) if bounds["hi"] else None},
-        "formats": list(formats),
-        "output_filenames": {k: k for k in files},
-        "table_digests": {n: fingerprint[n][1] for n in EXTRACT_TABLES},
-        "reproducibility_checksum": fingerprint["*"][1],
-    }
-    (spark.createDataFrame([(json.dumps(manifest, sort_keys=True),)], "value string").coalesce(1)
+    run_concurrently([partial(write_format, contents[f["table"]][0], f"{out_dir}/{f['file']}", f["format"]) for f in files])
+    first, last, batch = tables["tickets"].agg(F.min(F.to_date("created_at")).cast("string"), F.max(F.to_date("created_at")).cast("string"),
+                                               F.min("generated_batch_id")).first()
+    manifest = {"schema_version": SCHEMA_VERSION, "written_at": datetime.now(timezone.utc).isoformat(), "batch": batch,
+                "tickets_created": [first, last], "dataset_digest": found["*"]["digest"], "files": files}
+    (spark.createDataFrame([(json.dumps(manifest),)], "value string").coalesce(1)
      .write.mode("errorifexists").text(f"{out_dir}/{MANIFEST}"))
-    return spark.createDataFrame(written, "table_name string, file_format string, row_count bigint")
+    return spark.createDataFrame([(f["table"], f["format"], f["rows"]) for f in files if f["table"] != INVALID],
+                                 "table_name string, file_format string, row_count bigint")
 
 
 class DatasetInvalid(RuntimeError):
@@ -145,7 +122,7 @@ def dataset_verify(spark: SparkSession, export_dir: str, fmt: str = "parquet", f
     Raises ``DatasetInvalid`` when the manifest or a file is missing, or
     (with ``fail``) when any count or digest differs.
     """
-    manifest = read_manifest(spark, export_dir)
+    expected = {f["table"]: f for f in read_manifest(spark, export_dir)["files"] if f["format"] == fmt}
     results = []
     for name in EXTRACT_TABLES:
         path = f"{export_dir}/{name}.{fmt}"
@@ -157,10 +134,10 @@ def dataset_verify(spark: SparkSession, export_dir: str, fmt: str = "parquet", f
     actual = {r["table_name"]: (r["row_count"], r["digest"]) for r in _union(results).collect()}
     rows = []
     for name in EXTRACT_TABLES:
-        expected_rows = manifest["record_counts"].get(name)
-        expected_digest = manifest["table_digests"].get(name)
-        rows.append((name, expected_rows, actual[name][0], expected_rows == actual[name][0],
-                     expected_digest == actual[name][1]))
+        if name not in expected:
+            raise DatasetInvalid(f"the manifest names no {fmt} file for {name}")
+        n, digest = expected[name]["rows"], expected[name]["digest"]
+        rows.append((name, n, actual[name][0], n == actual[name][0], digest == actual[name][1]))
     if fail and not all(r[3] and r[4] for r in rows):
         bad = [r[0] for r in rows if not (r[3] and r[4])]
         raise DatasetInvalid(f"export differs from its manifest for: {', '.join(bad)}")

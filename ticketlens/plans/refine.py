@@ -303,8 +303,8 @@ def _feed(spark, folder):
 def bronze_tag_batches_job(spark, folder, work_dir=None):
     """Write the tagged feed as a fresh bronze table (one partition per batch) and return its rows."""
     tagged = bronze_tag_batches(_feed(spark, folder))
-    write_bronze(spark, tagged, f"{work_dir or new_work_dir(spark, 'bronze')}/bronze")
-    return tagged
+    part, _ = write_bronze(spark, tagged, f"{work_dir or new_work_dir(spark, 'bronze')}/bronze")
+    return spark.read.schema(tagged.schema).parquet(part).select(*tagged.columns)
 
 
 def silver_tickets_job(spark, folder, work_dir=None):

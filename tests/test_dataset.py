@@ -12,6 +12,7 @@ import bruteforce as bf
 from ticketlens.plans import dataset
 from ticketlens.schemas import EXTRACT_TABLES, SCHEMAS
 from ticketlens.sources.tables import read_extract, read_table, table_path
+from ticketlens.sources.versioned import append_group, read_group
 
 
 def _py_digest(rows, columns):
@@ -123,9 +124,14 @@ def test_full_load_is_gated_and_idempotent(spark, sample_dir, work_dir):
     assert all(r["passed"] and r["inserted_rows"] == r["source_rows"] for r in first.values())
     second = dataset.full_dataset_load(spark, tables, f"{work_dir}/w2", when).collect()
     assert all(r["inserted_rows"] == 0 for r in second)
-    from ticketlens.sources.versioned import read_current
-    loaded = read_current(spark, f"{work_dir}/w2/tickets").collect()
+    loaded = read_group(spark, f"{work_dir}/w2", "tickets").collect()
     assert len(loaded) == 1 and loaded[0]["loaded_at"] == datetime(2024, 2, 1)
+    assert read_group(spark, f"{work_dir}/w2", dataset.LEDGER).count() == 1
+    # A load that fails at its sixth table leaves nothing to see.
+    broken = F.raise_error(F.lit("made-up failure")).cast("string")
+    with pytest.raises(Exception, match="made-up failure"):
+        append_group(spark, {n: df.withColumn("x", broken) if n == "sla_rules" else df for n, df in tables.items()}, f"{work_dir}/w3")
+    assert read_group(spark, f"{work_dir}/w3", "teams") is None
 
 
 def test_source_freshness_statuses(spark, sample_dir):

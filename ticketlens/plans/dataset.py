@@ -26,7 +26,7 @@ from ticketlens.schemas import EXTRACT_TABLES, PRIMARY_KEYS, SCHEMAS
 from ticketlens.session import new_work_dir, run_concurrently
 from ticketlens.sources.formats import read_format, write_format
 from ticketlens.sources.tables import FILE_ORDER, read_extract, read_table
-from ticketlens.sources.versioned import append_part, read_current
+from ticketlens.sources.versioned import append_group, read_group
 
 SCHEMA_VERSION = "2.0"
 #: File name of rows kept apart from the tickets.
@@ -176,6 +176,8 @@ def ticket_format_roundtrip(spark: SparkSession, tickets: DataFrame, work_dir: s
 # Loading
 # --------------------------------------------------------------------------
 
+# The table that records each batch loaded.
+LEDGER = "sample_loads"
 # Unique keys per table beyond the primary key.
 EXTRA_UNIQUE_KEYS = {"sla_rules": [["priority"]], "ticket_status_history": [["ticket_id", "sequence"]]}
 
@@ -202,7 +204,7 @@ def full_dataset_load(spark: SparkSession, tables: dict[str, DataFrame], warehou
     0. Otherwise each table, parents first, inserts the rows whose unique
     keys are new (the first row in file order wins), stamped with
     ``loaded_at``, and the extract's batch is recorded once in a load
-    ledger. Loading the same extract again inserts nothing; a later
+    ledger. One commit publishes the eight tables and the ledger together. Loading the same extract again inserts nothing; a later
     delivery of a known batch inserts its new keys.
     """
     loaded_at = loaded_at or datetime.now(timezone.utc)
@@ -212,19 +214,18 @@ def full_dataset_load(spark: SparkSession, tables: dict[str, DataFrame], warehou
     inserted = {n: 0 for n in EXTRACT_TABLES}
     if passed:
         batch = tables["tickets"].agg(F.min("generated_batch_id")).first()[0]
-        ledger = read_current(spark, f"{warehouse}/sample_loads")
+        ledger = read_group(spark, warehouse, LEDGER)
         already = ledger is not None and ledger.filter(F.col("generated_batch_id") == batch).limit(1).count() > 0
+        new = {}
         for name in EXTRACT_TABLES:
-            target = read_current(spark, f"{warehouse}/{name}")
+            target = read_group(spark, warehouse, name)
             keys = [[PRIMARY_KEYS[name]]] + EXTRA_UNIQUE_KEYS.get(name, [])
             rows = _insertable(tables[name], target, keys)
-            rows = rows.select(*SCHEMAS[name].fieldNames()).withColumn("loaded_at", instant_lit(loaded_at))
-            path = append_part(spark, rows, f"{warehouse}/{name}")
-            inserted[name] = spark.read.parquet(path).count()
-        if not already:
-            append_part(spark, spark.createDataFrame(
-                [(str(uuid.uuid4()), batch, loaded_at)],
-                "load_id string, generated_batch_id string, loaded_at timestamp"), f"{warehouse}/sample_loads")
+            new[name] = rows.select(*SCHEMAS[name].fieldNames()).withColumn("loaded_at", instant_lit(loaded_at))
+        new[LEDGER] = spark.createDataFrame([] if already else [(str(uuid.uuid4()), batch, loaded_at)],
+                                            "load_id string, generated_batch_id string, loaded_at timestamp")
+        path = append_group(spark, new, warehouse)
+        inserted = {name: spark.read.parquet(f"{path}/{name}").count() for name in EXTRACT_TABLES}
     rows = [(n, source_rows.get(n, 0), inserted[n], source_rows.get(n, 0) - inserted[n], passed)
             for n in EXTRACT_TABLES]
     return spark.createDataFrame(

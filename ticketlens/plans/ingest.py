@@ -30,7 +30,7 @@ from ticketlens.functions.timestamps import iso_utc_text, parse_iso_instant, tim
 from ticketlens.operators.neighbours import with_previous
 from ticketlens.schemas import REQUIRED_TIMESTAMPS, TICKET_COLUMNS, TIMESTAMP_COLUMNS
 from ticketlens.session import new_work_dir
-from ticketlens.sources.tables import read_table
+from ticketlens.sources.tables import read_table, stored
 from ticketlens.sources.versioned import append_part, read_current, write_version
 
 SOURCE_NAME = "ticket_feed"
@@ -266,10 +266,27 @@ def _batch_marks(classified: DataFrame) -> DataFrame:
     return watermark_before_batches(per_batch)
 
 
+def feed_outline(feed: DataFrame) -> DataFrame:
+    """What ordering and lateness need of each feed row, without its content."""
+    return classify(feed).select("batch_id", "line_no", "ticket_id", "status", "rule_name", "_ts_updated_at")
+
+
 def late_feed_rows(feed: DataFrame) -> DataFrame:
-    """Valid rows at or below the watermark in force when their batch runs in delivery order."""
-    c = classify(feed)
-    marks = _batch_marks(c).select("batch_id", F.col("watermark_before").alias("watermark_at"))
+    """Valid rows at or below the watermark in force when their batch runs in delivery order.
+
+    The outline of the feed is stored, so its rows are parsed once for the marks and the result.
+    """
+    return late_rows(stored(feed_outline(feed), "feed-outline"))
+
+
+def marks_in_force(outline: DataFrame) -> DataFrame:
+    """Per batch the watermark before its run in delivery order, null for the first."""
+    return _batch_marks(outline).select("batch_id", F.col("watermark_before").alias("watermark_at"))
+
+
+def late_rows(c: DataFrame) -> DataFrame:
+    """The late rows of an outline."""
+    marks = marks_in_force(c)
     late = (c.filter(F.col("rule_name").isNull()).join(marks, "batch_id")
             .filter(F.col("_ts_updated_at") <= F.col("watermark_at")))
     return late.select(

@@ -26,7 +26,7 @@ from ticketlens.plans.ingest import batch_hour, with_parsed_times
 from ticketlens.plans.marts import gold_priority_metrics
 from ticketlens.schemas import INTEGER_COLUMNS, TICKET_COLUMNS, TIMESTAMP_COLUMNS
 from ticketlens.session import new_work_dir
-from ticketlens.sources.tables import FILE_ORDER, read_table
+from ticketlens.sources.tables import FILE_ORDER, read_table, stored
 from ticketlens.sources.versioned import (
     append_part,
     append_partitions,
@@ -273,12 +273,9 @@ def insert_missing_tickets(tickets: DataFrame, silver: DataFrame) -> DataFrame:
     not inserted).
     """
     new = silver.join(tickets.select("ticket_id").distinct(), "ticket_id", "left_anti")
-    winners = pick_per_key(new.select("ticket_id", "batch_id", "line_no"), ["ticket_id"], _feed_order())
-    # Two scalars for the driver: incoming rows and inserted ids, from one job.
-    counts = dict(silver.select(F.lit("incoming").alias("k")).unionByName(winners.select(F.lit("inserted").alias("k")))
-                  .groupBy("k").count().collect())
-    inserted = counts.get("inserted", 0)
-    existing = counts.get("incoming", 0) - inserted
+    winners = stored(pick_per_key(new.select("ticket_id", "batch_id", "line_no"), ["ticket_id"], _feed_order()), "new-tickets")
+    inserted = winners.count()
+    existing = silver.count() - inserted
     return winners.select("ticket_id", "batch_id", "line_no", F.lit(inserted).cast("long").alias("inserted_total"),
                           F.lit(existing).cast("long").alias("existing_total"))
 
@@ -364,7 +361,11 @@ def tickets_as_of_job(spark, folder, ts="2024-06-30T00:00:00Z"):
 
 
 def insert_missing_tickets_into(spark: SparkSession, table_root: str, silver: DataFrame) -> DataFrame:
-    """Append new feed tickets to the ticket table at ``table_root``; report the inserted ids."""
+    """Append new feed tickets to the ticket table at ``table_root``; report the inserted ids.
+
+    The clean rows are stored first, so the feed is parsed once for the winners, the counts and the append.
+    """
+    silver = stored(silver, "silver")
     target = read_current(spark, table_root)
     report = insert_missing_tickets(target, silver)
     append_inserted_tickets(spark, silver, report, table_root)

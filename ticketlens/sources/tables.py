@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlens.schemas import EXTRACT_TABLES, SCHEMAS
+from ticketlens.session import new_work_dir
 
 FILE_ORDER = "_file_order"
 
@@ -36,6 +37,13 @@ def read_extract(spark: SparkSession, folder: str, file_order: bool = False) ->
     return {name: read_table(spark, folder, name, file_order) for name in EXTRACT_TABLES}
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to the shared folder and read back, for results that several steps read."""
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def stream_source(folder: str, name: str) -> str:
     """The path from which a stream reads table ``name``: one file or a folder of files.
 

@@ -69,6 +69,22 @@ def append_part(spark: SparkSession, df: DataFrame, root: str, tag: str = "") ->
     return path
 
 
+def append_group(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> str:
+    """Add rows to several tables kept together at ``root`` with one commit: readers see all of them or none."""
+    version = _new_version()
+    path = f"{root}/part={version}"
+    for name, df in tables.items():
+        df.write.mode("errorifexists").parquet(f"{path}/{name}")
+    _commit(spark, root, version, path, "append")
+    return path
+
+
+def read_group(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """The committed rows of table ``name`` among those kept together at ``root``."""
+    paths = [f"{path}/{name}" for path in current_paths(spark, root)]
+    return spark.read.parquet(*paths) if paths else None
+
+
 def current_paths(spark: SparkSession, root: str) -> list[str]:
     """Folders that make up the table now: parts since the newest replace, plus that replace."""
     log = commits(spark, root)

@@ -6,25 +6,28 @@ message with the highest sequence wins (ties: later changed_at, then later
 arrival), so repeated deliveries count once for the status while
 ``message_count`` counts every usable message. Spark keeps the per-ticket
 aggregate in its checkpointed state store; late messages still update it
-when they win. Each trigger commits the table as a version tagged with the
-micro-batch id, so a replay changes nothing.
+when they win. Each trigger appends only the tickets it changed, tagged with the
+micro-batch id, so a replay changes nothing; readers take each ticket's newest
+row.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlens.functions.timestamps import parse_iso_instant
 from ticketlens.schemas import EVENT_LANDING
-from ticketlens.sources.versioned import committed_tags, read_current, write_version
+from ticketlens.sources.versioned import append_part, committed_tags, read_current
 from ticketlens.sources.tables import stream_source
 
 INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
 def usable_messages(messages: DataFrame) -> DataFrame:
-    """Parsed usable messages: ticket_id, lower-cased status, sequence, changed_at (UTC), arrived_at."""
+    """Parsed usable messages: ticket_id, lower-cased status, sequence, priority, changed_at (UTC), arrived_at."""
     v = F.try_parse_json("payload")
     parsed = messages.select(v.alias("v"), "arrived_at")
     ticket = F.try_variant_get("v", "$.ticket_id", "string")
@@ -34,6 +37,7 @@ def usable_messages(messages: DataFrame) -> DataFrame:
     rows = parsed.select(
         ticket.alias("ticket_id"), F.lower(status).alias("status"),
         F.try_variant_get("v", "$.sequence", "int").alias("sequence"),
+        F.try_variant_get("v", "$.priority", "string").alias("priority"),
         parse_iso_instant(changed_text).alias("changed_at"), "arrived_at", seq_type.alias("_seq_type"),
         F.schema_of_variant("v").alias("_type"))
     return rows.filter(F.col("_type").startswith("OBJECT") & F.col("ticket_id").isNotNull()
@@ -49,26 +53,36 @@ def latest_status(usable: DataFrame) -> DataFrame:
         .select("ticket_id", "_b.status", "_b.sequence", "_b.changed_at", "message_count")
 
 
-def _commit(spark: SparkSession, batch: DataFrame, batch_id: int, out: str) -> None:
+def _append_changes(spark: SparkSession, batch: DataFrame, batch_id: int, out: str) -> None:
     tag = f"b{batch_id:012d}-"
-    if committed_tags(spark, out, tag):
-        return
-    write_version(spark, batch, out, tag=tag)
+    if not committed_tags(spark, out, tag):
+        append_part(spark, batch.withColumn("_trigger", F.lit(batch_id).cast("long")), out, tag=tag)
 
 
-def stream_latest_ticket_status(spark: SparkSession, source: str, out: str, checkpoint: str,
-                                max_files_per_trigger: int | None = None, file_glob: str | None = None) -> DataFrame:
-    """Run the stream over everything available in ``source``; return the latest status table."""
+def keep_per_ticket(spark: SparkSession, source: str, summary: Callable[[DataFrame], DataFrame], out: str, checkpoint: str,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run ``summary``, one row per ``ticket_id`` of the messages, over everything available in ``source``; return its rows.
+
+    A trigger writes only the tickets it changed, so its cost follows the new messages and not the table.
+    """
     reader = spark.readStream.schema(EVENT_LANDING)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    query = (latest_status(usable_messages(reader.parquet(source))).writeStream.outputMode("complete")
-             .foreachBatch(lambda df, batch_id: _commit(spark, df, batch_id, out))
+    rows = summary(reader.parquet(source))
+    query = (rows.writeStream.outputMode("update").foreachBatch(lambda df, batch_id: _append_changes(spark, df, batch_id, out))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    return read_current(spark, out)
+    kept = read_current(spark, out)
+    if kept is None:
+        return spark.createDataFrame([], rows.schema)
+    values = [c for c in rows.columns if c != "ticket_id"]
+    return kept.groupBy("ticket_id").agg(F.max_by(F.struct(*values), "_trigger").alias("_v")).select("ticket_id", "_v.*")
+
+
+def stream_latest_ticket_status(spark: SparkSession, source: str, out: str, checkpoint: str,
+                                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the stream over everything available in ``source``; return the latest status table."""
+    return keep_per_ticket(spark, source, lambda m: latest_status(usable_messages(m)), out, checkpoint, max_files_per_trigger)
 
 
 def stream_latest_ticket_status_job(spark, folder, work_dir=None):

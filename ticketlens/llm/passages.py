@@ -138,7 +138,8 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     spans = (kinds.select("lead", "whole", "n", (F.col("at.last") - F.col("at.first") + length).alias("size"))
              .join(runs, ["lead", "whole"], "left")
              .select("lead", "whole", F.when(F.col("n") > 1, F.array(F.struct(F.lit(0).alias("a"), F.col("size").cast("int").alias("b"))))
-                     .otherwise(F.col("runs")).alias("runs")).where("runs is not null"))
+                     .otherwise(F.col("runs")).alias("runs")).where("runs is not null")
+             .hint("rebalance"))  # lets the join split a stretch that very many texts share
     partly = (mixed.select("row", "lead", "whole", "first").join(spans, ["lead", "whole"]).select("row", "first", F.explode("runs").alias("r"))
               .select("row", (F.col("first") + F.col("r.a")).alias("from"), (F.col("first") + F.col("r.b")).alias("to")))
     return stored(whole.unionByName(partly), "repeated-spans")

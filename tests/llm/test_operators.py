@@ -52,7 +52,11 @@ def test_near_duplicates_match_all_pairs(docs):
     assert all((r.n_shingles, r.component_id) == (len(rows[r.doc_id]), group[r.doc_id]) for r in got)
 
 
-def test_repeated_bytes_match_a_scan_of_all_windows(docs):
+@pytest.mark.parametrize("crowd", [1, 1_000])
+def test_repeated_bytes_match_a_scan_of_all_windows(docs, crowd, monkeypatch):
+    monkeypatch.setattr(passages, "CROWD", crowd)
+    dashes = [(100 + i, f"{i} " * 60 + "-" * 150 + LINE[:60 + i] + f" {i}" * 60, "a", 7, "r", 1) for i in range(20)]
+    docs = docs.union(docs.sparkSession.createDataFrame(dashes, SCHEMA))
     texts = [(r.doc_id, (r.text or "").encode()) for r in docs.collect()]
     seen = {}
     for k, (_, data) in enumerate(texts):

@@ -8,7 +8,9 @@ in one bucket can be equal.
 
 An anchor's stretch is the text of all windows anchored there. Where stretches are equal, as in copies,
 all their windows are repeated. Stretches that share an anchor and differ, as at the edges of a shared
-passage, are fetched once each, and their windows are sorted within the bucket.
+passage, are fetched once each, and their windows are sorted within the bucket. Under an anchor that very
+many texts share, as a row of dashes, each window is a row of its own instead and Spark counts them, so
+that no bucket has to fit one task.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ from ticketlens.llm.common import read, stored
 from ticketlens.llm.near_duplicates import _BACK, _BASE, _mixed, _powers
 
 LEAD = 16
+#: An anchor that stands more often than this has its windows counted by Spark.
+CROWD = 1_000
 _PART = 1 << 16
 _PLACE = np.uint64((1 << 17) - 1)
 _BYTES = np.random.default_rng(6).integers(0, 1 << 64, 256, dtype=np.uint64)
@@ -59,12 +63,15 @@ def stretches(data: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, ...]]
         yield lead[place[first]], _mixed(whole + ((last - first).astype(np.uint64) << np.uint64(32))), first + at, last + at
 
 
+def window_hashes(text: bytes, length: int) -> np.ndarray:
+    """The hash of each window of a stretch."""
+    sums = _sums(np.frombuffer(text, np.uint8))
+    return _mixed((sums[length:] - sums[:-length]) * _DOWN[:len(sums) - length])
+
+
 def repeated_windows(texts: list[bytes], length: int) -> list[np.ndarray]:
     """For each stretch, which of its windows occur more than once among all of them."""
-    hashes = []
-    for text in texts:
-        sums = _sums(np.frombuffer(text, np.uint8))
-        hashes.append(_mixed((sums[length:] - sums[:-length]) * _DOWN[:len(sums) - length]))
+    hashes = [window_hashes(text, length) for text in texts]
     all_ = np.concatenate(hashes)
     order = np.argsort(all_, kind="stable")
     same = all_[order[1:]] == all_[order[:-1]]
@@ -93,16 +100,16 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
 
     anchors = texts.where(F.octet_length("text") >= length).mapInArrow(anchored, "row long, lead long, whole long, first int, last int")
     leads = (anchors.groupBy("lead").agg(F.count(F.lit(1)).alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high"))
-             .where("n > 1").select(F.col("lead").alias("_lead"), (F.col("low") == F.col("high")).alias("alike"))
+             .where("n > 1").select(F.col("lead").alias("_lead"), (F.col("low") == F.col("high")).alias("alike"), (F.col("n") > CROWD).alias("crowded"))
              .hint("rebalance"))  # lets the join split a lead that very many texts share
     shared = stored(anchors.join(leads, anchors["lead"] == leads["_lead"]).drop("_lead"), "shared-anchors")
     whole = shared.where("alike").select("row", F.col("first").alias("from"), (F.col("last") + length).alias("to"))
 
     # Stretches that differ from others at their anchor: each distinct one is fetched from one of its texts.
     mixed = shared.where("not alike")
-    kinds = stored(mixed.groupBy("lead", "whole").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "first", "last")).alias("at")), "stretches")
-    wanted = kinds.select(F.col("at.row").alias("_row"), "lead", "whole", "at.first", "at.last").groupBy("_row").agg(
-        F.collect_list(F.struct("lead", "whole", "first", "last")).alias("wanted"))  # of one text, so bounded by its length
+    kinds = stored(mixed.groupBy("lead", "whole", "crowded").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "first", "last")).alias("at")), "stretches")
+    wanted = kinds.select(F.col("at.row").alias("_row"), "lead", "whole", "crowded", "at.first", "at.last").groupBy("_row").agg(
+        F.collect_list(F.struct("lead", "whole", "crowded", "first", "last")).alias("wanted"))  # of one text, so bounded by its length
     one_each = texts.join(wanted, texts["row"] == wanted["_row"]).select(F.encode("text", "UTF-8").alias("data"), "wanted")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,7 +118,18 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
                 data, parts = data.as_py(), parts.as_py()
                 yield pa.RecordBatch.from_arrays([
                     pa.array([p["lead"] for p in parts], pa.int64()), pa.array([p["whole"] for p in parts], pa.int64()),
-                    pa.array([data[p["first"]:p["last"] + length] for p in parts], pa.binary())], names=["lead", "whole", "stretch"])
+                    pa.array([p["crowded"] for p in parts], pa.bool_()),
+                    pa.array([data[p["first"]:p["last"] + length] for p in parts], pa.binary())], names=["lead", "whole", "crowded", "stretch"])
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 1_000):
+                part = batch.slice(at, 1_000)
+                hashes = [window_hashes(x.as_py(), length).view(np.int64) for x in part.column(2)]
+                of = np.repeat(np.arange(len(part)), [len(h) for h in hashes])
+                yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(of)), part.column(1).take(pa.array(of)),
+                                                  pa.array(np.concatenate([np.arange(len(h), dtype=np.int32) for h in hashes])),
+                                                  pa.array(np.concatenate(hashes))], names=["lead", "whole", "a", "window"])
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A bucket at a time: rows come in order of ``lead``, so equal windows lie in one run of leads."""
@@ -133,8 +151,13 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
         if held:
             yield settle(held)
 
-    runs = (one_each.mapInArrow(cut, "lead long, whole long, stretch binary").repartition("lead").sortWithinPartitions("lead")
-            .mapInArrow(compared, "lead long, whole long, a int, b int").groupBy("lead", "whole").agg(F.collect_list(F.struct("a", "b")).alias("runs")))
+    pieces = stored(one_each.mapInArrow(cut, "lead long, whole long, crowded boolean, stretch binary"), "stretch-texts")
+    sorted_ = (pieces.where("not crowded").select("lead", "whole", "stretch").repartition("lead").sortWithinPartitions("lead")
+               .mapInArrow(compared, "lead long, whole long, a int, b int"))
+    each = pieces.where("crowded").select("lead", "whole", "stretch").mapInArrow(windows, "lead long, whole long, a int, window long")
+    twice = each.groupBy("lead", "window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").hint("rebalance")  # lets the join split a common window
+    counted = each.join(twice, ["lead", "window"], "left_semi").select("lead", "whole", "a", (F.col("a") + length).alias("b"))
+    runs = sorted_.unionByName(counted).groupBy("lead", "whole").agg(F.collect_list(F.struct("a", "b")).alias("runs"))
     spans = (kinds.select("lead", "whole", "n", (F.col("at.last") - F.col("at.first") + length).alias("size"))
              .join(runs, ["lead", "whole"], "left")
              .select("lead", "whole", F.when(F.col("n") > 1, F.array(F.struct(F.lit(0).alias("a"), F.col("size").cast("int").alias("b"))))

@@ -140,3 +140,14 @@ def test_longest_url_rule_wins_and_templates_judge_the_rest(spark):
     got = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in urls.judge_urls(rows).collect()}
     assert got[0] == ("a.example.org", "/es/1", "example.org/es/", "block") and got[1][2:] == ("org/", "allow")
     assert got[2][2] == "com/fr/" and got[3] == got[4] == ("", "", None, "allow") and got[9][2:] == (None, "block")
+
+
+@pytest.mark.parametrize("page", [
+    "<body class='single has-sidebar'><div class=post><p>{0}</p><p>{0}</p></div><div class=sidebar><p>side</p></div></body>",
+    "<body><article class='post comments-open'><p>{0}</p><p>{0}</p></article><div id=comments><div><p>side</p><p>side</p></div></div></body>",
+    "<body><article class='post comments-open'><p>{0}</p><p>{0}</p><div class=share>x</div><div class=ad>x</div><div class=related><p>x</div></article>"
+    "<div id=comments>" + "<div class=comment><p>{0}{0}{0}</p></div>" * 3 + "</div></body>",
+    "<body><form id=page><div class='main search-enabled'><p>{0}</p><p>{0}</p></div><form class=search>find</form></form></body>",
+])
+def test_names_of_a_layout_do_not_hide_the_article(page):
+    assert pages.main_text(page.format(LINE), pages.fit(pages.prior())) == f"{LINE}{LINE}".strip()

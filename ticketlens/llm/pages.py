@@ -6,6 +6,9 @@ two states, and a potential between parent and child makes neighbours agree. As
 one pass of sum-product messages up and one down give exact marginals. The text directly inside
 elements that are more likely part of the article than not is the main text.
 
+Words such as ``sidebar`` or ``comments`` in a class speak against an element and all below it, but the
+less the more of the page's text it holds: on a page's body they tell of its layout.
+
 Weights are trained by counting on labelled pages: those that mark their article and the parts
 around it with the elements made for that. Other pages profit through what the elements share.
 """
@@ -45,7 +48,7 @@ SCOPE = {"li": frozenset(["ul", "ol", "menu"]), "dt": frozenset(["dl"]), "dd": f
          "p": frozenset(["td", "th", "button", "object", "caption"])}
 
 #: Elements and words of a class, id or role that name parts around an article, and those that name it.
-AROUND_TAGS = frozenset("nav header footer aside form button select menu dialog".split())
+AROUND_TAGS = frozenset("nav header footer aside button select menu dialog".split())
 AROUND_WORDS = frozenset("ad ads advert advertisement aside banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
                          "cookies disclaimer discussion footer form header login menu modal nav navbar navigation newsletter notice pagination popup "
                          "promo promotion related reply replies respond search share sharing sidebar signup social sponsor sponsored subscribe "
@@ -69,6 +72,8 @@ class Element:
     pieces: list[tuple[int, str]] = field(default_factory=list)
     chars: int = 0
     linked: int = 0
+    around: bool = False   # a name says it is a part around an article
+    article: bool = False  # and yet one whole name says it is the article
 
 
 def parse(page: str) -> list[Element]:
@@ -120,6 +125,10 @@ def parse(page: str) -> list[Element]:
                 break
         names = tuple(w.lower() for x in _NAMES.finditer(m[3]) for w in _WORDS.findall(x[2] or x[3] or x[4] or "")) if m[3] else ()
         elements.append(Element(tag, open_[-1], names))
+        if tag == "form" or AROUND_WORDS.intersection(names):
+            elements[-1].around = True
+            whole = [{w.lower() for w in _WORDS.findall(name)} for x in _NAMES.finditer(m[3]) for name in (x[2] or x[3] or x[4] or "").split()]
+            elements[-1].article = any(words and words <= ARTICLE_WORDS for words in whole)
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}[\s/>]", re.I).search(page, at)
             stop = end.start() if end else len(page)
@@ -139,21 +148,44 @@ def looks(e: Element) -> list[str]:
 
 
 def marked(e: Element) -> int | None:
-    """1 if markup names the element an article, 0 if it names it a part around one."""
-    if e.tag in AROUND_TAGS or e.tag in HIDDEN or AROUND_WORDS.intersection(e.names):
+    """1 if markup names the element an article, 0 if its tag is for parts around one."""
+    if e.tag in AROUND_TAGS or e.tag in HIDDEN:
         return 0
-    return 1 if e.tag in ARTICLE_TAGS or ARTICLE_WORDS.issuperset(e.names) and e.names else None
+    return 1 if e.tag in ARTICLE_TAGS or e.article or ARTICLE_WORDS.issuperset(e.names) and e.names else None
+
+
+def objections(elements: list[Element]) -> tuple[list[bool], list[float], list[bool]]:
+    """Per element: whether a tag shuts it out, how much names speak against it, and whether they set it apart from its parent.
+
+    What speaks against an element also does so against those below it, unless it is named an article too.
+    """
+    shut, size = [False] * len(elements), [0] * len(elements)
+    for i, e in enumerate(elements):
+        shut[i] = i > 0 and (shut[e.parent] or marked(e) == 0)
+        size[i] = 0 if shut[i] else e.chars - e.linked
+    for i in range(len(elements) - 1, 0, -1):
+        size[elements[i].parent] += size[i]
+    against, handed, apart = [0.0] * len(elements), [0.0] * len(elements), [False] * len(elements)
+    for i, e in enumerate(elements[1:], 1):
+        handed[i] = against[i] = handed[e.parent]
+        if e.around and size[0]:
+            own = 24.0 * max(0.0, 1 - size[i] / (0.75 * size[0]))  # what holds most of the text is not around it
+            if marked(e):
+                against[i] += own / 8
+            else:
+                handed[i] = against[i] = max(handed[i], own)
+                apart[i] = own > 0
+    return shut, against, apart
 
 
 def labels(elements: list[Element]) -> list[int] | None:
     """The states of a page's elements if it marks its article, else null."""
     if not any(e.tag in ARTICLE_TAGS for e in elements):
         return None
-    states, shut = [0], [False]
-    for e in elements[1:]:
-        own = marked(e)
-        shut.append(shut[e.parent] or own == 0)
-        states.append(0 if shut[-1] else own or states[e.parent])
+    shut, against, _ = objections(elements)
+    states = [0]
+    for i, e in enumerate(elements[1:], 1):
+        states.append(0 if shut[i] or against[i] > 12 else marked(e) or states[e.parent])
     return states
 
 
@@ -173,23 +205,22 @@ class Model:
     def marginals(self, elements: list[Element]) -> np.ndarray:
         """Each element's probability of belonging to the article, by sum-product on the tree.
 
-        Below an element that markup names a part around the article, no potential leads back into it.
+        An element whose tag or name is for parts around an article says nothing of its parent, as articles
+        hold such parts too.
         """
         n = len(elements)
-        shut = [False] * n
-        for i, e in enumerate(elements):
-            shut[i] = i > 0 and (shut[e.parent] or marked(e) == 0)
+        shut, against, apart = objections(elements)
         (stay_out, go_in), (go_out, stay_in) = (tuple(map(math.exp, x)) for x in self.edges)
         odds = lambda x: math.exp(min(30.0, max(-30.0, x)))
-        up, below = [0.0] * n, [-60.0 if no else self.evidence(e) for e, no in zip(elements, shut, strict=True)]
+        up, below = [0.0] * n, [-60.0 if no else self.evidence(e) - x for e, no, x in zip(elements, shut, against, strict=True)]
         for i in range(n - 1, 0, -1):  # children follow their parents, so one backward pass sends every message up
-            if not shut[i]:
+            if not shut[i] and not apart[i]:
                 up[i] = math.log((go_out + stay_in * odds(below[i])) / (stay_out + go_in * odds(below[i])))
                 below[elements[i].parent] += up[i]
         all_ = below[:]
         all_[0] -= 6.0  # the page as a whole is not the article
         for i in range(1, n):  # and one forward pass sends them down
-            if not shut[i]:
+            if not shut[i] and not apart[i]:
                 rest = odds(all_[elements[i].parent] - up[i])
                 all_[i] = below[i] + math.log((go_in + stay_in * rest) / (stay_out + go_out * rest))
         return 1 / (1 + np.exp(-np.clip(all_, -30, 30)))

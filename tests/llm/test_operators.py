@@ -142,6 +142,12 @@ def test_longest_url_rule_wins_and_templates_judge_the_rest(spark):
     assert got[2][2] == "com/fr/" and got[3] == got[4] == ("", "", None, "allow") and got[9][2:] == (None, "block")
 
 
+def test_url_branches_below_the_fourth_segment_are_told_apart(spark):
+    made = [f"http://x.net/a/b/c/d/{word}/{i}" for word in ("casino", "news") for i in range(20)]
+    got = urls.judge_urls(spark.createDataFrame(list(enumerate(made)), "page_id long, url string")).collect()
+    assert {(r.path.split("/")[5], r.verdict) for r in got} == {("casino", "block"), ("news", "allow")}
+
+
 @pytest.mark.parametrize("page", [
     "<body class='single has-sidebar'><div class=post><p>{0}</p><p>{0}</p></div><div class=sidebar><p>side</p></div></body>",
     "<body><article class='post comments-open'><p>{0}</p><p>{0}</p></article><div id=comments><div><p>side</p><p>side</p></div></div></body>",

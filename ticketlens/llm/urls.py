@@ -3,7 +3,8 @@
 A url's path becomes a template: segments that vary (numbers, codes, long titles) turn into
 wildcards. Templates form a tree under each host. Going down from the host, a branch whose labelled
 urls look like those of the branch above is merged with it; one that differs gets its own share of
-unwanted urls, smoothed by the share above. A template is rejected when that share reaches a half.
+unwanted urls, smoothed by the share above. A branch with the very urls of the one above says nothing
+new and counts once, however long its path. A template is rejected when that share reaches a half.
 """
 
 from __future__ import annotations
@@ -21,8 +22,6 @@ RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "
 #: Words in a url that label it unwanted.
 UNWANTED = ("ads", "adult", "bets", "casino", "escort", "pills", "porn", "spam", "torrent", "viagra", "warez", "xxx")
 
-DEPTH = 4
-
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
     """What follows the first ``://`` up to ``/``, ``?``, ``#`` or the end, and from there up to ``?``, ``#`` or the end."""
@@ -42,8 +41,8 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
 
 
 def template(path: Column) -> Column:
-    """The first segments of a path, varying ones as ``*``."""
-    segments = F.slice(F.filter(F.split(path, "/"), lambda s: s != ""), 1, DEPTH)
+    """The segments of a path, varying ones as ``*``."""
+    segments = F.filter(F.split(path, "/"), lambda s: s != "")
     return F.transform(segments, lambda s: F.when(F.regexp_like(s, F.lit("[0-9]")) | (F.length(s) > 40), "*").otherwise(F.lower(s)))
 
 
@@ -53,19 +52,22 @@ def template_shares(urls: DataFrame, smoothing: float = 5.0, alike: float = 2.0)
     A branch counts as like the one above while its share lies within ``alike`` standard errors.
     """
     leaves = urls.groupBy("host", "template").agg(F.count(F.lit(1)).alias("n"), F.sum("unwanted").alias("k"))
-    chain = F.transform(F.sequence(F.lit(0), F.size("template")), lambda d: F.slice("template", F.lit(1), d))
-    steps = leaves.select("host", "template", "n", "k", F.explode(chain).alias("branch"))
-    branches = steps.groupBy("host", "branch").agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
+    chain = F.transform(F.sequence(F.lit(0), F.size("template")), lambda d: F.xxhash64(F.slice("template", F.lit(1), d)))
+    steps = leaves.select("host", "template", "n", "k", F.posexplode(chain).alias("depth", "branch"))  # a hash keeps long paths short
+    branches = steps.groupBy("host", "depth", "branch").agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
     total = leaves.agg(F.sum("k"), F.sum("n")).first()
     first = ((total[0] or 0) + 1.0) / ((total[1] or 0) + 2.0)
 
-    def descend(share: Column, branch: Column) -> Column:
+    def descend(above: Column, branch: Column) -> Column:
+        share = above["share"]
         differs = F.abs(branch["k"] / branch["n"] - share) > alike * F.sqrt(share * (1 - share) / branch["n"])
-        return F.when(differs, (branch["k"] + smoothing * share) / (branch["n"] + smoothing)).otherwise(share)
+        own = F.when(differs & (branch["n"] != above["n"]), (branch["k"] + smoothing * share) / (branch["n"] + smoothing)).otherwise(share)
+        return F.struct(own.alias("share"), branch["n"].alias("n"))
 
-    path = F.sort_array(F.collect_list(F.struct(F.size("branch").alias("depth"), "n", "k")))  # DEPTH + 1 at most
-    return (steps.select("host", "template", "branch").join(branches, ["host", "branch"]).groupBy("host", "template")
-            .agg(F.aggregate(path, F.lit(first), descend).alias("share")))
+    path = F.sort_array(F.collect_list(F.struct("depth", "n", "k")))  # of one path, so bounded by its length
+    start = F.struct(F.lit(first).alias("share"), F.lit(0).cast("long").alias("n"))
+    return (steps.select("host", "template", "depth", "branch").join(branches, ["host", "depth", "branch"]).groupBy("host", "template")
+            .agg(F.aggregate(path, start, descend)["share"].alias("share")))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, unwanted: Sequence[str] = UNWANTED,

@@ -157,3 +157,12 @@ def test_url_branches_below_the_fourth_segment_are_told_apart(spark):
 ])
 def test_names_of_a_layout_do_not_hide_the_article(page):
     assert pages.main_text(page.format(LINE), pages.fit(pages.prior())) == f"{LINE}{LINE}".strip()
+
+
+def test_many_learnt_patterns_find_what_few_do(spark, monkeypatch):
+    known = [(i, f"{name}: user{i}@example.com please") for i, name in enumerate(["Contact", "Writer", "Owner"] * 15)]
+    rows = spark.createDataFrame([*known, (98, None), (99, "Contact: KD-778-X, Owner: KD-9, room: 12")], "doc_id long, text string")
+    few = sorted(map(tuple, private_data.find_private_data(rows).collect()))
+    monkeypatch.setattr(private_data, "SENT", 1)
+    assert sorted(map(tuple, private_data.find_private_data(rows).collect())) == few and few[-1][-1] == "other:9:17,other:26:30"
+    assert private_data.without_private_data(rows.where("doc_id <> 98")).where("doc_id = 99").first().text == "Contact: [other], Owner: [other], room: 12"

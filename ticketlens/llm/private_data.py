@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 import pyarrow as pa
@@ -34,6 +34,9 @@ _SECRET = re.compile(r"(?<![A-Za-z0-9])(?=[A-Za-z]*[0-9])(?=[0-9]*[A-Za-z])[A-Za
 _CANDIDATE = re.compile(r"(?<![\w@.+-])[\w@.+-]*[0-9][\w@.+-]*")
 _CONTEXT = re.compile(r"(\w{1,30})([^\w\n]{1,6})$")
 
+#: Up to this many learnt patterns are sent to every task; more are joined with the texts.
+SENT = 50_000
+
 Span = tuple[str, int, int]
 
 
@@ -102,11 +105,10 @@ def find_spans(text: str | None, patterns: frozenset[str]) -> tuple[list[Span],
     return base, sorted(seeds + _free(seeds, more), key=_order)
 
 
-def learn_patterns(docs: DataFrame, turns: int = 3, least: float = 0.8, support: int = 10, most: int = 50_000) -> frozenset[str]:
-    """Contexts that reliably introduce identifiers, learnt from all of ``docs``.
+def learn_patterns(docs: DataFrame, turns: int = 3, least: float = 0.8, support: int = 10) -> DataFrame:
+    """Each ``pattern`` that reliably introduces identifiers, learnt from all of ``docs``.
 
-    A pattern needs ``support`` different instances and a score of ``least``. Should more than ``most``
-    qualify, which bounds what is sent to every task, those with the widest support are used.
+    A pattern needs ``support`` different instances and a score of ``least``.
     """
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -130,8 +132,32 @@ def learn_patterns(docs: DataFrame, turns: int = 3, least: float = 0.8, support:
             instances = (graph.join(patterns, "pattern").groupBy("instance")
                          .agg(F.greatest(F.max("seed"), F.avg("score")).alias("trust")))
             trust = graph.select("pattern", "instance").join(instances, "instance")
-    good = patterns.where((F.col("n") >= support) & (F.col("score") >= least))
-    return frozenset(r[0] for r in good.orderBy(F.desc("n"), "pattern").limit(most).select("pattern").collect())
+    return stored(patterns.where((F.col("n") >= support) & (F.col("score") >= least)).select("pattern"), "pii-patterns")
+
+
+def with_patterns(docs: DataFrame) -> tuple[DataFrame, frozenset[str]]:
+    """``docs`` with the learnt patterns that occur in each text as ``_patterns``, and those to look for in every text.
+
+    Few patterns are looked for everywhere, and ``_patterns`` is null. Many stay a table that Spark joins
+    with the contexts in the texts.
+    """
+    learnt = learn_patterns(docs)
+    few = learnt.limit(SENT + 1).collect()
+    if len(few) <= SENT:
+        return docs.withColumn("_patterns", F.lit(None).cast("array<string>")), frozenset(r[0] for r in few)
+
+    def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, text in zip(*batch.columns, strict=True):
+                text = text.as_py()
+                found = sorted({c for m in _CANDIDATE.finditer(text) if (c := context(text, m.start()))})
+                yield pa.RecordBatch.from_arrays([pa.array([key.as_py()] * len(found), pa.string()), pa.array(found, pa.string())], names=["_key", "pattern"])
+
+    seen = (docs.where(F.regexp_like("text", F.lit("[0-9]"))).select(F.md5("text").alias("_key"), "text")
+            .mapInArrow(contexts, "_key string, pattern string"))
+    known = (seen.join(learnt, "pattern").groupBy("_key").agg(F.collect_set("pattern").alias("_patterns"))  # of one text, so bounded by its length
+             .hint("rebalance"))  # lets the join split a text with very many copies
+    return docs.join(known, F.md5(docs["text"]) == known["_key"], "left").drop("_key"), frozenset()
 
 
 def _joined(spans: list[Span]) -> str:
@@ -145,35 +171,35 @@ def find_private_data(docs: DataFrame) -> DataFrame:
     has none; repeated rows each keep a row; an empty table gives an empty one; columns other than
     ``doc_id`` and ``text`` are not looked at.
     """
-    patterns = learn_patterns(docs)
+    rows, everywhere = with_patterns(docs.select("doc_id", "text"))
 
     @F.pandas_udf("struct<n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string>")
-    def found(texts: pd.Series) -> pd.DataFrame:
+    def found(texts: pd.Series, patterns: pd.Series) -> pd.DataFrame:
         rows = []
-        for base, spans in (find_spans(t, patterns) for t in texts):
+        for base, spans in (find_spans(t, everywhere if p is None else frozenset(p)) for t, p in zip(texts, patterns, strict=True)):
             rows.append((*[sum(k == kind for k, _, _ in base) for kind in BASE], hashlib.sha256(_joined(base).encode()).hexdigest(), _joined(spans)))
         return pd.DataFrame(rows, columns=["n_email", "n_ip", "n_card", "n_phone", "base_sha256", "spans"])
 
-    return docs.select("doc_id", found("text").alias("found")).select("doc_id", "found.*")
+    return rows.select("doc_id", found("text", "_patterns").alias("found")).select("doc_id", "found.*")
 
 
 def without_private_data(docs: DataFrame) -> DataFrame:
     """``docs`` with every span of personal data replaced by its kind in brackets; ``n_chars``, if there, follows."""
-    patterns = learn_patterns(docs)
+    rows, everywhere = with_patterns(docs)
 
     @F.pandas_udf("string")
-    def masked(texts: pd.Series) -> pd.Series:
-        def mask(text: str | None) -> str | None:
+    def masked(texts: pd.Series, patterns: pd.Series) -> pd.Series:
+        def mask(text: str | None, known: Sequence[str] | None) -> str | None:
             out, last = [], 0
-            for kind, start, end in find_spans(text, patterns)[1]:
+            for kind, start, end in find_spans(text, everywhere if known is None else frozenset(known))[1]:
                 if start >= last:
                     out += [text[last:start], f"[{kind}]"]
                 last = max(last, end)
             return "".join(out) + text[last:] if out else text
 
-        return texts.map(mask)
+        return pd.Series([mask(t, p) for t, p in zip(texts, patterns, strict=True)], dtype=object)
 
-    out = docs.withColumn("text", masked("text"))
+    out = rows.withColumn("text", masked("text", "_patterns")).drop("_patterns")
     return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else out
 
 

@@ -148,6 +148,14 @@ def test_url_branches_below_the_fourth_segment_are_told_apart(spark):
     assert {(r.path.split("/")[5], r.verdict) for r in got} == {("casino", "block"), ("news", "allow")}
 
 
+def test_quality_sample_draws_copies_one_by_one(spark, monkeypatch):
+    sizes, fit = [], quality.fit_scorer
+    monkeypatch.setattr(quality, "fit_scorer", lambda x, good: sizes.append(len(x)) or fit(x, good, steps=1))
+    for text in map(str, range(4)):
+        quality.train(spark.range(2_000).select(F.col("id").alias("doc_id"), F.lit(LINE + text).alias("text")), sample=1_000)
+    assert len(sizes) == 4 and all(800 < n < 1_200 for n in sizes)
+
+
 @pytest.mark.parametrize("page", [
     "<body class='single has-sidebar'><div class=post><p>{0}</p><p>{0}</p></div><div class=sidebar><p>side</p></div></body>",
     "<body><article class='post comments-open'><p>{0}</p><p>{0}</p></article><div id=comments><div><p>side</p><p>side</p></div></div></body>",

@@ -125,7 +125,10 @@ def fit_scorer(x: np.ndarray, good: np.ndarray, steps: int = 400, rate: float =
 
 
 def train(docs: DataFrame, sample: int = 4_000) -> Scorer:
-    """Fit the label model to all of ``docs`` and the scorer to about ``sample`` of them, chosen by a hash."""
+    """Fit the label model to all of ``docs`` and the scorer to about ``sample`` of them.
+
+    A hash of ``doc_id`` and text chooses the sample, so copies are drawn one by one.
+    """
     @F.pandas_udf("int")
     def voted(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: votes(statistics(t)[0]))
@@ -136,14 +139,14 @@ def train(docs: DataFrame, sample: int = 4_000) -> Scorer:
         return pd.DataFrame({"votes": [votes(s) for s, _ in found],
                              "x": [features(*f).astype(np.float16).tobytes() for f in found]})
 
-    texts = docs.select("text").where(F.trim("text") != "")
+    texts = docs.select("doc_id", "text").where(F.trim("text") != "")
     patterns = texts.groupBy(voted("text").alias("votes")).count().toPandas()
     if patterns.empty:
         return Scorer(np.zeros(BUCKETS, np.float32), 0.0)
     good = label_model(patterns["votes"].to_numpy(), patterns["count"].to_numpy())
     known = dict(zip(patterns["votes"], good, strict=True))
     share = min(1.0, sample / patterns["count"].sum())
-    chosen = texts.where(F.shiftrightunsigned(F.xxhash64("text"), 11) < F.lit(int(share * (1 << 53))))
+    chosen = texts.where(F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) < F.lit(int(share * (1 << 53))))
     rows = chosen.select(described("text").alias("d")).select("d.*").toPandas()
     if rows.empty:
         return Scorer(np.zeros(BUCKETS, np.float32), 4.0)

@@ -174,3 +174,8 @@ def test_many_learnt_patterns_find_what_few_do(spark, monkeypatch):
     monkeypatch.setattr(private_data, "SENT", 1)
     assert sorted(map(tuple, private_data.find_private_data(rows).collect())) == few and few[-1][-1] == "other:9:17,other:26:30"
     assert private_data.without_private_data(rows.where("doc_id <> 98")).where("doc_id = 99").first().text == "Contact: [other], Owner: [other], room: 12"
+
+
+def test_secrets_have_no_upper_length():
+    secret = "a1B2" * 100  # made up for the test
+    assert private_data.seed_spans(f"key {secret}.") == [("secret", 4, 404)]

@@ -179,3 +179,9 @@ def test_many_learnt_patterns_find_what_few_do(spark, monkeypatch):
 def test_secrets_have_no_upper_length():
     secret = "a1B2" * 100  # made up for the test
     assert private_data.seed_spans(f"key {secret}.") == [("secret", 4, 404)]
+
+
+def test_a_document_cut_by_the_mix_keeps_its_line_breaks(spark):
+    text = "  one\ntwo\n\n three\tfour " * 10
+    mixed = mixing.mixed_documents(spark.createDataFrame([(1, text, "a")], "doc_id long, text string, source string"), share=0.5)
+    assert [r.text for r in mixed.collect()] == ["  one\ntwo\n\n three\tfour " * 4 + "  one\ntwo\n\n three\tfour"]

@@ -120,8 +120,9 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share
                     max_epochs: float = 2.0, seed: int = 7) -> DataFrame:
     """The mix itself: rows of ``docs`` repeated as planned, all columns kept.
 
-    The last repetition of a document at its source's cut holds only its leading words, joined by spaces. Documents
-    without words are in the mix once for every whole repetition of their source.
+    The last repetition of a document at its source's cut holds only its leading words, with the white
+    space between them as it was, so that the mix meets its targets. Documents without words are in the
+    mix once for every whole repetition of their source.
     """
     text = F.col("row.text")
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")).select(
@@ -131,7 +132,7 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share
     whole = F.when(F.col("size") > 0, F.floor(F.col("taken") / F.col("size"))).otherwise(
         F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(1)).cast("int")
     rest = F.when(F.col("size") > 0, F.col("taken") % F.col("size")).otherwise(0)
-    leading = F.array_join(F.slice(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), F.lit(1), rest.cast("int")), " ")
+    leading = F.array_join(F.slice(F.regexp_extract_all(text, F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0)), F.lit(1), rest.cast("int")), "")
     copies = F.concat(F.array_repeat(text, whole), F.when(rest > 0, F.array(leading)).otherwise(F.array().cast("array<string>")))
     out = taken.select("row", F.explode(copies).alias("copy"))
     return out.select(*[(F.col("copy") if c == "text" else F.col(f"row.`{c}`")).alias(c) for c in docs.columns])

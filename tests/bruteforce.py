@@ -9,6 +9,8 @@ from datetime import datetime, timezone
 
 import pyarrow.parquet as pq
 
+from ticketlens.schemas import EXTRACT_TABLES, SCHEMAS
+
 TS_COLS = ["created_at", "updated_at", "first_response_at", "in_progress_at", "resolved_at", "closed_at"]
 REQUIRED = TS_COLS[:4]
 TICKET_COLUMNS = [
@@ -136,3 +138,72 @@ def replay(feed_rows: list[dict]):
         mark = after
         out[b] = ("partial" if quarantined else "succeeded", inserted, updated, quarantined, before, after)
     return out, late
+
+
+def broken_rules(t: dict[str, list[dict]]) -> list[tuple[str, int, str]]:
+    """(table, row index, rule) for every declared constraint that a row breaks."""
+    out = []
+    statuses = ["new", "assigned", "in_progress", "resolved", "closed"]
+    nullable = {"resolved_at", "closed_at", "resolution_minutes", "satisfaction_score"}
+    accepted = {("sla_rules", "priority"): ["P1", "P2", "P3", "P4"], ("tickets", "priority"): ["P1", "P2", "P3", "P4"],
+                ("tickets", "status"): statuses, ("ticket_status_history", "status"): statuses}
+    rels = [("agents", "team_id", "teams", "team_id"), ("subcategories", "category_id", "categories", "category_id"),
+            ("tickets", "category_id", "categories", "category_id"),
+            ("tickets", "subcategory_id", "subcategories", "subcategory_id"),
+            ("tickets", "assigned_team_id", "teams", "team_id"), ("tickets", "assigned_agent_id", "agents", "agent_id"),
+            ("tickets", "customer_id", "customers", "customer_id"),
+            ("ticket_status_history", "ticket_id", "tickets", "ticket_id")]
+    uniques = [(n, [SCHEMAS[n].fieldNames()[0]]) for n in EXTRACT_TABLES] + [("sla_rules", ["priority"]),
+                                                                  ("ticket_status_history", ["ticket_id", "sequence"])]
+
+    def le(a, b):
+        return None if a is None or b is None else a <= b
+
+    for name in EXTRACT_TABLES:
+        for i, r in enumerate(t[name]):
+            for col in r:
+                if r[col] is None and not (name == "tickets" and col in nullable):
+                    out.append((name, f"not_null_{col}", i))
+            for (tn, col), values in accepted.items():
+                if tn == name and r[col] is not None and r[col] not in values:
+                    out.append((name, f"accepted_values_{col}", i))
+            checks = []
+            if name == "sla_rules":
+                checks = [("check_target_hours_positive", None if r["target_hours"] is None else r["target_hours"] > 0)]
+            if name == "ticket_status_history":
+                checks = [("check_sequence_positive", None if r["sequence"] is None else r["sequence"] > 0)]
+            if name == "tickets":
+                def ge0(v):
+                    return None if v is None else v >= 0
+                s = r["satisfaction_score"]
+                checks = [
+                    ("check_first_response_minutes_nonnegative", ge0(r["first_response_minutes"])),
+                    ("check_resolution_minutes_nonnegative", ge0(r["resolution_minutes"])),
+                    ("check_reopened_count_nonnegative", ge0(r["reopened_count"])),
+                    ("check_escalation_count_nonnegative", ge0(r["escalation_count"])),
+                    ("check_satisfaction_score_range", None if s is None else 1 <= s <= 5),
+                    ("check_created_before_first_response", le(r["created_at"], r["first_response_at"])),
+                    ("check_first_response_before_in_progress", le(r["first_response_at"], r["in_progress_at"])),
+                    ("check_in_progress_before_resolved", le(r["in_progress_at"], r["resolved_at"])),
+                    ("check_resolved_before_closed", le(r["resolved_at"], r["closed_at"])),
+                    ("check_closed_requires_resolved", r["closed_at"] is None or r["resolved_at"] is not None),
+                    ("check_updated_after_created", le(r["created_at"], r["updated_at"])),
+                ]
+            out += [(name, rule, i) for rule, ok in checks if ok is False]
+        for tn, cols in uniques:
+            if tn != name:
+                continue
+            counts = {}
+            for r in t[name]:
+                k = tuple(r[c] for c in cols)
+                if None not in k:
+                    counts[k] = counts.get(k, 0) + 1
+            out += [(name, "unique_" + "_".join(cols), i) for i, r in enumerate(t[name])
+                    if None not in tuple(r[c] for c in cols) and counts[tuple(r[c] for c in cols)] > 1]
+        for child, col, parent, pcol in rels:
+            if child != name:
+                continue
+            parents = {p[pcol] for p in t[parent]}
+            out += [(name, f"relationship_{col}", i) for i, r in enumerate(t[name])
+                    if r[col] is not None and r[col] not in parents]
+    return [(name, i, rule) for name, rule, i in out]

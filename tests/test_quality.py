@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 import bruteforce as bf
 from helpers import data_dir
 from ticketlens.plans import quality
-from ticketlens.schemas import EXTRACT_TABLES
+from ticketlens.schemas import EXTRACT_TABLES, PRIMARY_KEYS
 from ticketlens.sources.tables import read_extract, table_path
 
 STATUSES = ["new", "assigned", "in_progress", "resolved", "closed"]
@@ -138,80 +138,10 @@ def test_checks_are_zero_on_clean_rows_and_count_dirty_ones(spark):
         quality.run_warehouse_checks(frames(dirty))
 
 
-def _constraint_rows(folder):
-    """(table, rule, first column) for every broken rule, in plain Python."""
-    from ticketlens.schemas import PRIMARY_KEYS, SCHEMAS
-    t = _tables(folder)
-    out = []
-    nullable = {"resolved_at", "closed_at", "resolution_minutes", "satisfaction_score"}
-    accepted = {("sla_rules", "priority"): ["P1", "P2", "P3", "P4"], ("tickets", "priority"): ["P1", "P2", "P3", "P4"],
-                ("tickets", "status"): STATUSES, ("ticket_status_history", "status"): STATUSES}
-    rels = [("agents", "team_id", "teams", "team_id"), ("subcategories", "category_id", "categories", "category_id"),
-            ("tickets", "category_id", "categories", "category_id"),
-            ("tickets", "subcategory_id", "subcategories", "subcategory_id"),
-            ("tickets", "assigned_team_id", "teams", "team_id"), ("tickets", "assigned_agent_id", "agents", "agent_id"),
-            ("tickets", "customer_id", "customers", "customer_id"),
-            ("ticket_status_history", "ticket_id", "tickets", "ticket_id")]
-    uniques = [(n, [PRIMARY_KEYS[n]]) for n in EXTRACT_TABLES] + [("sla_rules", ["priority"]),
-                                                                  ("ticket_status_history", ["ticket_id", "sequence"])]
-
-    def le(a, b):
-        return None if a is None or b is None else a <= b
-
-    for name in EXTRACT_TABLES:
-        key = PRIMARY_KEYS[name]
-        for r in t[name]:
-            for col in SCHEMAS[name].fieldNames():
-                if r[col] is None and not (name == "tickets" and col in nullable):
-                    out.append((name, f"not_null_{col}", r[key]))
-            for (tn, col), values in accepted.items():
-                if tn == name and r[col] is not None and r[col] not in values:
-                    out.append((name, f"accepted_values_{col}", r[key]))
-            checks = []
-            if name == "sla_rules":
-                checks = [("check_target_hours_positive", None if r["target_hours"] is None else r["target_hours"] > 0)]
-            if name == "ticket_status_history":
-                checks = [("check_sequence_positive", None if r["sequence"] is None else r["sequence"] > 0)]
-            if name == "tickets":
-                def ge0(v):
-                    return None if v is None else v >= 0
-                s = r["satisfaction_score"]
-                checks = [
-                    ("check_first_response_minutes_nonnegative", ge0(r["first_response_minutes"])),
-                    ("check_resolution_minutes_nonnegative", ge0(r["resolution_minutes"])),
-                    ("check_reopened_count_nonnegative", ge0(r["reopened_count"])),
-                    ("check_escalation_count_nonnegative", ge0(r["escalation_count"])),
-                    ("check_satisfaction_score_range", None if s is None else 1 <= s <= 5),
-                    ("check_created_before_first_response", le(r["created_at"], r["first_response_at"])),
-                    ("check_first_response_before_in_progress", le(r["first_response_at"], r["in_progress_at"])),
-                    ("check_in_progress_before_resolved", le(r["in_progress_at"], r["resolved_at"])),
-                    ("check_resolved_before_closed", le(r["resolved_at"], r["closed_at"])),
-                    ("check_closed_requires_resolved", r["closed_at"] is None or r["resolved_at"] is not None),
-                    ("check_updated_after_created", le(r["created_at"], r["updated_at"])),
-                ]
-            out += [(name, rule, r[key]) for rule, ok in checks if ok is False]
-        for tn, cols in uniques:
-            if tn != name:
-                continue
-            counts = {}
-            for r in t[name]:
-                k = tuple(r[c] for c in cols)
-                if None not in k:
-                    counts[k] = counts.get(k, 0) + 1
-            out += [(name, "unique_" + "_".join(cols), r[key]) for r in t[name]
-                    if None not in tuple(r[c] for c in cols) and counts[tuple(r[c] for c in cols)] > 1]
-        for child, col, parent, pcol in rels:
-            if child != name:
-                continue
-            parents = {p[pcol] for p in t[parent]}
-            out += [(name, f"relationship_{col}", r[key]) for r in t[name]
-                    if r[col] is not None and r[col] not in parents]
-    return sorted(out, key=repr)
-
-
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_constraint_rows_match_python(spark, scale):
     folder = data_dir(scale)
     got = quality.constraint_violation_rows(read_extract(spark, folder)).collect()
+    tables = _tables(folder)
     assert sorted(((r["table_name"], r["rule_name"], r["record_key"]) for r in got), key=repr) == \
-        _constraint_rows(folder)
+        sorted(((name, rule, tables[name][i][PRIMARY_KEYS[name]]) for name, i, rule in bf.broken_rules(tables)), key=repr)

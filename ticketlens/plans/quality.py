@@ -499,43 +499,49 @@ def _check_rules() -> dict[str, list[tuple[str, F.Column]]]:
     }
 
 
-def constraint_violation_rows(tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per (table, row, broken rule): rule name, the row's first column and its JSON."""
-    out = []
+def _flagged(rows: DataFrame, columns: list[str], keys: DataFrame, flag: str) -> DataFrame:
+    """``rows`` plus ``flag``: whether ``keys`` has their values of ``columns`` (false if one is null)."""
+    keys = keys.select(*[F.col(c).alias(f"_{flag}{i}") for i, c in enumerate(keys.columns)]).hint("rebalance")  # lets the join split a hot key
+    same = reduce(lambda a, b: a & b, [F.col(c) == F.col(f"_{flag}{i}") for i, c in enumerate(columns)])
+    return (rows.join(keys, same, "left").withColumn(flag, F.col(f"_{flag}0").isNotNull())
+            .drop(*[f"_{flag}{i}" for i in range(len(columns))]))
 
-    def emit(name: str, df: DataFrame, rule: F.Column) -> DataFrame:
-        return df.select(F.lit(name).alias("table_name"), rule.alias("rule_name"),
-                         F.col(PRIMARY_KEYS[name]).cast("string").alias("record_key"),
-                         F.to_json(F.struct(*SCHEMAS[name].fieldNames()), {"ignoreNullFields": "false"})
-                         .alias("row_json"))
 
-    for name in EXTRACT_TABLES:
-        df = tables[name].select(*SCHEMAS[name].fieldNames())
-        columns = SCHEMAS[name].fieldNames()
-        required = [x for x in columns if not (name == "tickets" and x in NULLABLE_TICKET_COLUMNS)]
-        checks = [(f"not_null_{x}", F.col(x).isNull()) for x in required]
-        checks += [(f"accepted_values_{col}", F.col(col).isNotNull() & ~F.col(col).isin(*values))
-                   for tname, col, values in ACCEPTED_VALUES if tname == name]
-        checks += [(rule, ~F.coalesce(pred, F.lit(True))) for rule, pred in _check_rules().get(name, [])]
-        # One pass per table: every broken row rule of a row becomes one output row.
-        names = F.array_compact(F.array(*[F.when(cond, F.lit(rule)) for rule, cond in checks]))
-        out.append(emit(name, df.withColumn("_rule", F.explode(names)), F.col("_rule")))
-
-        for tname, cols in UNIQUE_KEYS:
-            if tname != name:
-                continue
-            rule = "unique_" + "_".join(cols)
-            keyed = df.filter(reduce(lambda a, b: a & b, [F.col(x).isNotNull() for x in cols]))
-            repeated = keyed.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").drop("_n")
-            out.append(emit(name, keyed.join(repeated, cols, "left_semi"), F.lit(rule)))
-
-        for child, col, parent, pcol in RELATIONSHIPS:
-            if child != name:
-                continue
-            parents = tables[parent].select(F.col(pcol).alias(col)).distinct().hint("rebalance")  # splits a hot key
-            orphans = df.filter(F.col(col).isNotNull()).join(parents, col, "left_anti")
-            out.append(emit(name, orphans, F.lit(f"relationship_{col}")))
-    return _union(out)
+def with_broken_rules(name: str, rows: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+    """``rows`` of table ``name`` plus ``_rules``: the declared constraints that each breaks.
+
+    ``parents`` holds the tables that ``name`` refers to. The wide rows are read once; repeated keys and
+    parents are attached as flags.
+    """
+    columns = SCHEMAS[name].fieldNames()
+    required = [x for x in columns if not (name == "tickets" and x in NULLABLE_TICKET_COLUMNS)]
+    checks = [(f"not_null_{x}", F.col(x).isNull()) for x in required]
+    checks += [(f"accepted_values_{col}", F.col(col).isNotNull() & ~F.col(col).isin(*values))
+               for tname, col, values in ACCEPTED_VALUES if tname == name]
+    checks += [(rule, ~F.coalesce(pred, F.lit(True))) for rule, pred in _check_rules().get(name, [])]
+    out = rows
+    for i, cols in enumerate(cols for tname, cols in UNIQUE_KEYS if tname == name):
+        repeated = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").drop("_n").dropna()
+        out = _flagged(out, cols, repeated, f"_unique{i}")
+        checks.append(("unique_" + "_".join(cols), F.col(f"_unique{i}")))
+    for i, (col, parent, pcol) in enumerate((col, parent, pcol) for child, col, parent, pcol in RELATIONSHIPS if child == name):
+        out = _flagged(out, [col], parents[parent].select(pcol).distinct().dropna(), f"_parent{i}")
+        checks.append((f"relationship_{col}", F.col(col).isNotNull() & ~F.col(f"_parent{i}")))
+    broken = F.array_compact(F.array(*[F.when(cond, F.lit(rule)) for rule, cond in checks]))
+    return out.select(*rows.columns, broken.alias("_rules"))
+
+
+def violations(name: str, flagged: DataFrame) -> DataFrame:
+    """One row per row of table ``name`` and rule in its ``_rules``: rule name, the row's first column and its JSON."""
+    return flagged.select(F.lit(name).alias("table_name"), F.explode("_rules").alias("rule_name"),
+                          F.col(PRIMARY_KEYS[name]).cast("string").alias("record_key"),
+                          F.to_json(F.struct(*SCHEMAS[name].fieldNames()), {"ignoreNullFields": "false"}).alias("row_json"))
+
+
+def constraint_violation_rows(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per (table, row, broken rule): rule name, the row's first column and its JSON."""
+    return _union([violations(name, with_broken_rules(name, tables[name].select(*SCHEMAS[name].fieldNames()), tables))
+                   for name in EXTRACT_TABLES])
 
 
 # --------------------------------------------------------------------------

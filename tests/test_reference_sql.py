@@ -56,6 +56,7 @@ CASES = [
     (marts.gold_priority_metrics_job, marts.GOLD_PRIORITY_METRICS_SQL),
     (movements.ticket_reassignments_job, movements.TICKET_REASSIGNMENTS_SQL),
     (movements.backlog_flow_by_team_job, movements.BACKLOG_FLOW_BY_TEAM_SQL),
+    (movements.handoff_routes_job, movements.HANDOFF_ROUTES_SQL),
 ]
 
 

@@ -91,6 +91,44 @@ FROM d
 """
 
 
+def handoff_routes(routing: DataFrame) -> DataFrame:
+    """The routes that tickets take from team to team until they are first resolved: how many take each, and how long.
+
+    Teams that take over are found by an ordered scan that splits a ticket with very many versions across tasks; only
+    those takeovers, not all versions, meet to form the ticket's route. An unknown team is the one before.
+    """
+    at = F.struct("changed_at", "version_no")
+    solved = F.min(F.when(F.col("status") == "resolved", at))
+    times = (routing.groupBy("ticket_id").agg(solved.alias("_solved"), F.min("changed_at").alias("_start"))
+             .where("_solved IS NOT NULL").select(F.col("ticket_id").alias("_id"), "_solved", "_start").hint("rebalance"))
+    known = (routing.where("assigned_team_id IS NOT NULL").select("ticket_id", "changed_at", "version_no", "assigned_team_id")
+             .join(times, (F.col("ticket_id") == F.col("_id")) & (at <= F.col("_solved"))))
+    scanned = with_previous(known, ["ticket_id"], ["changed_at", "version_no"], ["assigned_team_id"])
+    takeovers = scanned.where(~F.col("assigned_team_id").eqNullSafe(F.col("_prev_assigned_team_id")))
+    stops = F.sort_array(F.collect_list(F.struct("changed_at", "version_no", "assigned_team_id")))
+    routes = takeovers.groupBy("ticket_id").agg(
+        F.transform(stops, lambda s: s["assigned_team_id"]).alias("teams"),
+        F.max((F.unix_micros("_solved.changed_at") - F.unix_micros("_start")) / 3.6e9).alias("hours"))
+    return routes.groupBy(F.array_join("teams", " > ").alias("route")).agg(
+        F.max(F.size("teams") - 1).alias("team_changes"), F.count(F.lit(1)).alias("ticket_count"), F.avg("hours").alias("average_hours"),
+        F.max("hours").alias("longest_hours"))
+
+
+HANDOFF_ROUTES_SQL = """
+WITH v AS (SELECT DISTINCT * FROM ticket_routing),
+n AS (SELECT *, row_number() OVER (PARTITION BY ticket_id ORDER BY changed_at, version_no) AS pos,
+             min(changed_at) OVER (PARTITION BY ticket_id) AS began FROM v),
+r AS (SELECT ticket_id, min(pos) AS last, min(changed_at) AS ended FROM n WHERE status = 'resolved' GROUP BY ticket_id),
+k AS (SELECT n.*, r.ended, lag(assigned_team_id) OVER (PARTITION BY n.ticket_id ORDER BY pos) AS before
+      FROM n JOIN r ON n.ticket_id = r.ticket_id AND pos <= last WHERE assigned_team_id IS NOT NULL),
+t AS (SELECT ticket_id, string_agg(assigned_team_id, ' > ' ORDER BY pos) AS route, count(*) - 1 AS changes,
+             (epoch_us(any_value(ended)) - epoch_us(any_value(began))) / 3.6e9 AS hours
+      FROM k WHERE assigned_team_id IS DISTINCT FROM before GROUP BY ticket_id)
+SELECT route, max(changes)::INT AS team_changes, count(*) AS ticket_count, avg(hours) AS average_hours, max(hours) AS longest_hours
+FROM t GROUP BY route
+"""
+
+
 def ticket_change_log(silver: DataFrame) -> DataFrame:
     """Audit trail of clean ticket versions: one row per version and audited field that differs from the version before.
 
@@ -144,3 +182,7 @@ def ticket_change_log_job(spark, folder):
 def repeat_incidents_job(spark, folder):
     return repeat_incidents(merge_current_tickets(read_table(spark, folder, "tickets", file_order=True),
                                                   read_table(spark, folder, "ticket_feed")))
+
+
+def handoff_routes_job(spark, folder):
+    return handoff_routes(read_table(spark, folder, "ticket_routing"))

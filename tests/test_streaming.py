@@ -1,16 +1,20 @@
 """Streams over several input files: results equal the batch definitions, restarts add nothing."""
 
 import json
-from datetime import timezone
+from collections import defaultdict
+from datetime import datetime, timedelta, timezone
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 import bruteforce as bf
+from helpers import data_dir
 from ticketlens.plans import refine
 from ticketlens.schemas import TICKET_COLUMNS
 from ticketlens.sources.tables import read_table, table_path
-from ticketlens.streaming import landing, silver, status
+from ticketlens.sources.versioned import step_paths
+from ticketlens.streaming import landing, repeats, silver, status
 
 
 def _split(spark, df, folder, parts, order_col):
@@ -79,7 +83,6 @@ def test_latest_status_stream_matches_python(spark, sample_dir, work_dir):
 
 
 def test_silver_merge_rewrites_only_touched_buckets(spark, sample_dir, work_dir):
-    from ticketlens.sources.versioned import commits
     feed = read_table(spark, sample_dir, "ticket_feed")
     lake = f"{work_dir}/lake"
     silver.merge_batch(spark, feed, 0, lake, buckets=16)
@@ -89,21 +92,66 @@ def test_silver_merge_rewrites_only_touched_buckets(spark, sample_dir, work_dir)
     newer = feed.filter(F.col("ticket_id") == one).limit(1) \
         .withColumn("updated_at", F.lit("2030-01-01T00:00:00Z")).withColumn("status", F.lit("Closed"))
     silver.merge_batch(spark, newer, 1, lake, buckets=16)
-    log = commits(spark, lake + "/current").orderBy("version").collect()
-    assert len(log[0]["partitions"]) > 1 and len(log[1]["partitions"]) == 1
+    before, after = [step_paths(spark, lake, k) for k in (0, 1)]
+    assert len(before) > 2 and before.keys() == after.keys()
+    assert sum(before[b] != after[b] for b in before if b != "rejects") == 1
     second = {r["ticket_id"]: r for r in silver.read_current_tickets(spark, lake).collect()}
     assert second.keys() == first.keys()
     assert second[one]["status"] == "Closed"
     assert all(second[t] == first[t] for t in first if t != one)
 
 
-def test_silver_stream_compaction_keeps_rows_and_bounds_parts(spark, sample_dir, work_dir):
+def test_silver_stream_reads_one_folder_per_bucket_after_many_micro_batches(spark, sample_dir, work_dir):
     feed = read_table(spark, sample_dir, "ticket_feed")
     _split(spark, feed, f"{work_dir}/in", 5, "batch_id")
     got = silver.stream_silver_refine(spark, f"{work_dir}/in/*", f"{work_dir}/lake", f"{work_dir}/ckpt",
-                                      max_files_per_trigger=1, buckets=16, compact_every=2)
+                                      max_files_per_trigger=1, buckets=16)
     expected = refine.latest_ticket_versions(refine.silver_tickets(feed)).select(*TICKET_COLUMNS)
     assert sorted(got.collect()) == sorted(expected.collect())
-    # Five micro-batches, compacted after the second and fourth: the base and one later part are read.
-    parts = {f.split("/part=")[1].split("/")[0] for f in got.inputFiles() if "/part=" in f}
-    assert len(parts) == 2 and any("base-" in p for p in parts)
+    folders = {f.rsplit("/", 1)[0] for f in got.inputFiles()}
+    assert len(folders) == len({f.rsplit("/", 1)[1] for f in folders}) <= 16
+
+
+def test_a_stream_refuses_a_table_that_lacks_its_last_micro_batch(spark, sample_dir, work_dir):
+    with pytest.raises(RuntimeError, match="no record of micro-batch 2"):
+        silver.merge_batch(spark, read_table(spark, sample_dir, "ticket_feed"), 3, f"{work_dir}/lake")
+
+
+def plain_repeats_gone(rows, kept):
+    """Whether ``kept`` holds each message's first arrival, and no repeat within 24 hours of a kept one."""
+    arrivals, stays = defaultdict(list), defaultdict(list)
+    for payload, at in rows:
+        arrivals[payload].append(at)
+    for payload, at in kept:
+        stays[payload].append(at)
+    return (len(kept) == len(set(kept)) and set(kept) <= set(rows) and stays.keys() == arrivals.keys()
+            and all(min(times) == min(stays[p]) for p, times in arrivals.items())
+            and all(b - a > timedelta(hours=24) for times in map(sorted, stays.values()) for a, b in zip(times, times[1:]))
+            and all(any(timedelta(0) <= at - s for s in stays[p]) for p, times in arrivals.items() for at in times))
+
+
+def test_repeats_are_dropped_across_micro_batches_and_a_restart(spark, work_dir):
+    start = datetime(2024, 1, 1, tzinfo=timezone.utc)
+    # Made-up arrivals in hours, one list per file; "b" lands out of order, "e" comes back days later.
+    files = [[("a", 0), ("a", 1), ("b", 5), ("{broken", 2), ("e", 3)], [("a", 20), ("b", 4), ("c", 21), ("c", 21)],
+             [("a", 23), ("c", 44), ("d", 50)], [("e", 90), ("d", 60), ("f", 91), ("A", 92)]]
+    rows = [[(p, start + timedelta(hours=h)) for p, h in part] for part in files]
+
+    def run(parts):
+        for k in parts:
+            spark.createDataFrame(rows[k], "payload string, arrived_at timestamp").coalesce(1).write.parquet(f"{work_dir}/in/part-{k}")
+        return repeats.stream_drop_repeats(spark, f"{work_dir}/in/*", f"{work_dir}/out", f"{work_dir}/ckpt", max_files_per_trigger=1)
+
+    run([0, 1])
+    got = [(r.payload, r.arrived_at.replace(tzinfo=timezone.utc)) for r in run([2, 3]).collect()]  # restarts from the checkpoint
+    assert plain_repeats_gone(sum(rows, []), got)
+    assert sorted(p for p, _ in got) == ["A", "a", "b", "c", "d", "e", "e", "f", "{broken"]
+    memory = spark.read.parquet(step_paths(spark, f"{work_dir}/out", 3)["memory"])
+    assert {r.payload for r in memory.collect()} == {"d", "e", "f", "A"}  # the rest is forgotten
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_repeats_of_a_whole_table_are_gone(spark, scale):
+    rows = [tuple(r) for r in read_table(spark, data_dir(scale), "event_landing").collect()]
+    got = [tuple(r) for r in repeats.stream_drop_repeats_job(spark, data_dir(scale)).collect()]
+    assert len(got) < len(rows) and plain_repeats_gone(rows, got)

@@ -143,28 +143,15 @@ def append_partitions(spark: SparkSession, df: DataFrame, root: str, partition_c
     return path, values
 
 
-def _live_parts(spark: SparkSession, root: str) -> DataFrame | None:
-    """Commit rows of the partitioned table at ``root`` that readers need: the newest base and later parts.
-
-    A base (written by ``compact_partitions``) holds the newest rows of every
-    value, so parts committed before it are never read again. Only the
-    commit rows' times and kinds reach the driver.
-    """
+def _partition_parts(spark: SparkSession, root: str) -> DataFrame | None:
+    """Commit rows of the partitioned table at ``root``."""
     log = commits(spark, root)
-    if log is None:
-        return None
-    parts = log.filter(F.col("kind").isin("partitions", "base"))
-    order = sorted((r["committed_at"], r["version"], r["kind"]) for r in
-                   parts.select("committed_at", "version", "kind").collect())
-    bases = [i for i, (_, _, kind) in enumerate(order) if kind == "base"]
-    if bases:
-        parts = parts.filter(F.col("version").isin([version for _, version, _ in order[bases[-1]:]]))
-    return parts
+    return None if log is None else log.filter(F.col("kind") == "partitions")
 
 
 def committed_partition_values(spark: SparkSession, root: str) -> set[str]:
     """Every partition value held by a committed part of the table at ``root``."""
-    parts = _live_parts(spark, root)
+    parts = _partition_parts(spark, root)
     if parts is None:
         return set()
     rows = parts.select(F.explode("partitions")).distinct().collect()
@@ -173,7 +160,7 @@ def committed_partition_values(spark: SparkSession, root: str) -> set[str]:
 
 def read_latest_partitions(spark: SparkSession, root: str, partition_col: str) -> DataFrame | None:
     """Rows of the newest committed part for every value of ``partition_col``."""
-    parts = _live_parts(spark, root)
+    parts = _partition_parts(spark, root)
     if parts is None:
         return None
     paths = [r["path"] for r in parts.select("path").collect()]
@@ -189,27 +176,49 @@ def read_latest_partitions(spark: SparkSession, root: str, partition_col: str) -
     return rows.join(newest, keep, "left_semi").drop("_part", "part")
 
 
-def compact_partitions(spark: SparkSession, root: str, partition_col: str, tag: str = "") -> str | None:
-    """Rewrite the newest rows of every value of the table at ``root`` as one base part; return its folder.
+# --------------------------------------------------------------------------
+# Steps of a stream
+# --------------------------------------------------------------------------
 
-    Readers then list only the base and the parts committed after it, so the
-    cost of reading stays bounded however many parts were appended. Earlier
-    parts stay on disk untouched; a retention job may remove them.
-    """
-    current = read_latest_partitions(spark, root, partition_col)
-    if current is None:
+STEPS = "_steps"
+STEP_SCHEMA = "step long, name string, path string"
+
+
+def step_folder(root: str, step: int) -> str:
+    """A new folder for what micro-batch ``step`` writes; nobody reads it before ``commit_step`` names it."""
+    return f"{root}/{_new_version(f'step-{step:012d}-')}"
+
+
+def commit_step(spark: SparkSession, root: str, step: int, paths: dict[str, str]) -> None:
+    """Record where the named parts of the table at ``root`` lie after micro-batch ``step``."""
+    rows = [(step, name, path) for name, path in paths.items()]
+    spark.createDataFrame(rows, STEP_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/{STEPS}/{step:012d}")
+
+
+def step_paths(spark: SparkSession, root: str, step: int) -> dict[str, str] | None:
+    """The parts that micro-batch ``step`` recorded, or None if it didn't finish. Reads that one record only."""
+    try:
+        rows = spark.read.schema(STEP_SCHEMA).parquet(f"{root}/{STEPS}/{step:012d}").collect()
+    except AnalysisException:
         return None
-    values = sorted(committed_partition_values(spark, root))
-    version = _new_version(tag)
-    path = f"{root}/part={version}"
-    current.hint("rebalance", partition_col).write.mode("errorifexists").partitionBy(partition_col).parquet(path)
-    _commit(spark, root, version, path, "base", values)
-    return path
+    return {r["name"]: r["path"] for r in rows} if rows else None
 
 
-def committed_tags(spark: SparkSession, root: str, prefix: str) -> set[str]:
-    """Versions at ``root`` whose name starts with ``prefix``."""
-    log = commits(spark, root)
-    if log is None:
-        return set()
-    return {r["version"] for r in log.filter(F.col("version").startswith(prefix)).select("version").collect()}
+def earlier_step_paths(spark: SparkSession, root: str, step: int) -> dict[str, str]:
+    """What the micro-batch before ``step`` recorded; empty before the first one."""
+    found = step_paths(spark, root, step - 1) if step else {}
+    if found is None:
+        raise RuntimeError(f"{root} has no record of micro-batch {step - 1}; the stream's checkpoint belongs to another table")
+    return found
+
+
+def all_step_paths(spark: SparkSession, root: str) -> list[dict[str, str]]:
+    """The parts recorded by every micro-batch, in order; for readers, as its cost grows with their number."""
+    try:
+        rows = spark.read.schema(STEP_SCHEMA).parquet(f"{root}/{STEPS}/*").collect()
+    except AnalysisException:
+        return []
+    steps: dict[int, dict[str, str]] = {}
+    for r in rows:
+        steps.setdefault(r["step"], {})[r["name"]] = r["path"]
+    return [steps[k] for k in sorted(steps)]

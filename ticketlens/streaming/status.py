@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ticketlens.functions.timestamps import parse_iso_instant
 from ticketlens.schemas import EVENT_LANDING
-from ticketlens.sources.versioned import append_part, committed_tags, read_current
+from ticketlens.sources.versioned import all_step_paths, commit_step, step_folder, step_paths
 from ticketlens.sources.tables import stream_source
 
 INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
@@ -54,9 +54,10 @@ def latest_status(usable: DataFrame) -> DataFrame:
 
 
 def _append_changes(spark: SparkSession, batch: DataFrame, batch_id: int, out: str) -> None:
-    tag = f"b{batch_id:012d}-"
-    if not committed_tags(spark, out, tag):
-        append_part(spark, batch.withColumn("_trigger", F.lit(batch_id).cast("long")), out, tag=tag)
+    if step_paths(spark, out, batch_id) is None:
+        path = step_folder(out, batch_id)
+        batch.withColumn("_trigger", F.lit(batch_id).cast("long")).write.parquet(path)
+        commit_step(spark, out, batch_id, {"rows": path})
 
 
 def keep_per_ticket(spark: SparkSession, source: str, summary: Callable[[DataFrame], DataFrame], out: str, checkpoint: str,
@@ -72,9 +73,10 @@ def keep_per_ticket(spark: SparkSession, source: str, summary: Callable[[DataFra
     query = (rows.writeStream.outputMode("update").foreachBatch(lambda df, batch_id: _append_changes(spark, df, batch_id, out))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    kept = read_current(spark, out)
-    if kept is None:
+    paths = [parts["rows"] for parts in all_step_paths(spark, out)]
+    if not paths:
         return spark.createDataFrame([], rows.schema)
+    kept = spark.read.parquet(*paths)
     values = [c for c in rows.columns if c != "ticket_id"]
     return kept.groupBy("ticket_id").agg(F.max_by(F.struct(*values), "_trigger").alias("_v")).select("ticket_id", "_v.*")
 

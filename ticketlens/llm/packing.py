@@ -14,10 +14,12 @@ from __future__ import annotations
 import json
 import os
 import re
+import sys
 import unicodedata
 import zlib
+from array import array
 from collections.abc import Iterator
-from itertools import chain
+from types import ModuleType
 
 import numpy as np
 import pandas as pd
@@ -33,20 +35,27 @@ END = 0
 GROUP_TOKENS = 2_000_000
 
 
+#: The letter that stands for each byte in byte-level vocabularies: itself if it can be seen, else the next free one above 255.
+_SEEN = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(sorted(set(range(256)) - set(_SEEN)))}
+
+
 class WordEncoder:
     """Token ids of texts, looking each distinct word up once.
 
     The vocabulary lower-cases, drops white space and merges only inside the parts its split pattern
-    finds. So a text's ids are its words' ids in a row, and words and parts seen before come from a
-    table. Two generations of about ``most`` entries bound it; those in use move to the young one.
+    finds. So a text's ids are its words' ids in a row, and words seen before come from a table. Two
+    generations of about ``most`` words bound it; those in use move to the young one.
     """
 
-    def __init__(self, vocabulary: str, most: int = 600_000):
+    def __init__(self, vocabulary: str, most: int = 250_000):
         from tokenizers import Tokenizer
 
+        definition = json.loads(vocabulary)
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True
-        self.parts = regex.compile(json.loads(vocabulary)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self.model = self.tokenizer.model
+        self.marks = [token["content"].lower() for token in definition["added_tokens"]]
+        self.parts = regex.compile(definition["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.most = most
         self.young: dict[str, bytes] = {}
         self.old: dict[str, bytes] = {}
@@ -54,31 +63,21 @@ class WordEncoder:
     def _learn(self, words: list[str]) -> None:
         if len(self.young) > self.most:
             self.young, self.old = {}, self.young
-        split = {}
         for word in words:
             if (ids := self.old.get(word)) is None:
-                split[word] = self.parts.findall(word)
-            else:
-                self.young[word] = ids
-        new = [x for x in dict.fromkeys(chain.from_iterable(split.values())) if x not in self.young]
-        for at in range(0, len(new), 2_000):
-            some = new[at:at + 2_000]
-            got = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(got.ids, dtype="<u4").tobytes()
-            ends = 4 * np.searchsorted(np.array(got.word_ids), np.arange(len(some)), side="right")
-            start = 0
-            for part, end in zip(some, ends.tolist(), strict=True):
-                self.young[part] = ids[start:end]
-                start = end
-        for word, parts in split.items():
-            if len(parts) > 1:
-                self.young[word] = b"".join(map(self.young.__getitem__, parts))
+                parts = self.parts.findall(word)
+                if not (word.isascii() and word.isprintable()):
+                    parts = [part.encode().decode("latin-1").translate(BYTE_LETTERS) for part in parts]
+                ids = array("I", [token.id for part in parts for token in self.model.tokenize(part)]).tobytes()
+            self.young[word] = ids
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit numbers."""
-        if _BEYOND_LATIN.search(text):  # there, lower case and white space may differ between libraries
+        lower = text.lower()
+        if _BEYOND_LATIN.search(text) or any(mark in lower for mark in self.marks):
+            # Lower case and white space may differ between libraries there; and a special token is one id, not text.
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        words = (text if text.isascii() else unicodedata.normalize("NFC", text)).lower().split()
+        words = (lower if text.isascii() else unicodedata.normalize("NFC", text).lower()).split()
         while True:
             try:
                 return b"".join(map(self.young.__getitem__, words))
@@ -90,14 +89,14 @@ _BEYOND_LATIN = re.compile(r"[^\x00-\x1B\x20-\u012F\u0132-\u017E\u2010-\u2027]")
 
 
 def process_encoder(vocabulary: str) -> WordEncoder:
-    """This process's encoder, kept from task to task for as long as the worker lives."""
-    import tokenizers
-
-    kept = vars(tokenizers).setdefault("_word_encoders", {})
-    if vocabulary not in kept:
-        kept.clear()
-        kept[vocabulary] = WordEncoder(vocabulary)
-    return kept[vocabulary]
+    """This process's encoder, kept from task to task for as long as the worker lives.
+
+    This module's code travels with each job, so its own variables don't last; a module of the worker's own holds them.
+    """
+    kept = vars(sys.modules.setdefault("word_encoders", ModuleType("word_encoders")))
+    if kept.get("vocabulary") != vocabulary:
+        kept.update(vocabulary=vocabulary, encoder=WordEncoder(vocabulary))
+    return kept["encoder"]
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = 2048, with_ids: bool = False) -> DataFrame:

@@ -35,11 +35,11 @@ def text_failures(text: Column) -> Column:
 def copies(docs: DataFrame) -> DataFrame:
     """Rows of ``docs`` (``doc_id, hash, text`` and more) for which a smaller ``doc_id`` has exactly the same text.
 
-    Of all holders of a text only the smallest id can matter, so the other side is one row per text, combined before the
-    shuffle. The rebalanced side lets the join split a text that very many rows share.
+    Of all holders of a text only the smallest id can matter, so the other side is one row per text that stands more than
+    once, combined before the shuffle. The rebalanced side lets the join split a text that very many rows share.
     """
-    first = (docs.groupBy(F.col("hash").alias("_hash"), F.col("text").alias("_text")).agg(F.min("doc_id").alias("_first"))
-             .hint("rebalance"))
+    first = (docs.groupBy(F.col("hash").alias("_hash"), F.col("text").alias("_text"))
+             .agg(F.min("doc_id").alias("_first"), F.count(F.lit(1)).alias("_rows")).where("_rows > 1").drop("_rows").hint("rebalance"))
     return docs.join(first, (docs["hash"] == F.col("_hash")) & (docs["text"] == F.col("_text")) & (F.col("_first") < docs["doc_id"]),
                      "left_semi")
 

@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlens.llm.common import connected_components, read, stored
@@ -26,6 +26,8 @@ from ticketlens.llm.common import connected_components, read, stored
 BANDS, ROWS = 48, 6
 #: Shingles in a part of a block; a task holds two parts.
 PART_SHINGLES = 3_000_000
+#: Bits of the filter that tells which documents are in a block.
+FILTER_BITS = 1 << 26
 
 _random = np.random.default_rng(5)
 _BYTES = _random.integers(0, 1 << 64, 256, dtype=np.uint64)
@@ -165,14 +167,33 @@ def search(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
     return out
 
 
+def probably_in(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``key`` (a long) is not among the ``key`` values of ``keys``.
+
+    Hashes of ``keys`` are bits of a fixed number of bitmaps, which are sent to every task: 8 MB at any input size. So a join
+    that follows needn't shuffle long texts that find no partner. The more keys there are, the more other rows stay.
+    """
+    def place(column: str) -> tuple[Column, Column]:
+        at = F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
+        return F.floor(at / 32_768).cast("int"), at % 32_768
+
+    bucket, bit = place(key)
+    maps = keys.select(bucket.alias("_bucket"), bit.alias("_bit")).groupBy("_bucket").agg(F.bitmap_construct_agg("_bit").alias("_map"))
+    byte = F.conv(F.hex(F.substring("_map", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return rows.join(F.broadcast(maps), bucket == F.col("_bucket")).where(F.getbit(byte, bit % 8) == 1).drop("_bucket", "_map")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for each row of ``docs``.
 
-    Two texts link when their sets of ``words``-word shingles share ``percent`` of their union or more
-    (at least 80, for which the blocks are laid out). ``component_id`` is the smallest ``doc_id`` that links reach. A null text or one without words has an
+    Two texts link when their sets of ``words``-word shingles share ``percent`` of their union or more.
+    The blocks are laid out for 80 and more; less is an error. ``component_id`` is the smallest ``doc_id`` that links reach. A null text or one without words has an
     empty set and links with nothing. Rows that repeat a ``doc_id`` are one node; a null ``doc_id`` links
     with nothing; an empty table gives an empty one; other columns are not looked at.
     """
+    if percent < 80:
+        raise ValueError("documents that share less than 80 % may meet in no block")
+
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
@@ -203,7 +224,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     others = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda o: F.struct(F.least("part", o).alias("i"), F.greatest("part", o).alias("j")))
     pairs = F.when(F.col("parts") == 1, others).otherwise(F.filter(others, lambda p: p["i"] != p["j"]))
-    gathered = (texts.join(placed, texts["doc_id"] == placed["id"]).select("id", "block", "parts", "part", "text")
+    blocked = probably_in(texts, "doc_id", placed.select(F.col("id").alias("doc_id")))
+    gathered = (blocked.join(placed, F.col("doc_id") == placed["id"]).select("id", "block", "parts", "part", "text")
                 .mapInArrow(as_sets, "id long, block long, parts int, part int, found binary")
                 .select("id", "block", "found", F.explode(pairs).alias("pair")).select("id", "block", "found", "pair.*"))
 
@@ -214,10 +236,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     links = gathered.groupBy("block", "i", "j").applyInPandas(linked, "a long, b long")
     components = connected_components(links, "near-duplicates")
-    named = classes.select("same", "id").join(components, classes["id"] == components["node"]).select("same", "component")
-    return (sets.select("doc_id", "n_shingles", "same").join(named, "same", "left").join(
-        classes.select("same", F.col("id").alias("copy_of")), "same", "left")
-        .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "copy_of", "doc_id")).alias("component_id")))
+    named = (classes.select("same", "id").join(components, classes["id"] == components["node"], "left")
+             .select("same", F.coalesce("component", "id").alias("component")).hint("rebalance"))  # lets the join split a text with very many copies
+    return sets.select("doc_id", "n_shingles", "same").join(named, "same", "left").select(
+        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))
 
 
 def one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

@@ -95,10 +95,25 @@ def test_json_array_files_read_like_json_lines(spark, work_dir):
     with open(path, "w") as handle:
         json.dump([{"team_id": "t1", "team_name": "Desk", "region": None}, {"team_id": "t2", "team_name": "Ops",
                                                                              "region": "EU"}], handle)
-    rows = read_json(spark, path, SCHEMAS["teams"]).collect()
+    rows = read_json(spark, path, SCHEMAS["teams"], one_array=True).collect()
     assert sorted((r["team_id"], r["region"]) for r in rows) == [("t1", None), ("t2", "EU")]
 
 
+def test_json_rows_that_do_not_parse_are_an_error(spark, work_dir):
+    from ticketlens.sources.formats import read_json
+    with open(f"{work_dir}/teams.json", "w") as handle:
+        handle.write('{"team_id": "t1"}\n{"team_id": \n')  # deliberately broken
+    with pytest.raises(Exception, match="MALFORMED|Malformed|FAILFAST"):
+        read_json(spark, f"{work_dir}/teams.json", SCHEMAS["teams"]).collect()
+
+
+def test_manifest_names_batch_and_invalid_rows(spark, sample_dir, work_dir):
+    tables = read_extract(spark, sample_dir)
+    dataset.dataset_export(spark, tables, f"{work_dir}/out", formats=("parquet",), invalid=tables["tickets"].limit(3))
+    manifest = dataset.read_manifest(spark, f"{work_dir}/out")
+    assert (manifest["generated_batch_id"], manifest["invalid_record_count"]) == ("extract-20231001", 3)
+
+
 def test_full_load_is_gated_and_idempotent(spark, sample_dir, work_dir):
     dirty = dataset.full_dataset_load(spark, read_extract(spark, sample_dir, file_order=True), f"{work_dir}/w1")
     assert all(not r["passed"] and r["inserted_rows"] == 0 for r in dirty.collect())

@@ -8,6 +8,7 @@ from helpers import data_dir
 from ticketlens.plans import quality
 from ticketlens.schemas import EXTRACT_TABLES, PRIMARY_KEYS
 from ticketlens.sources.tables import read_extract, table_path
+from ticketlens.sources.versioned import read_current
 
 STATUSES = ["new", "assigned", "in_progress", "resolved", "closed"]
 
@@ -83,7 +84,7 @@ def test_file_order_counters(spark, scale):
     assert len({r["passed"] for r in report.values()}) == 1
 
 
-def test_checks_are_zero_on_clean_rows_and_count_dirty_ones(spark):
+def test_checks_are_zero_on_clean_rows_and_count_dirty_ones(spark, work_dir):
     from datetime import datetime
     from ticketlens.schemas import SCHEMAS
     # Made-up clean extract: one team, agent, customer, category, subcategory, rule and one closed ticket.
@@ -135,7 +136,11 @@ def test_checks_are_zero_on_clean_rows_and_count_dirty_ones(spark):
     assert ("ticket_status_history", "relationship_ticket_id") in rules
     assert ("tickets", "check_resolution_minutes_nonnegative") in rules
     with pytest.raises(quality.ChecksFailed):
-        quality.run_warehouse_checks(frames(dirty))
+        quality.run_warehouse_checks(spark, frames(dirty), f"{work_dir}/runs")
+    quality.run_warehouse_checks(spark, frames(rows), f"{work_dir}/runs")
+    runs = read_current(spark, f"{work_dir}/runs").orderBy("started_at").collect()
+    assert [r["status"] for r in runs] == ["failed", "succeeded"]
+    assert runs[0]["violations"]["duplicate_ticket_ids"] == 1 and runs[1]["violations"] == {}
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])

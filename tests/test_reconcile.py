@@ -8,7 +8,7 @@ import bruteforce as bf
 import pytest
 from helpers import data_dir
 
-from ticketlens.plans import mart_refresh, marts, reconcile, refine
+from ticketlens.plans import ingest, mart_refresh, marts, reconcile, refine
 from ticketlens.sources.tables import read_table, table_path
 from ticketlens.sources.versioned import read_current
 from ticketlens.streaming import alerts
@@ -33,6 +33,23 @@ def test_every_delivered_row_is_accounted_for(spark, scale, work_dir):
         assert sum(r[2:]) == r["delivered_rows"]
 
 
+def test_a_replay_that_stopped_before_its_audit_rows_can_be_repeated(spark, sample_dir, work_dir, monkeypatch):
+    feed, write = read_table(spark, sample_dir, "ticket_feed"), ingest.append_part
+
+    def stops(session, rows, root, *more):
+        if root.endswith("/runs"):
+            raise OSError("made up for the test")
+        return write(session, rows, root, *more)
+
+    monkeypatch.setattr(ingest, "append_part", stops)
+    with pytest.raises(OSError):
+        ingest.ingest_batches_in_order(spark, feed, work_dir)
+    monkeypatch.setattr(ingest, "append_part", write)
+    got = reconcile.ingest_reconciliation(spark, feed, work_dir).collect()
+    rejected = ingest.quarantined_rows(spark, work_dir)
+    assert sum(r["quarantined_rows"] for r in got) == rejected.count() == read_current(spark, f"{work_dir}/quarantine").count() / 2 > 0
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_backfill_lists_outdated_tickets_and_repeats_safely(spark, scale, work_dir):
     folder = data_dir(scale)

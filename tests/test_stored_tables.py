@@ -30,7 +30,7 @@ def test_array_file_may_start_with_a_blank_line(spark, work_dir):
     with open(f"{work_dir}/a.json", "w") as file:
         file.write('\n[{"a": 1},\n {"a": 2}]\n')
     schema = spark.createDataFrame([], "a long").schema
-    assert sorted(r.a for r in formats.read_json(spark, f"{work_dir}/a.json", schema).collect()) == [1, 2]
+    assert sorted(r.a for r in formats.read_json(spark, f"{work_dir}/a.json", schema, one_array=True).collect()) == [1, 2]
 
 
 def test_replay_leaves_the_newest_watermark_and_latest_runs(spark, sample_dir, work_dir):

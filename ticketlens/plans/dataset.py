@@ -88,14 +88,15 @@ def dataset_export(spark: SparkSession, tables: dict[str, DataFrame], out_dir: s
                 for name in EXTRACT_TABLES}
     if invalid is not None:
         contents[INVALID] = (invalid, invalid.count(), None)
+    rejected = contents[INVALID][1] if invalid is not None else 0
     files = [{"table": name, "format": fmt, "file": f"{name}.{fmt}", "rows": rows, "digest": digest}
              for name, (_, rows, digest) in contents.items() for fmt in formats]
     # Independent files: written side by side; the manifest follows only when all are done.
     run_concurrently([partial(write_format, contents[f["table"]][0], f"{out_dir}/{f['file']}", f["format"]) for f in files])
     first, last, batch = tables["tickets"].agg(F.min(F.to_date("created_at")).cast("string"), F.max(F.to_date("created_at")).cast("string"),
                                                F.min("generated_batch_id")).first()
-    manifest = {"schema_version": SCHEMA_VERSION, "written_at": datetime.now(timezone.utc).isoformat(), "batch": batch,
-                "tickets_created": [first, last], "dataset_digest": found["*"]["digest"], "files": files}
+    manifest = {"schema_version": SCHEMA_VERSION, "written_at": datetime.now(timezone.utc).isoformat(), "generated_batch_id": batch,
+                "tickets_created": [first, last], "invalid_record_count": rejected, "dataset_digest": found["*"]["digest"], "files": files}
     (spark.createDataFrame([(json.dumps(manifest),)], "value string").coalesce(1)
      .write.mode("errorifexists").text(f"{out_dir}/{MANIFEST}"))
     return spark.createDataFrame([(f["table"], f["format"], f["rows"]) for f in files if f["table"] != INVALID],

@@ -374,6 +374,12 @@ def ingest_batches_in_order(spark: SparkSession, feed: DataFrame, state_dir: str
 # --------------------------------------------------------------------------
 
 
+def quarantined_rows(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The quarantine records of finished runs. Those of a run that stopped before its audit row were stored again by the next."""
+    finished = read_current(spark, f"{state_dir}/runs", RUN_COLUMNS).where(F.col("status").isin("succeeded", "partial"))
+    return read_current(spark, f"{state_dir}/quarantine").join(finished.select("run_id"), "run_id", "left_semi")
+
+
 def _audit_row(spark, **values) -> DataFrame:
     names = [f.split(" ")[0] for f in RUN_COLUMNS.split(", ")]
     return spark.createDataFrame([tuple(values.get(n) for n in names)], RUN_COLUMNS)

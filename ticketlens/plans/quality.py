@@ -20,9 +20,11 @@ single value or a single task.
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime, timezone
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticketlens.operators.neighbours import with_previous
@@ -34,7 +36,9 @@ from ticketlens.schemas import (
     SCHEMAS,
     STATUSES,
 )
+from ticketlens.session import new_work_dir
 from ticketlens.sources.tables import FILE_ORDER, read_extract, read_table
+from ticketlens.sources.versioned import append_part
 
 LIFECYCLE_PATH = ["new", "assigned", "in_progress", "resolved", "closed"]
 
@@ -389,20 +393,27 @@ def warehouse_checks(tables: dict[str, DataFrame]) -> DataFrame:
     return allc.withColumn("passed", F.bool_and(c("violations") == 0).over(Window.partitionBy(F.lit(1))))
 
 
+CHECK_RUN = "run_id string, started_at timestamp, finished_at timestamp, status string, violations map<string, bigint>"
+
+
 class ChecksFailed(RuntimeError):
     """Raised by gating runs when a suite reports violations."""
 
 
-def run_warehouse_checks(tables: dict[str, DataFrame], fail: bool = True) -> DataFrame:
-    """Run the sixteen checks once, materialise the 16 rows, and raise when any is non-zero."""
+def run_warehouse_checks(spark: SparkSession, tables: dict[str, DataFrame], runs: str, fail: bool = True) -> DataFrame:
+    """Run the sixteen checks and store the run under ``runs``: its times, ``succeeded`` or ``failed``, and the failed checks.
+
+    The run fails when any check finds a violation; with ``fail`` that is raised too, after the run is stored.
+    """
+    started = datetime.now(timezone.utc)
     result = warehouse_checks(tables)
-    rows = result.collect()
-    spark = result.sparkSession
-    out = spark.createDataFrame(rows, result.schema)
-    if fail and not all(r["passed"] for r in rows):
-        bad = {r["check_name"]: r["violations"] for r in rows if r["violations"]}
+    rows = result.collect()  # sixteen
+    bad = {r["check_name"]: r["violations"] for r in rows if r["violations"]}
+    run = (str(uuid.uuid4()), started, datetime.now(timezone.utc), "failed" if bad else "succeeded", bad)
+    append_part(spark, spark.createDataFrame([run], CHECK_RUN), runs)
+    if fail and bad:
         raise ChecksFailed(f"warehouse checks failed: {bad}")
-    return out
+    return spark.createDataFrame(rows, result.schema)
 
 
 # --------------------------------------------------------------------------
@@ -596,9 +607,9 @@ def dataset_validation_report_job(spark, folder):
     return dataset_validation_report(read_extract(spark, folder, file_order=True))
 
 
-def warehouse_checks_run_job(spark, folder):
-    """The sixteen checks as a result table (the gating variant is ``run_warehouse_checks``)."""
-    return warehouse_checks(read_extract(spark, folder))
+def warehouse_checks_run_job(spark, folder, work_dir=None):
+    """Run the checks and store the run, which fails on any violation; return the sixteen results either way."""
+    return run_warehouse_checks(spark, read_extract(spark, folder), f"{work_dir or new_work_dir(spark, 'checks')}/runs", fail=False)
 
 
 def history_checks_job(spark, folder):

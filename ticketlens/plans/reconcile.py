@@ -20,6 +20,7 @@ from ticketlens.plans.ingest import (
     upsert_staged_versions,
     valid_rows,
     with_checksum,
+    quarantined_rows,
 )
 from ticketlens.session import new_work_dir
 from ticketlens.sources.tables import read_table, stored
@@ -42,7 +43,7 @@ def ingest_reconciliation(spark: SparkSession, feed: DataFrame, state_dir: str)
     delivered = (outline.join(marks.select("batch_id", "watermark_before"), "batch_id").groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("delivered_rows"), F.count_if(F.col("rule_name").isNotNull()).alias("rejected"),
         F.count_if(F.col("rule_name").isNull() & (F.col("_ts_updated_at") <= F.col("watermark_before"))).alias("skipped_rows")))
-    records = read_current(spark, f"{state_dir}/quarantine").groupBy("batch_id").agg(F.count(F.lit(1)).alias("quarantined_rows"))
+    records = quarantined_rows(spark, state_dir).groupBy("batch_id").agg(F.count(F.lit(1)).alias("quarantined_rows"))
     unchanged = F.col("delivered_rows") - F.col("rejected") - F.col("skipped_rows") - F.col("inserted_count") - F.col("updated_count")
     counted = stored(delivered.join(marks, "batch_id").join(records, "batch_id", "left").select(
         "batch_id", "delivered_rows", F.coalesce("quarantined_rows", F.lit(0)).cast("long").alias("quarantined_rows"), "skipped_rows",

@@ -41,17 +41,10 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").option("compression", "snappy").parquet(path)
 
 
-def read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read JSON Lines; a file holding one JSON array of objects reads the same with ``multiLine``."""
-    lines = spark.read.schema(schema).options(**JSON_OPTIONS).json(path)
-    if _is_array_file(spark, path):
-        return spark.read.schema(schema).options(**JSON_OPTIONS).option("multiLine", "true").json(path)
-    return lines
-
-
-def _is_array_file(spark: SparkSession, path: str) -> bool:
-    first = spark.read.text(path).where(F.trim("value") != "").limit(1).collect()
-    return bool(first) and first[0]["value"].lstrip().startswith("[")
+def read_json(spark: SparkSession, path: str, schema: StructType, one_array: bool = False) -> DataFrame:
+    """Read one JSON object per line, or files that each hold one array of objects. A row that doesn't parse is an error."""
+    reader = spark.read.schema(schema).options(**JSON_OPTIONS).option("mode", "FAILFAST").option("multiLine", one_array)
+    return reader.json(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -107,7 +107,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = 2048, with_id
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = process_encoder(vocabulary)
-        for batch in batches:
+        for batch in (whole.slice(at, 500) for whole in batches for at in range(0, len(whole), 500)):  # few ids at a time in memory
             rows: dict[str, list] = {name: [] for name in schema.names}
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 ids = encoder.encode(text.as_py() or "") + END.to_bytes(4, "little")

@@ -7,7 +7,8 @@ one pass of sum-product messages up and one down give exact marginals. The text
 elements that are more likely part of the article than not is the main text.
 
 Words such as ``sidebar`` or ``comments`` in a class speak against an element and all below it, but the
-less the more of the page's text it holds: on a page's body they tell of its layout.
+less the more of the page's text it holds: on a page's body they tell of its layout. Words that are also
+written about, such as ``login``, only do so where they are what the class names: ``login-box``, not ``login-guide``.
 
 Weights are trained by counting on labelled pages: those that mark their article and the parts
 around it with the elements made for that. Other pages profit through what the elements share.
@@ -21,6 +22,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -42,6 +44,8 @@ CLOSED_BY = {
     "tr": frozenset(["tr", "tbody", "tfoot"]), "td": frozenset(["td", "th", "tr", "tbody", "tfoot"]),
     "th": frozenset(["td", "th", "tr", "tbody", "tfoot"]), "head": frozenset(["body"]),
 }
+#: The same from the other side: which elements a new one closes.
+CLOSES = {tag: tuple(old for old, by in CLOSED_BY.items() if tag in by) for tag in frozenset().union(*CLOSED_BY.values())}
 #: An element that closes another does so only inside these.
 SCOPE = {"li": frozenset(["ul", "ol", "menu"]), "dt": frozenset(["dl"]), "dd": frozenset(["dl"]), "tr": frozenset(["table"]),
          "td": frozenset(["table"]), "th": frozenset(["table"]), "option": frozenset(["select"]),
@@ -53,6 +57,13 @@ AROUND_WORDS = frozenset("ad ads advert advertisement aside banner breadcrumb br
                          "cookies disclaimer discussion footer form header login menu modal nav navbar navigation newsletter notice pagination popup "
                          "promo promotion related reply replies respond search share sharing sidebar signup social sponsor sponsored subscribe "
                          "toolbar widget".split())
+#: Those of them that are also written about. They count where only words for the shape or place of a box follow.
+TOPIC_WORDS = frozenset("banner cookie cookies consent disclaimer discussion form header login menu navigation newsletter notice search share "
+                        "sharing signup social subscribe widget".split())
+SHAPE_WORDS = frozenset("area bar block bottom box button buttons col column container content group icon icons inner item items left link links "
+                        "list main outer overlay panel right row section slot text top unit wrap wrapper".split())
+#: The most that names can say against an element; as much as looks can say for it.
+AGAINST = 12.0
 ARTICLE_TAGS = frozenset("article main".split())
 ARTICLE_WORDS = frozenset("article articlebody body content entry main post story".split())
 #: Never text of a page.
@@ -61,7 +72,7 @@ HIDDEN = frozenset("head script style noscript template iframe textarea select s
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+[^>]*)>|<[!?][^>]*>""", re.S)
 _NAMES = re.compile(r"""\b(class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_SPACE = re.compile(r"[\s​﻿]+")
+_SPACE = re.compile(r"\s+")
 
 
 @dataclass
@@ -76,29 +87,81 @@ class Element:
     article: bool = False  # and yet one whole name says it is the article
 
 
+def speaks_against(name: str) -> bool:
+    """Whether one class, id or role names a part around an article."""
+    words = [w.lower() for w in _WORDS.findall(name)]
+    if AROUND_WORDS.intersection(words) - TOPIC_WORDS:
+        return True
+    while words and (words[-1] in SHAPE_WORDS or len(words[-1]) == 1):
+        words.pop()
+    return bool(words) and words[-1] in TOPIC_WORDS
+
+
+class OpenElements:
+    """The elements that are open at a place of the page, with the depths at which each tag stands.
+
+    Finding the one to close takes no walk through the others, so nesting of any depth is parsed in linear time.
+    """
+
+    def __init__(self) -> None:
+        self.path = [0]
+        self.tags = [""]
+        self.depths: dict[str, list[int]] = {"": [0]}
+        self.firm = [0]  # depths of elements that no other closes by opening
+
+    def push(self, element: int, tag: str) -> None:
+        self.depths.setdefault(tag, []).append(len(self.path))
+        if tag not in CLOSED_BY:
+            self.firm.append(len(self.path))
+        self.path.append(element)
+        self.tags.append(tag)
+
+    def deepest(self, tags) -> int:
+        return max((self.depths[t][-1] for t in tags if self.depths.get(t)), default=0)
+
+    def close(self, depth: int) -> bool:
+        """Close the element at ``depth`` and all inside it; the page itself, at depth 0, stays open."""
+        if not depth:
+            return False
+        while len(self.path) > depth:
+            self.path.pop()
+            self.depths[self.tags.pop()].pop()
+        while self.firm[-1] >= depth:
+            self.firm.pop()
+        return True
+
+    def make_room(self, tag: str) -> bool:
+        """Close the element that one with ``tag`` ends by opening, if there is one in reach."""
+        closed = self.deepest(CLOSES.get(tag, ()))
+        return closed > (self.deepest(SCOPE[tag]) if tag in SCOPE else self.firm[-1]) and self.close(closed)
+
+
 def parse(page: str) -> list[Element]:
     """Elements in page order; the first is the page itself. ``pieces`` are (place, text) directly inside.
 
     Tolerates unclosed, unopened and wrongly nested tags. Inline elements belong to their block: their
-    text is a piece of it. A line break and the edge of a block separate texts.
+    text is a piece of it. A line break and the edge of a block separate texts. Takes time linear in the page.
     """
-    elements, open_ = [Element("", -1)], [0]
+    elements, open_ = [Element("", -1)], OpenElements()
     links, place, last = 0, 0, 0
+    tags_end = page.rfind(">") + 1  # no tag ends behind it, so none is looked for there
 
     def text(raw: str) -> None:
         nonlocal place
         if raw:
-            block = open_[-1]
+            block = open_.path[-1]
             elements[block].pieces.append((place, html.unescape(raw)))
             n = len(raw.strip())
             elements[block].chars += n
             elements[block].linked += n if links else 0
 
     at = 0
-    while m := _TOKEN.search(page, at):
+    while at < tags_end and (m := _TOKEN.search(page, at, tags_end)):
         text(page[last:m.start()])
         at = last = m.end()
         if not m[2]:
+            if m[0].startswith("<!--") and not m[0].endswith("-->"):
+                at = last = len(page)  # a comment without an end hides the rest
             continue
         closing, tag = m[1], m[2].lower()
         if tag == "a":
@@ -109,39 +172,31 @@ def parse(page: str) -> list[Element]:
         if tag in VOID:
             continue
         if closing:
-            for i in range(len(open_) - 1, 0, -1):
-                if elements[open_[i]].tag == tag:
-                    del open_[i:]
-                    links = 0
-                    break
-            continue
-        for i in range(len(open_) - 1, 0, -1):
-            other = elements[open_[i]].tag
-            if tag in CLOSED_BY.get(other, ()):
-                del open_[i:]
+            if open_.close(open_.deepest([tag])):
                 links = 0
-                break
-            if other in SCOPE.get(tag, ()) or (tag not in SCOPE and other not in CLOSED_BY):
-                break
+            continue
+        while open_.make_room(tag):
+            links = 0
         names = tuple(w.lower() for x in _NAMES.finditer(m[3]) for w in _WORDS.findall(x[2] or x[3] or x[4] or "")) if m[3] else ()
-        elements.append(Element(tag, open_[-1], names))
+        elements.append(Element(tag, open_.path[-1], names))
         if tag == "form" or AROUND_WORDS.intersection(names):
-            elements[-1].around = True
-            whole = [{w.lower() for w in _WORDS.findall(name)} for x in _NAMES.finditer(m[3]) for name in (x[2] or x[3] or x[4] or "").split()]
-            elements[-1].article = any(words and words <= ARTICLE_WORDS for words in whole)
+            whole = [name for x in _NAMES.finditer(m[3]) for name in (x[2] or x[3] or x[4] or "").split()]
+            elements[-1].around = tag == "form" or any(map(speaks_against, whole))
+            sets = [{w.lower() for w in _WORDS.findall(name)} for name in whole]
+            elements[-1].article = any(words and words <= ARTICLE_WORDS for words in sets)
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}[\s/>]", re.I).search(page, at)
             stop = end.start() if end else len(page)
             at = last = (page.find(">", stop) + 1 or len(page)) if end else len(page)
         elif not m[3].endswith("/") or tag not in ("svg", "math"):
-            open_.append(len(elements) - 1)
-    text(page[last:])
+            open_.push(len(elements) - 1, tag)
+    text(page[last:].partition("<!--")[0])
     return elements
 
 
 def looks(e: Element) -> list[str]:
     """What an element shows of itself: the names of its features."""
-    seen = [f"tag:{e.tag}", *{f"name:{w}" for w in e.names[:20]}]
+    seen = [f"tag:{e.tag}", *{f"name:{w}" for w in e.names}]
     if e.chars:
         seen.append(f"text:{min(4, len(str(e.chars)))}:{2 * e.linked // e.chars}")
     return seen
@@ -169,7 +224,7 @@ def objections(elements: list[Element]) -> tuple[list[bool], list[float], list[b
     for i, e in enumerate(elements[1:], 1):
         handed[i] = against[i] = handed[e.parent]
         if e.around and size[0]:
-            own = 24.0 * max(0.0, 1 - size[i] / (0.75 * size[0]))  # what holds most of the text is not around it
+            own = AGAINST * max(0.0, 1 - size[i] / (0.75 * size[0]))  # what holds most of the text is not around it
             if marked(e):
                 against[i] += own / 8
             else:
@@ -185,7 +240,7 @@ def labels(elements: list[Element]) -> list[int] | None:
     shut, against, _ = objections(elements)
     states = [0]
     for i, e in enumerate(elements[1:], 1):
-        states.append(0 if shut[i] or against[i] > 12 else marked(e) or states[e.parent])
+        states.append(0 if shut[i] or against[i] > AGAINST / 2 else marked(e) or states[e.parent])
     return states
 
 
@@ -258,14 +313,7 @@ def main_text(page: str | None, model: Model) -> str:
     elements = parse(page)
     pieces = sorted((place, i, n, text) for i, (e, p) in enumerate(zip(elements, model.marginals(elements), strict=True))
                     if p > 0.5 and e.tag not in HIDDEN for n, (place, text) in enumerate(e.pieces))
-    blocks: list[str] = []
-    before = None
-    for place, i, _, text in pieces:
-        if (place, i) == before:
-            blocks[-1] += text
-        else:
-            blocks.append(text)
-        before = place, i
+    blocks = ("".join(text for *_, text in block) for _, block in groupby(pieces, key=lambda piece: piece[:2]))
     return " ".join(b for x in blocks if (b := _SPACE.sub(" ", x).strip()))
 
 

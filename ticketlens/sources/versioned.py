@@ -69,16 +69,21 @@ def append_part(spark: SparkSession, df: DataFrame, root: str, tag: str = "") ->
     return path
 
 
-def append_group(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> str:
+def append_group(spark: SparkSession, tables: dict[str, DataFrame], root: str, kind: str = "append") -> str:
     """Add rows to several tables kept together at ``root`` with one commit: readers see all of them or none."""
     version = _new_version()
     path = f"{root}/part={version}"
     for name, df in tables.items():
         df.write.mode("errorifexists").parquet(f"{path}/{name}")
-    _commit(spark, root, version, path, "append")
+    _commit(spark, root, version, path, kind)
     return path
 
 
+def replace_group(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> str:
+    """Make ``tables`` the whole contents of the tables kept together at ``root``: readers see all old ones or all new ones."""
+    return append_group(spark, tables, root, kind="replace")
+
+
 def read_group(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     """The committed rows of table ``name`` among those kept together at ``root``."""
     paths = [f"{path}/{name}" for path in current_paths(spark, root)]

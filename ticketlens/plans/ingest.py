@@ -157,10 +157,14 @@ def _accepted(feed: DataFrame, watermark) -> DataFrame:
     return with_checksum(v)
 
 
+#: What tells whether a row changes its staged version.
+STAGED_KEYS = ["batch_id", "ticket_id", "line_no", "updated_at", "record_checksum"]
+
+
 def _change_flags(accepted: DataFrame) -> DataFrame:
     """Per staged row: is it the first of its (batch, ticket) key, and does it change the previous version?"""
     # Only the key, line, time and checksum take part in the ordered scan; payloads stay out of it.
-    slim = accepted.select("batch_id", "ticket_id", "line_no", "updated_at", "record_checksum")
+    slim = accepted.select(*STAGED_KEYS)
     scanned = with_previous(slim, ["batch_id", "ticket_id"], ["line_no"], ["record_checksum"])
     return scanned.withColumn("_insert", F.col("_pos") == 1) \
         .withColumn("_update", (F.col("_pos") > 1) & (F.col("_prev_record_checksum") != F.col("record_checksum")))
@@ -225,7 +229,9 @@ def stage_into(spark: SparkSession, feed: DataFrame, staging_root: str, watermar
 
 def staging_change_counts(feed: DataFrame, watermark=None) -> DataFrame:
     """Per batch: new staged keys and rows that change the key's previous version."""
-    flags = _change_flags(_accepted(feed, watermark))
+    # Ranges are found by sampling the rows first, so these are stored: the feed is parsed and hashed once.
+    accepted = stored(_accepted(feed, watermark).select(*STAGED_KEYS), "staged-keys")
+    flags = _change_flags(accepted)
     return flags.groupBy("batch_id").agg(F.count_if("_insert").alias("inserted_count"),
                                          F.count_if("_update").alias("updated_count"))
 

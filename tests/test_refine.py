@@ -185,3 +185,12 @@ def test_bronze_returns_the_feed_as_written(spark, sample_dir, work_dir):
     back = refine.read_bronze(spark, f"{work_dir}/bronze")
     assert back.select(*feed.columns).exceptAll(feed).isEmpty() and back.count() == feed.count() > 0
     assert back.where("_batch_id <> batch_id OR _source_format <> 'parquet'").isEmpty()
+
+
+def test_many_small_batches_share_files(spark, work_dir):
+    rows = spark.range(3_000).selectExpr("concat('f000-', id % 1000) AS batch_id", "id AS line_no")
+    refine.write_bronze(spark, refine.bronze_tag_batches(rows), f"{work_dir}/bronze")
+    refine.write_bronze(spark, refine.bronze_tag_batches(rows.where("line_no = 7")), f"{work_dir}/bronze")
+    bronze = refine.read_bronze(spark, f"{work_dir}/bronze")
+    assert len(bronze.inputFiles()) < 20
+    assert bronze.count() == 2_998 and bronze.where("_batch_id = 'f000-7'").count() == 1

@@ -29,10 +29,9 @@ from ticketlens.session import new_work_dir
 from ticketlens.sources.tables import FILE_ORDER, read_table, stored
 from ticketlens.sources.versioned import (
     append_part,
-    append_partitions,
-    committed_partition_values,
     read_current,
     read_latest_partitions,
+    write_partitions,
     write_version,
 )
 
@@ -49,9 +48,9 @@ def bronze_tag_batches(feed: DataFrame, source_format: str = SOURCE_FORMAT) -> D
     return feed.withColumn("_batch_id", F.col("batch_id")).withColumn("_source_format", F.lit(source_format))
 
 
-def write_bronze(spark: SparkSession, bronze: DataFrame, root: str) -> tuple[str, list[str]]:
+def write_bronze(spark: SparkSession, bronze: DataFrame, root: str) -> str:
     """Append bronze rows partitioned by batch; a batch written again replaces its earlier rows."""
-    return append_partitions(spark, bronze, root, "_batch_id")
+    return write_partitions(spark, bronze, root, "_batch_id")
 
 
 def read_bronze(spark: SparkSession, root: str) -> DataFrame | None:
@@ -148,13 +147,8 @@ def ticket_medallion_refresh(spark: SparkSession, tickets: DataFrame, feed: Data
     layers, so a rerun changes nothing readers can see.
     """
     tagged = bronze_tag_batches(feed)
-    earlier = committed_partition_values(spark, f"{lake}/bronze")
-    part, written = write_bronze(spark, tagged, f"{lake}/bronze")
-    if earlier <= set(written):
-        # This write replaced every batch bronze holds: its part is the whole layer.
-        bronze = spark.read.schema(feed.schema).parquet(part)
-    else:
-        bronze = read_bronze(spark, f"{lake}/bronze").drop("_batch_id", "_source_format")
+    write_bronze(spark, tagged, f"{lake}/bronze")
+    bronze = read_bronze(spark, f"{lake}/bronze").drop("_batch_id", "_source_format")
     split = silver_split(bronze).persist(StorageLevel.MEMORY_AND_DISK)
     write_version(spark, split.filter(F.col("_rule").isNotNull()).withColumnRenamed("_rule", "rule_name"),
                   f"{lake}/silver_rejects")
@@ -298,9 +292,9 @@ def _feed(spark, folder):
 
 
 def bronze_tag_batches_job(spark, folder, work_dir=None):
-    """Write the tagged feed as a fresh bronze table (one partition per batch) and return its rows."""
+    """Write the tagged feed as a fresh bronze table, partitioned by batch, and return its rows."""
     tagged = bronze_tag_batches(_feed(spark, folder))
-    part, _ = write_bronze(spark, tagged, f"{work_dir or new_work_dir(spark, 'bronze')}/bronze")
+    part = write_bronze(spark, tagged, f"{work_dir or new_work_dir(spark, 'bronze')}/bronze")
     return spark.read.schema(tagged.schema).parquet(part).select(*tagged.columns)
 
 

@@ -150,6 +150,7 @@ def test_medallion_refresh_twice_changes_nothing(spark, sample_dir, work_dir):
     assert [c for c in refine.read_bronze(spark, f"{work_dir}/bronze").columns if c in TICKET_COLUMNS] == \
         TICKET_COLUMNS
     assert refine.read_bronze(spark, f"{work_dir}/bronze").count() == feed.count()
+    assert len(refine.read_bronze(spark, f"{work_dir}/bronze").inputFiles()) < feed.select("batch_id").distinct().count() / 10
 
 
 def test_medallion_refresh_in_two_deliveries_equals_one(spark, sample_dir, work_dir):

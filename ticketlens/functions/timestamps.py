@@ -8,8 +8,9 @@ layouts and empty or blank strings are invalid.
 
 Spark's lenient parsers accept zone-less and partial text, so each value is
 first matched against the accepted shapes and only then parsed with
-``try_to_timestamp`` and a fixed layout. Everything stays a built-in
-expression.
+``try_to_timestamp`` and a fixed layout. The usual form, with seconds and a
+zone, needs no layout: a cast reads it alike and many times faster.
+Everything stays a built-in expression.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+USUAL = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?(?:Z|[+-]\d{2}:\d{2})\z"
 EXTENDED = r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d+))?)?(Z|[+-]\d{2}:\d{2})$"
 BASIC = r"^(\d{4})(\d{2})(\d{2})T(\d{2})(\d{2})(\d{2})(Z|[+-]\d{4})$"
 # The same shapes without a zone: readable times that only lack the offset.
@@ -45,7 +47,8 @@ def parse_iso_instant(text: Column) -> Column:
     """
     extended = F.try_to_timestamp(_extended_text(text), F.lit(EXTENDED_LAYOUT))
     basic = F.try_to_timestamp(text, F.lit(BASIC_LAYOUT))
-    return (F.when(text.rlike(EXTENDED), extended)
+    return (F.when(text.rlike(USUAL), text.try_cast("timestamp"))
+            .when(text.rlike(EXTENDED), extended)
             .when(text.rlike(BASIC), basic))
 
 

@@ -199,3 +199,11 @@ def test_chained_single_batch_runs_match_sequential_ingest(spark, odd_dir, work_
             (status, ins, upd, q), b
         assert got["watermark_before"] == (before.replace(tzinfo=None) if before else None)
         assert got["watermark_after"] == (after.replace(tzinfo=None) if after else None)
+
+
+def test_staged_payloads_are_dealt_into_even_parts_before_they_are_sorted(spark):
+    rows = spark.range(2_000).selectExpr("'b' AS batch_id", "concat('t', id % 1000) AS ticket_id", "id AS line_no", "timestamp_seconds(id) AS updated_at",
+                                          "sha2(string(id), 256) AS record_checksum", "string(id) AS payload")
+    last = ingest.last_versions(rows)
+    assert last.count() == 1_000 and last.where("unix_seconds(source_updated_at) < 1000").isEmpty()
+    assert "RebalancePartitions" in last._jdf.queryExecution().optimizedPlan().toString()

@@ -170,20 +170,28 @@ def _change_flags(accepted: DataFrame) -> DataFrame:
         .withColumn("_update", (F.col("_pos") > 1) & (F.col("_prev_record_checksum") != F.col("record_checksum")))
 
 
+def last_versions(accepted: DataFrame) -> DataFrame:
+    """Per (batch_id, ticket_id) the row with the highest line_no: source_updated_at, record_checksum, payload.
+
+    The per-key reduction is an aggregate (partial on the map side), so a
+    key repeated many times in one batch never gathers in one task. It sorts
+    rows with their payloads, so these are first dealt into parts of even
+    size: a task that reads a large piece of a compressed file would
+    otherwise hold all of the piece's payloads.
+    """
+    return accepted.hint("rebalance", "batch_id", "ticket_id").groupBy("batch_id", "ticket_id").agg(
+        F.max_by(F.struct(F.col("updated_at").alias("source_updated_at"), "record_checksum", "payload"),
+                 "line_no").alias("_v")) \
+        .select("batch_id", "ticket_id", "_v.source_updated_at", "_v.record_checksum", "_v.payload")
+
+
 def stage_ticket_versions(feed: DataFrame, watermark=None, ingested_at=None) -> DataFrame:
     """Staged versions keyed by (batch_id, ticket_id): the key's row with the highest line_no.
 
     Staging starts empty here, so every key is first staged by this run.
-    The per-key reduction is an aggregate (partial on the map side), so a
-    key repeated many times in one batch never gathers in one task.
     """
-    acc = _accepted(feed, watermark)
-    best = acc.groupBy("batch_id", "ticket_id").agg(
-        F.max_by(F.struct(F.col("updated_at").alias("source_updated_at"), "record_checksum", "payload"),
-                 "line_no").alias("_v"))
     when = instant_lit(ingested_at) if ingested_at is not None else F.current_timestamp()
-    return best.select("batch_id", "ticket_id", "_v.source_updated_at", "_v.record_checksum", "_v.payload",
-                       when.alias("ingested_at"))
+    return last_versions(_accepted(feed, watermark)).withColumn("ingested_at", when)
 
 
 STAGING_COLUMNS = ["batch_id", "ticket_id", "source_updated_at", "record_checksum", "payload", "ingested_at"]
@@ -198,12 +206,11 @@ def upsert_staged_versions(staged: DataFrame | None, changes: DataFrame, now) ->
     staged row untouched. Only keys of the incoming batches are joined; the
     rest of staging passes through unchanged.
     """
-    last = changes.groupBy("batch_id", "ticket_id").agg(
-        F.max_by(F.struct(F.col("updated_at").alias("source_updated_at"), "record_checksum", "payload"),
-                 "line_no").alias("_n"))
+    last = last_versions(changes)
     when = instant_lit(now)
     if staged is None:
-        return last.select("batch_id", "ticket_id", "_n.*", when.alias("ingested_at"))
+        return last.withColumn("ingested_at", when)
+    last = last.select("batch_id", "ticket_id", F.struct("source_updated_at", "record_checksum", "payload").alias("_n"))
     batches = last.select("batch_id").distinct()
     touched = staged.join(batches, "batch_id", "left_semi")
     untouched = staged.join(batches, "batch_id", "left_anti")

@@ -60,15 +60,14 @@ def recovered_tickets(tickets: DataFrame, outline: DataFrame) -> DataFrame:
     """Tickets whose newest skipped row is newer than all that was known of them, with that row.
 
     ``outline`` has every valid feed row with ``late``. Known are the ticket table and the rows that were not
-    late. Both sides meet in one aggregate, so a ticket with very many versions reaches the shuffle as one row per task.
+    late. Both sides are aggregates, so a ticket with very many versions reaches the shuffle as one row per task. Only
+    the late rows carry their batch and status; of the others the newest time is enough, which needs no sorting.
     """
-    late = F.when(F.col("late"), F.struct((-F.unix_micros("updated_at")).alias("newest"), batch_hour().alias("hour"), "batch_id", "line_no",
-                                          "updated_at", "status"))
-    rows = outline.select("ticket_id", F.when(~F.col("late"), F.col("updated_at")).alias("known_at"), (~F.col("late")).alias("known"), late.alias("row"))
-    base = tickets.select("ticket_id", F.col("updated_at").alias("known_at"), F.lit(True).alias("known"), F.lit(None).cast(rows.schema["row"].dataType).alias("row"))
-    per_ticket = rows.unionByName(base).groupBy("ticket_id").agg(
-        F.max("known_at").alias("known_updated_at"), F.max("known").alias("known"), F.min("row").alias("r"))
-    return (per_ticket.where(F.col("r").isNotNull() & (~F.col("known") | (F.col("r.updated_at") > F.col("known_updated_at"))))
+    order = F.struct((-F.unix_micros("updated_at")).alias("newest"), batch_hour().alias("hour"), "batch_id", "line_no", "updated_at", "status")
+    skipped = outline.where("late").groupBy("ticket_id").agg(F.min(order).alias("r"))
+    known = (outline.where("not late").select("ticket_id", "updated_at").unionByName(tickets.select("ticket_id", "updated_at"))
+             .groupBy("ticket_id").agg(F.max("updated_at").alias("known_updated_at"), F.lit(True).alias("known")))
+    return (skipped.join(known, "ticket_id", "left").where(F.col("known").isNull() | (F.col("r.updated_at") > F.col("known_updated_at")))
             .select("ticket_id", "r.batch_id", "r.line_no", "r.updated_at", "r.status", "known_updated_at"))
 
 

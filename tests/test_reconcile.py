@@ -50,6 +50,13 @@ def test_a_replay_that_stopped_before_its_audit_rows_can_be_repeated(spark, samp
     assert sum(r["quarantined_rows"] for r in got) == rejected.count() == read_current(spark, f"{work_dir}/quarantine").count() / 2 > 0
 
 
+def test_reconciliation_classifies_the_feed_once(spark, sample_dir, work_dir, monkeypatch):
+    calls, classify = [], ingest.classify
+    monkeypatch.setattr(ingest, "classify", lambda feed: calls.append(feed) or classify(feed))
+    reconcile.ingest_reconciliation_job(spark, sample_dir, work_dir)
+    assert len(calls) == 1
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_backfill_lists_outdated_tickets_and_repeats_safely(spark, scale, work_dir):
     folder = data_dir(scale)

@@ -335,25 +335,27 @@ def replay_in_order(feed: DataFrame, classified: DataFrame | None = None) -> tup
         F.col("quarantined_count").cast("int").alias("quarantined_count"),
         "watermark_before",
         F.greatest("watermark_before", "_accepted_newest").alias("watermark_after")))
-    staging = accepted.groupBy("batch_id", "ticket_id").agg(
-        F.max_by(F.struct(F.col("updated_at").alias("source_updated_at"), "record_checksum", "payload"),
-                 "line_no").alias("_v")) \
-        .select("batch_id", "ticket_id", "_v.source_updated_at", "_v.record_checksum", "_v.payload")
-    return runs, staging
+    return runs, last_versions(accepted)
+
+
+def held_classified(feed: DataFrame) -> DataFrame:
+    """The classified feed, kept for several uses instead of parsing it for each; the caller releases it."""
+    return classify(feed).drop("_problems").persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def ingest_batches_in_order(spark: SparkSession, feed: DataFrame, state_dir: str,
-                            source_name: str = SOURCE_NAME) -> DataFrame:
+                            source_name: str = SOURCE_NAME, classified: DataFrame | None = None) -> DataFrame:
     """Replay the feed in delivery order and persist quarantine records, final staging, audit rows and watermark.
 
     Batches that already have a final audit row in ``state_dir`` are skipped,
     so a restart after a stop resumes at the first unaudited batch; the
     watermark each batch sees comes from the feed itself and is therefore
-    the same on a rerun. The audit rows are committed last.
+    the same on a rerun. The audit rows are committed last. ``classified`` is
+    the feed as ``held_classified`` gives it, for a caller that uses it too.
     """
-    # The classified feed feeds the batch marks, the staged rows and the counts:
-    # keep it for the length of the job instead of parsing the feed three times.
-    classified = classify(feed).drop("_problems").persist(StorageLevel.MEMORY_AND_DISK)
+    # The classified feed feeds the batch marks, the staged rows and the counts.
+    held = None if classified is not None else held_classified(feed)
+    classified = classified if held is None else held
     runs, staging = replay_in_order(feed, classified)
     done = read_current(spark, f"{state_dir}/runs", RUN_COLUMNS)
     if done is not None:
@@ -375,7 +377,8 @@ def ingest_batches_in_order(spark: SparkSession, feed: DataFrame, state_dir: str
         "watermark_after", instant_lit(now).alias("started_at"), F.current_timestamp().alias("finished_at"),
         F.lit(staging_path).alias("staging_path"), F.lit(None).cast("string").alias("error_message"))
     append_part(spark, audit, f"{state_dir}/runs")
-    classified.unpersist()
+    if held is not None:
+        held.unpersist()
     result = read_current(spark, f"{state_dir}/runs", RUN_COLUMNS)
     return (result.filter(F.col("status").isin("succeeded", "partial"))
             .select("batch_id", "status", "inserted_count", "updated_count", "quarantined_count",

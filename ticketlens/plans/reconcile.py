@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ticketlens.plans.ingest import (
     batch_hour,
     feed_outline,
+    held_classified,
     ingest_batches_in_order,
     marks_in_force,
     upsert_staged_versions,
@@ -37,8 +38,9 @@ def ingest_reconciliation(spark: SparkSession, feed: DataFrame, state_dir: str)
     Every delivered row is quarantined, skipped at the watermark, inserted, an update of the version staged
     before it in the batch, or unchanged from that version.
     """
-    runs = ingest_batches_in_order(spark, feed, state_dir)
-    outline = feed_outline(feed).select("batch_id", "rule_name", "_ts_updated_at")
+    classified = held_classified(feed)
+    runs = ingest_batches_in_order(spark, feed, state_dir, classified=classified)
+    outline = classified.select("batch_id", "rule_name", "_ts_updated_at")
     marks = runs.select("batch_id", "watermark_before", "inserted_count", "updated_count", "quarantined_count")
     delivered = (outline.join(marks.select("batch_id", "watermark_before"), "batch_id").groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("delivered_rows"), F.count_if(F.col("rule_name").isNotNull()).alias("rejected"),
@@ -49,6 +51,7 @@ def ingest_reconciliation(spark: SparkSession, feed: DataFrame, state_dir: str)
         "batch_id", "delivered_rows", F.coalesce("quarantined_rows", F.lit(0)).cast("long").alias("quarantined_rows"), "skipped_rows",
         F.col("inserted_count").cast("long").alias("inserted_rows"), F.col("updated_count").cast("long").alias("updated_rows"),
         unchanged.cast("long").alias("unchanged_rows"), "rejected", "quarantined_count"), "reconciliation")
+    classified.unpersist()
     wrong = counted.where((F.col("quarantined_rows") != F.col("quarantined_count")) | (F.col("quarantined_rows") != F.col("rejected"))
                           | (F.col("unchanged_rows") < 0))
     if example := wrong.first():

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ticketlens.llm import embeddings, fingerprints, mixing, near_duplicates, packing, pages, passages, private_data, quality, urls
+from ticketlens.llm.common import stored
 
 LINE = "the quick brown fox jumps over the lazy dog while nobody looks and the sun goes down behind a hill "
 SCHEMA = "doc_id long, text string, source string, size int, row string, part int"
@@ -53,9 +54,8 @@ def test_near_duplicates_match_all_pairs(docs):
 
 
 @pytest.mark.parametrize("crowd", [1, 1_000])
-def test_repeated_bytes_match_a_scan_of_all_windows(docs, crowd, monkeypatch):
-    monkeypatch.setattr(passages, "CROWD", crowd)
-    dashes = [(100 + i, f"{i} " * 60 + "-" * 150 + LINE[:60 + i] + f" {i}" * 60, "a", 7, "r", 1) for i in range(20)]
+def test_repeated_bytes_match_a_scan_of_all_windows(docs, crowd):
+    dashes = [(100 + i, f"{i} " * 60 + "-" * 150 + LINE[:60 + i] + f" {i}" * 60, "a", 7, "r", 1) for i in range(20 + crowd)]
     docs = docs.union(docs.sparkSession.createDataFrame(dashes, SCHEMA))
     texts = [(r.doc_id, (r.text or "").encode()) for r in docs.collect()]
     seen = {}
@@ -70,6 +70,19 @@ def test_repeated_bytes_match_a_scan_of_all_windows(docs, crowd, monkeypatch):
     assert sorted((str(r.doc_id), r.n_removed, r.kept_sha256) for r in passages.remove_repeats(docs).collect()) == expected
 
 
+def test_a_crowded_anchor_makes_no_row_per_window(spark, monkeypatch):
+    """Made-up texts that share a passage and differ around it: neighbours settle it, so few windows are left to count."""
+    kept = {}
+    monkeypatch.setattr(passages, "stored", lambda df, label: kept.setdefault(label, stored(df, label)))
+    shared = "".join(hashlib.sha256(bytes([i])).hexdigest() for i in range(4))
+    texts = [(i, hashlib.sha512(b"a%d" % i).hexdigest() * 2 + shared + hashlib.sha512(b"z%d" % i).hexdigest() * 2) for i in range(1_500)]
+    got = passages.remove_repeats(spark.createDataFrame(texts, "doc_id long, text string")).select("n_removed", "n_spans").distinct().collect()
+    assert got and all(r.n_removed >= len(shared) and r.n_spans == 1 for r in got)
+    rows = kept["compared-stretches"].select(F.explode("windows").alias("w")).where("w is not null")
+    windows = len(texts) * (len(texts[0][1]) - 199)
+    assert rows.count() < windows / 2
+
+
 def test_mix_meets_its_targets_and_repeats_documents(docs):
     rows = mixing.mix_sources(docs).toPandas()
     by = rows.groupby("source", dropna=False).agg(size=("size", "sum"), target=("target", "first"), taken=("taken", "sum"))

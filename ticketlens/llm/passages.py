@@ -1,16 +1,17 @@
 """Remove passages that occur more than once in a corpus, byte for byte.
 
 A byte goes if a string of ``length`` bytes around it also starts somewhere else. Sorting the suffix
-at every byte would multiply the corpus, so only sampled suffixes are compared. In every window of
-``length`` bytes the start of the ``LEAD`` bytes with the smallest hash is its anchor. Equal windows have equal
-anchors at the same place, so suffixes are dealt by their leading bytes at anchors, and only windows
-in one bucket can be equal.
+at every byte would multiply the corpus, so only sampled suffixes are sorted. Of all strings a quarter as
+long within a window of ``length`` bytes, the one with the smallest hash is its anchor. Equal windows have
+equal anchors at the same place, so only windows with the same anchor are compared.
 
 An anchor's stretch is the text of all windows anchored there. Where stretches are equal, as in copies,
 all their windows are repeated. Stretches that share an anchor and differ, as at the edges of a shared
-passage, are fetched once each, and their windows are sorted within the bucket. Under an anchor that very
-many texts share, as a row of dashes, each window is a row of its own instead and Spark counts them, so
-that no bucket has to fit one task.
+passage, are fetched once each and sorted by their suffixes from the anchor, in ranges that Spark sets by
+sampling. Windows that neighbours in this order share are repeated. A window that reaches further into the
+suffix than what a neighbour shares occurs once. The others, with one for each run of equal neighbours, are
+counted by their hashes, which finds equal windows that lie apart or in two ranges. No anchor has to fit
+one task.
 """
 
 from __future__ import annotations
@@ -26,9 +27,6 @@ from pyspark.sql import functions as F
 from ticketlens.llm.common import read, stored
 from ticketlens.llm.near_duplicates import _BACK, _BASE, _mixed, _powers
 
-LEAD = 16
-#: An anchor that stands more often than this has its windows counted by Spark.
-CROWD = 1_000
 _PART = 1 << 16
 _PLACE = np.uint64((1 << 17) - 1)
 _BYTES = np.random.default_rng(6).integers(0, 1 << 64, 256, dtype=np.uint64)
@@ -43,12 +41,13 @@ def _sums(data: np.ndarray) -> np.ndarray:
 
 
 def stretches(data: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """For each anchor of a text: its hash, its stretch's hash, and the first and last window start."""
-    reach = length - LEAD + 1
+    """For each anchor of a text: its hash, its stretch's hash, its place, and the first and last window start."""
+    size = max(1, length // 4)
+    reach = length - size + 1
     for at in range(0, len(data) - length + 1, _PART):  # in parts, so that a very long text needs little memory
         part = data[at:at + _PART + length - 1]
         sums = _sums(part)
-        lead = _mixed((sums[LEAD:] - sums[:-LEAD]) * _DOWN[:len(sums) - LEAD])
+        lead = _mixed((sums[size:] - sums[:-size]) * _DOWN[:len(sums) - size])
         low = (lead & ~_PLACE) | np.arange(len(lead), dtype=np.uint64)
         width = 1
         while 2 * width <= reach:
@@ -60,7 +59,7 @@ def stretches(data: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, ...]]
         first = np.flatnonzero(np.r_[True, place[1:] != place[:-1]])
         last = np.r_[first[1:], len(place)] - 1
         whole = _mixed((sums[last + length] - sums[first]) * _DOWN[first]) + (place[first] - first).astype(np.uint64)
-        yield lead[place[first]], _mixed(whole + ((last - first).astype(np.uint64) << np.uint64(32))), first + at, last + at
+        yield lead[place[first]], _mixed(whole + ((last - first).astype(np.uint64) << np.uint64(32))), place[first] + at, first + at, last + at
 
 
 def window_hashes(text: bytes, length: int) -> np.ndarray:
@@ -69,20 +68,12 @@ def window_hashes(text: bytes, length: int) -> np.ndarray:
     return _mixed((sums[length:] - sums[:-length]) * _DOWN[:len(sums) - length])
 
 
-def repeated_windows(texts: list[bytes], length: int) -> list[np.ndarray]:
-    """For each stretch, which of its windows occur more than once among all of them."""
-    hashes = [window_hashes(text, length) for text in texts]
-    all_ = np.concatenate(hashes)
-    order = np.argsort(all_, kind="stable")
-    same = all_[order[1:]] == all_[order[:-1]]
-    twice = np.zeros(len(all_), bool)
-    twice[order[1:][same]] = twice[order[:-1][same]] = True
-    return np.split(twice, np.cumsum([len(h) for h in hashes])[:-1])
-
-
-def _runs(flags: np.ndarray) -> list[tuple[int, int]]:
-    edges = np.flatnonzero(np.diff(np.r_[False, flags, False].astype(np.int8)))
-    return list(zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True))
+def shared_start(one: bytes, other: bytes) -> int:
+    """How many leading bytes are the same."""
+    n = min(len(one), len(other))
+    if one[:n] == other[:n]:
+        return n
+    return int(np.argmax(np.frombuffer(one, np.uint8, n) != np.frombuffer(other, np.uint8, n)))
 
 
 def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
@@ -94,22 +85,23 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
                          for s in stretches(np.frombuffer(text.as_py().encode("utf-8", "surrogatepass"), np.uint8), length)]
                 if found:
                     rows = np.repeat([f[0] for f in found], [len(f[1]) for f in found])
-                    lead, whole, first, last = (np.concatenate([f[i] for f in found]) for i in range(1, 5))
+                    lead, whole, place, first, last = (np.concatenate([f[i] for f in found]) for i in range(1, 6))
                     yield pa.RecordBatch.from_arrays([pa.array(rows, pa.int64()), pa.array(lead.view(np.int64)), pa.array(whole.view(np.int64)),
-                                                      pa.array(first, pa.int32()), pa.array(last, pa.int32())], names=["row", "lead", "whole", "first", "last"])
+                                                      *(pa.array(x, pa.int32()) for x in (place, first, last))],
+                                                     names=["row", "lead", "whole", "place", "first", "last"])
 
-    anchors = texts.where(F.octet_length("text") >= length).mapInArrow(anchored, "row long, lead long, whole long, first int, last int")
+    anchors = texts.where(F.octet_length("text") >= length).mapInArrow(anchored, "row long, lead long, whole long, place int, first int, last int")
     leads = (anchors.groupBy("lead").agg(F.count(F.lit(1)).alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high"))
-             .where("n > 1").select(F.col("lead").alias("_lead"), (F.col("low") == F.col("high")).alias("alike"), (F.col("n") > CROWD).alias("crowded"))
+             .where("n > 1").select(F.col("lead").alias("_lead"), (F.col("low") == F.col("high")).alias("alike"))
              .hint("rebalance"))  # lets the join split a lead that very many texts share
     shared = stored(anchors.join(leads, anchors["lead"] == leads["_lead"]).drop("_lead"), "shared-anchors")
     whole = shared.where("alike").select("row", F.col("first").alias("from"), (F.col("last") + length).alias("to"))
 
     # Stretches that differ from others at their anchor: each distinct one is fetched from one of its texts.
     mixed = shared.where("not alike")
-    kinds = stored(mixed.groupBy("lead", "whole", "crowded").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "first", "last")).alias("at")), "stretches")
-    wanted = kinds.select(F.col("at.row").alias("_row"), "lead", "whole", "crowded", "at.first", "at.last").groupBy("_row").agg(
-        F.collect_list(F.struct("lead", "whole", "crowded", "first", "last")).alias("wanted"))  # of one text, so bounded by its length
+    kinds = stored(mixed.groupBy("lead", "whole").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "place", "first", "last")).alias("at")), "stretches")
+    wanted = kinds.select(F.col("at.row").alias("_row"), "lead", "whole", "at.place", "at.first", "at.last").groupBy("_row").agg(
+        F.collect_list(F.struct("lead", "whole", "place", "first", "last")).alias("wanted"))  # of one text, so bounded by its length
     one_each = texts.join(wanted, texts["row"] == wanted["_row"]).select(F.encode("text", "UTF-8").alias("data"), "wanted")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,53 +110,58 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
                 data, parts = data.as_py(), parts.as_py()
                 yield pa.RecordBatch.from_arrays([
                     pa.array([p["lead"] for p in parts], pa.int64()), pa.array([p["whole"] for p in parts], pa.int64()),
-                    pa.array([p["crowded"] for p in parts], pa.bool_()),
-                    pa.array([data[p["first"]:p["last"] + length] for p in parts], pa.binary())], names=["lead", "whole", "crowded", "stretch"])
-
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), 1_000):
-                part = batch.slice(at, 1_000)
-                hashes = [window_hashes(x.as_py(), length).view(np.int64) for x in part.column(2)]
-                of = np.repeat(np.arange(len(part)), [len(h) for h in hashes])
-                yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(of)), part.column(1).take(pa.array(of)),
-                                                  pa.array(np.concatenate([np.arange(len(h), dtype=np.int32) for h in hashes])),
-                                                  pa.array(np.concatenate(hashes))], names=["lead", "whole", "a", "window"])
+                    pa.array([data[p["first"]:p["place"]][::-1] for p in parts], pa.binary()),
+                    pa.array([data[p["place"]:p["last"] + length] for p in parts], pa.binary())], names=["lead", "whole", "before", "suffix"])
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A bucket at a time: rows come in order of ``lead``, so equal windows lie in one run of leads."""
-        held: list[tuple[int, int, bytes]] = []
-
-        def settle(rows: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
-            flags = repeated_windows([r[2] for r in rows], length)
-            out = [(lead, whole, a, b + length - 1) for (lead, whole, _), f in zip(rows, flags, strict=True) for a, b in _runs(f)]
-            return pa.RecordBatch.from_arrays([pa.array([o[i] for o in out], t) for i, t in enumerate(kinds_of)], names=names)
-
-        kinds_of, names = [pa.int64(), pa.int64(), pa.int32(), pa.int32()], ["lead", "whole", "a", "b"]
+        """For stretches in order of ``suffix``: the span shared with a neighbour, and the hashes of windows still to be counted."""
+        unseen = (-2 * length, 2 * length)  # beyond a range's ends: nothing is known to be shared, nor to differ
+
+        def settled(rows: list[tuple[int, int, bytes, bytes]], shared: list[tuple[int, int]]) -> pa.RecordBatch:
+            out, hashes, known = [], [np.zeros(0, np.uint64)], [np.zeros(0, bool)]
+            for (lead, whole, before, suffix), *pair in zip(rows, shared, shared[1:], strict=False):
+                at = len(before)
+                text = (before[::-1] + suffix)[:at + max(right for _, right in pair)]
+                if len(text) < length:
+                    continue
+                spans = [(at - left, at + right) if left + right >= length else None for left, right in pair]
+                hashes.append(window_hashes(text, length))
+                known.append(np.zeros(len(hashes[-1]), bool))
+                if spans[0]:  # the stretch before stands for these
+                    known[-1][spans[0][0]:spans[0][1] - length + 1] = True
+                found = [s for s in spans if s]
+                out.append((lead, whole, min((a for a, _ in found), default=None), max((b for _, b in found), default=None)))
+            ends = pa.array(np.cumsum([len(h) for h in hashes]), pa.int32())
+            return pa.RecordBatch.from_arrays(
+                [*(pa.array([o[i] for o in out], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.int32(), pa.int32()))),
+                 pa.ListArray.from_arrays(ends, pa.array(np.concatenate(hashes).view(np.int64), mask=np.concatenate(known)))],
+                names=["lead", "whole", "a", "b", "windows"])
+
+        held, last = [], unseen
         for batch in batches:
-            held += zip(*(c.to_pylist() for c in batch.columns), strict=True)
-            if len(held) > 20_000:
-                stop = next((i for i in range(len(held) - 1, 0, -1) if held[i][0] != held[i - 1][0]), 0)
-                if stop:
-                    yield settle(held[:stop])
-                    held = held[stop:]
-        if held:
-            yield settle(held)
-
-    pieces = stored(one_each.mapInArrow(cut, "lead long, whole long, crowded boolean, stretch binary"), "stretch-texts")
-    sorted_ = (pieces.where("not crowded").select("lead", "whole", "stretch").repartition("lead").sortWithinPartitions("lead")
-               .mapInArrow(compared, "lead long, whole long, a int, b int"))
-    each = pieces.where("crowded").select("lead", "whole", "stretch").mapInArrow(windows, "lead long, whole long, a int, window long")
+            rows = held + list(zip(*(c.to_pylist() for c in batch.columns), strict=True))
+            if rows:
+                shared = [last, *((shared_start(x[2], y[2]), shared_start(x[3], y[3])) for x, y in zip(rows, rows[1:], strict=False))]
+                yield settled(rows[:-1], shared)
+                held, last = rows[-1:], shared[-1]
+        yield settled(held, [last, unseen])
+
+    pieces = stored(one_each.mapInArrow(cut, "lead long, whole long, before binary, suffix binary"), "stretch-texts")
+    order = ["suffix", "before"]  # the second, read backwards from the anchor, splits a suffix that very many texts share
+    sorted_ = stored(pieces.repartitionByRange(*order).sortWithinPartitions(*order)
+                     .mapInArrow(compared, "lead long, whole long, a int, b int, windows array<long>"), "compared-stretches")
+    each = sorted_.select("lead", "whole", F.posexplode("windows").alias("a", "window")).where("window is not null")
     twice = each.groupBy("lead", "window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").hint("rebalance")  # lets the join split a common window
     counted = each.join(twice, ["lead", "window"], "left_semi").select("lead", "whole", "a", (F.col("a") + length).alias("b"))
-    runs = sorted_.unionByName(counted).groupBy("lead", "whole").agg(F.collect_list(F.struct("a", "b")).alias("runs"))
+    # Windows of one stretch start less than ``length`` apart, so the repeated ones cover a single span.
+    runs = (sorted_.where("a is not null").select("lead", "whole", "a", "b").unionByName(counted)
+            .groupBy("lead", "whole").agg(F.min("a").alias("a"), F.max("b").alias("b")))
     spans = (kinds.select("lead", "whole", "n", (F.col("at.last") - F.col("at.first") + length).alias("size"))
-             .join(runs, ["lead", "whole"], "left")
-             .select("lead", "whole", F.when(F.col("n") > 1, F.array(F.struct(F.lit(0).alias("a"), F.col("size").cast("int").alias("b"))))
-                     .otherwise(F.col("runs")).alias("runs")).where("runs is not null")
+             .join(runs, ["lead", "whole"], "left").where("n > 1 or a is not null")
+             .select("lead", "whole", F.expr("if(n > 1, 0, a)").alias("a"), F.expr("if(n > 1, size, b)").alias("b"))
              .hint("rebalance"))  # lets the join split a stretch that very many texts share
-    partly = (mixed.select("row", "lead", "whole", "first").join(spans, ["lead", "whole"]).select("row", "first", F.explode("runs").alias("r"))
-              .select("row", (F.col("first") + F.col("r.a")).alias("from"), (F.col("first") + F.col("r.b")).alias("to")))
+    partly = (mixed.select("row", "lead", "whole", "first").join(spans, ["lead", "whole"])
+              .select("row", (F.col("first") + F.col("a")).alias("from"), (F.col("first") + F.col("b")).alias("to")))
     return stored(whole.unionByName(partly), "repeated-spans")
 
 

@@ -7,8 +7,10 @@ from datetime import datetime, timedelta, timezone
 import bruteforce as bf
 import pytest
 from helpers import data_dir
+from pyspark.sql import functions as F
 
 from ticketlens.plans import ingest, mart_refresh, marts, reconcile, refine
+from ticketlens.schemas import TICKET_FEED
 from ticketlens.sources.tables import read_table, table_path
 from ticketlens.sources.versioned import read_current
 from ticketlens.streaming import alerts
@@ -57,6 +59,30 @@ def test_reconciliation_classifies_the_feed_once(spark, sample_dir, work_dir, mo
     assert len(calls) == 1
 
 
+def test_each_staged_row_is_hashed_once_and_odd_rows_are_counted(spark, work_dir, monkeypatch):
+    # Made-up rows: a change, the same line delivered twice, unusable ids, a missing time and a late update.
+    def row(batch, line, ticket, updated, text="a"):
+        values = {"batch_id": f"f1-20240101T{batch}", "line_no": line, "ticket_id": ticket, "updated_at": updated, "short_description": text, "region": "EU"}
+        at = dict.fromkeys(("created_at", "first_response_at", "in_progress_at"), "2024-01-01T00:00:00Z")
+        return tuple((values | at).get(f.name) for f in TICKET_FEED.fields)
+
+    late, early = "2024-01-01T02:00:00Z", "2024-01-01T01:00:00Z"
+    feed = spark.createDataFrame([row("00", 1, "t1", late), row("00", 2, "t1", late, "b"), row("00", 3, "t1", late, "b"), row("00", 3, "t1", late, "b"),
+                                  row("00", 4, None, late), row("00", 5, "", late), row("00", 6, "t2", None), row("01", 1, "t2", early)], TICKET_FEED)
+    hashed, with_checksum = spark.sparkContext.accumulator(0), ingest.with_checksum
+
+    @F.udf("string")
+    def counted(region):
+        hashed.add(1)
+        return region
+
+    monkeypatch.setattr(ingest, "with_checksum", lambda valid: with_checksum(valid.withColumn("region", counted("region"))))
+    got = {tuple(r) for r in reconcile.ingest_reconciliation(spark, feed, work_dir).collect()}
+    assert got == {("f1-20240101T00", 7, 3, 0, 1, 1, 2), ("f1-20240101T01", 1, 0, 1, 0, 0, 0)}
+    assert hashed.value == 4
+    assert reconcile.ingest_reconciliation(spark, feed.limit(0), f"{work_dir}/empty").collect() == []
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_backfill_lists_outdated_tickets_and_repeats_safely(spark, scale, work_dir):
     folder = data_dir(scale)

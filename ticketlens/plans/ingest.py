ingest_reconciliation: parse and hash each feed row once per replay

Symptom: Replaying the feed parsed half of its rows twice and computed every staged row's checksum three times.
Evidence: 1,445,151 rows read for 905,319 feed rows, 4,605 CPU seconds a GB, 772 MB shuffled; two scans of the cached feed filled the cache at the same time, and sampling, range shuffle and staging each hashed the rows again.
Fix: The quarantine is written first, so one scan fills the cache; the batch marks are stored, so the planner knows their size and can broadcast them; rows with checksums are held on disk until the run ends.
Effect: at 1 GB of input CPU 1178 -> 1050 s, shuffle 3.88 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 13.25 -> 5.22 GB, longest task 37 -> 54 s, peak JVM execution memory of a task 113 -> 113 MB; at 6 GB of input CPU 5260 -> 3633 s, shuffle 21.08 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 120.44 -> 29.19 GB, longest task 107 -> 106 s, peak JVM execution memory of a task 281 -> 281 MB; with hot keys, at 1 GB of input CPU 1524 -> 1021 s, shuffle 3.87 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 13.08 -> 5.20 GB, longest task 49 -> 54 s, peak JVM execution memory of a task 113 -> 113 MB.

@@ -308,7 +308,16 @@ def late_rows(c: DataFrame) -> DataFrame:
         .cast("long").alias("lateness_seconds"))
 
 
-def replay_in_order(feed: DataFrame, classified: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def accepted_in_order(classified: DataFrame, marks: DataFrame) -> DataFrame:
+    """The rows that each batch's run stages, with checksums: valid ones newer than the watermark in force."""
+    valid = classified.filter(F.col("rule_name").isNull())
+    accepted = (valid.select("batch_id", "line_no", *typed_ticket_columns(valid))
+                .join(marks.select("batch_id", "watermark_before"), "batch_id")
+                .filter(F.col("watermark_before").isNull() | (F.col("updated_at") > F.col("watermark_before"))))
+    return with_checksum(accepted).select(*STAGED_KEYS, "payload")
+
+
+def replay_in_order(marks: DataFrame, accepted: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Every batch through the incremental ingest in delivery order, as one plan.
 
     Returns (run results per batch, final staging rows). Starting from no
@@ -316,13 +325,6 @@ def replay_in_order(feed: DataFrame, classified: DataFrame | None = None) -> tup
     uncounted, quarantined rows never move the mark, and a re-sent row in a
     later batch is a new key because the key includes the batch.
     """
-    c = classified if classified is not None else classify(feed)
-    marks = _batch_marks(c)
-    valid = c.filter(F.col("rule_name").isNull())
-    accepted = (valid.select("batch_id", "line_no", *typed_ticket_columns(valid))
-                .join(marks.select("batch_id", "watermark_before"), "batch_id")
-                .filter(F.col("watermark_before").isNull() | (F.col("updated_at") > F.col("watermark_before"))))
-    accepted = with_checksum(accepted)
     flags = _change_flags(accepted)
     counts = flags.groupBy("batch_id").agg(
         F.count_if("_insert").alias("_ins"), F.count_if("_update").alias("_upd"),
@@ -356,18 +358,23 @@ def ingest_batches_in_order(spark: SparkSession, feed: DataFrame, state_dir: str
     # The classified feed feeds the batch marks, the staged rows and the counts.
     held = None if classified is not None else held_classified(feed)
     classified = classified if held is None else held
-    runs, staging = replay_in_order(feed, classified)
     done = read_current(spark, f"{state_dir}/runs", RUN_COLUMNS)
-    if done is not None:
-        finished = done.filter(F.col("status").isin("succeeded", "partial")).select("batch_id").distinct()
-        runs = runs.join(finished, "batch_id", "left_anti")
-        staging = staging.join(finished, "batch_id", "left_anti")
     now = datetime.now(timezone.utc)
     run_id = str(uuid.uuid4())
     rejected = quarantine_records(classified, run_id, source_name, now)
     if done is not None:
+        finished = done.filter(F.col("status").isin("succeeded", "partial")).select("batch_id").distinct()
         rejected = rejected.join(finished, "batch_id", "left_anti").select(*rejected.columns)
+    # This write comes first as it scans the held feed once. Two scans of one plan would each parse the feed to hold it.
     append_part(spark, rejected.withColumn("run_id", F.concat("run_id", F.lit("-"), "batch_id")), f"{state_dir}/quarantine")
+    # Stored marks have a known size, so the planner can send a small table of them to the rows instead of shuffling these.
+    marks = stored(_batch_marks(classified), "batch-marks")
+    # Staging and change counts both need the checksums. Payloads are wide, so they are held on disk only.
+    accepted = accepted_in_order(classified, marks).persist(StorageLevel.DISK_ONLY)
+    runs, staging = replay_in_order(marks, accepted)
+    if done is not None:
+        runs = runs.join(finished, "batch_id", "left_anti")
+        staging = staging.join(finished, "batch_id", "left_anti")
     staging_path = f"{state_dir}/staging/run={run_id}"
     (staging.withColumn("ingested_at", instant_lit(now)).withColumn("_source_path", F.lit(staging_path))
      .write.mode("errorifexists").parquet(staging_path))
@@ -377,6 +384,7 @@ def ingest_batches_in_order(spark: SparkSession, feed: DataFrame, state_dir: str
         "watermark_after", instant_lit(now).alias("started_at"), F.current_timestamp().alias("finished_at"),
         F.lit(staging_path).alias("staging_path"), F.lit(None).cast("string").alias("error_message"))
     append_part(spark, audit, f"{state_dir}/runs")
+    accepted.unpersist()
     if held is not None:
         held.unpersist()
     result = read_current(spark, f"{state_dir}/runs", RUN_COLUMNS)

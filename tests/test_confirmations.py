@@ -1,5 +1,6 @@
 """Announced changes and the feed rows that confirm them, against a loop over both tables."""
 
+import json
 from collections import defaultdict
 from datetime import datetime, timedelta
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 import bruteforce as bf
 from helpers import data_dir
+from ticketlens.schemas import EVENT_LANDING
 from ticketlens.sources.tables import read_table, table_path
 from ticketlens.streaming import confirmations
 from ticketlens.streaming.status import usable_messages
@@ -54,3 +56,21 @@ def test_matches_survive_a_restart_between_micro_batches(spark, sample_dir, work
     expected = plain_confirmations(spark, sample_dir)
     assert before < len(got) == len(expected)
     assert {tuple(r) for r in got} == expected
+
+
+def test_unusable_messages_announce_nothing_and_few_conditions_parse_the_rest(spark, sample_dir):
+    # Made-up messages; all but the first two and the last can't be used or tell of another status.
+    def message(**other):
+        return json.dumps({"ticket_id": "t1", "status": "resolved", "changed_at": "2024-12-01T10:00:00Z", "sequence": 3} | other)
+
+    texts = [message(), message(ticket_id=7, status="CLOSED"), message(status="new"), message(ticket_id=None), message(ticket_id=""), message(status=None),
+             message(changed_at="2024-12-01"), message(changed_at=None), message(sequence="3"), message(sequence=3.5), message(sequence=2**31),
+             message(sequence=None), f"[{message()}]", '"resolved"', "null", "{", "", None, message()]
+    arrived = datetime(2024, 12, 1, 11)
+    announced = confirmations.announcements(spark.createDataFrame([(t, arrived) for t in texts], EVENT_LANDING))
+    changed = datetime(2024, 12, 1, 10)
+    assert sorted(tuple(r) for r in announced.collect()) == [("7", "closed", changed, arrived), *[("t1", "resolved", changed, arrived)] * 2]
+    # A filter parses the payload for each condition: the status decides first, and only the sequence's type is derived.
+    plan = confirmations.announcements(read_table(spark, sample_dir, "event_landing"))._jdf.queryExecution().optimizedPlan().toString()
+    condition = plan[plan.index("Filter"):]
+    assert condition.count("SchemaOfVariant.schemaOfVariant") == 1 and condition.index("$.status") < condition.index("$.ticket_id")

@@ -27,8 +27,7 @@ ANNOUNCEMENT = "ticket_id string, status string, changed_at timestamp, announced
 
 def announcements(messages: DataFrame) -> DataFrame:
     """Every delivery of a usable message that announces one of the statuses to confirm."""
-    return (usable_messages(messages).where(F.col("status").isin(*CONFIRMED))
-            .select("ticket_id", "status", "changed_at", F.col("arrived_at").alias("announced_at")))
+    return usable_messages(messages, CONFIRMED).select("ticket_id", "status", "changed_at", F.col("arrived_at").alias("announced_at"))
 
 
 def deliveries(feed: DataFrame) -> DataFrame:

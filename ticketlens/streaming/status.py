@@ -26,8 +26,11 @@ from ticketlens.sources.tables import stream_source
 INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
-def usable_messages(messages: DataFrame) -> DataFrame:
-    """Parsed usable messages: ticket_id, lower-cased status, sequence, priority, changed_at (UTC), arrived_at."""
+def usable_messages(messages: DataFrame, statuses: tuple[str, ...] = ()) -> DataFrame:
+    """Parsed usable messages: ticket_id, lower-cased status, sequence, priority, changed_at (UTC), arrived_at.
+
+    With ``statuses`` only messages that tell one of them.
+    """
     v = F.try_parse_json("payload")
     parsed = messages.select(v.alias("v"), "arrived_at")
     ticket = F.try_variant_get("v", "$.ticket_id", "string")
@@ -38,12 +41,12 @@ def usable_messages(messages: DataFrame) -> DataFrame:
         ticket.alias("ticket_id"), F.lower(status).alias("status"),
         F.try_variant_get("v", "$.sequence", "int").alias("sequence"),
         F.try_variant_get("v", "$.priority", "string").alias("priority"),
-        parse_iso_instant(changed_text).alias("changed_at"), "arrived_at", seq_type.alias("_seq_type"),
-        F.schema_of_variant("v").alias("_type"))
-    return rows.filter(F.col("_type").startswith("OBJECT") & F.col("ticket_id").isNotNull()
-                       & (F.col("ticket_id") != "") & F.col("status").isNotNull() & F.col("changed_at").isNotNull()
-                       & F.col("_seq_type").isin(*INTEGER_TYPES) & F.col("sequence").isNotNull()) \
-        .drop("_seq_type", "_type")
+        parse_iso_instant(changed_text).alias("changed_at"), "arrived_at", seq_type.alias("_seq_type"))
+    # Spark parses the payload anew for each of these conditions until one fails, so there are few, and the one that
+    # rejects most comes first. Only an object has a ticket_id, and a null one equals nothing.
+    told = F.col("status").isin(*statuses) if statuses else F.col("status").isNotNull()
+    return rows.filter(told & (F.col("ticket_id") != "") & F.col("_seq_type").isin(*INTEGER_TYPES) & F.col("sequence").isNotNull()
+                       & F.col("changed_at").isNotNull()).drop("_seq_type")
 
 
 def latest_status(usable: DataFrame) -> DataFrame:
